@@ -22,13 +22,20 @@ from starloom.specs import ORDER_LINE, PRODUCT, SOURCES
 class Warehouse:
     def __init__(self, spark: SparkSession, source_dir: str | None = None, run_time=None,
                  calendar: tuple[str, str] = star.DEFAULT_CALENDAR,
-                 sources: dict[str, DataFrame] | None = None, exact_fences: bool = True):
+                 sources: dict[str, DataFrame] | None = None, exact_fences: bool = True,
+                 flagged: dict[str, DataFrame] | None = None, fences: dict | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.run_time = run_time
         self.calendar = calendar
         self.exact_fences = exact_fences
         self._given = sources
+        if flagged is not None:
+            # Rows already tagged and flagged (e.g. read back from staging).
+            self.__dict__["tagged"] = flagged
+            self.__dict__["flagged"] = flagged
+        if fences is not None:
+            self.__dict__["fences"] = fences
 
     # -- sources and validation -------------------------------------------
     @cached_property
@@ -87,8 +94,10 @@ class Warehouse:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        flag = validation.outlier_flag(PRODUCT.name, PRODUCT.outlier_columns, self.product_fences)
-        kept = self.kept(PRODUCT.name).withColumn("_is_outlier", flag)
+        kept = self.kept(PRODUCT.name)
+        if "_is_outlier" not in kept.columns:
+            flag = validation.outlier_flag(PRODUCT.name, PRODUCT.outlier_columns, self.product_fences)
+            kept = kept.withColumn("_is_outlier", flag)
         products = cleaning.clean_product(kept, self.run_time, deduplicated=True)
         return star.dim_product(products)
 

@@ -118,7 +118,7 @@ def apply_updates(spark, source_dir):
     r = _replayed(spark, source_dir, edits.UPDATE)
     img = F.coalesce(F.col("after"), F.col("before"))
     return r.select("change_id", "ProductID", "accepted", edits.reasons_text().alias("reason"),
-                    *[F.nullif(img[c], F.lit("")).alias(c)
+                    *[img[c].alias(c)
                       for c in ("Name", "Color", "ListPrice", "StandardCost")])
 
 

@@ -8,49 +8,53 @@ it runs inside a single whole-stage-codegen span after the dedup.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.parse import parse_number, parse_timestamp
-from starloom.functions.text import standard_color, strip_ws
-from starloom.operators.validation import kept_rows, tag_rows
+from starloom.functions.parse import parse_number_sql, parse_timestamp_sql
+from starloom.functions.text import ident, standard_color_sql, strip_ws_sql
 from starloom.specs import (CUSTOMER, DISCOUNT, LINE_TOTAL, MONEY, ORDER_HEADER, ORDER_LINE,
                             PRODUCT, ROW_ORDER, WEIGHT, TableSpec)
 
+
+def _money(e):
+    return parse_number_sql(e, MONEY)
+
+
 PRODUCT_PARSERS = {
-    "Color": standard_color,
-    "StandardCost": lambda c: parse_number(c, MONEY),
-    "ListPrice": lambda c: parse_number(c, MONEY),
-    "Weight": lambda c: parse_number(c, WEIGHT),
-    "SellStartDate": parse_timestamp,
-    "SellEndDate": parse_timestamp,
-    "DiscontinuedDate": parse_timestamp,
-    "ModifiedDate": parse_timestamp,
+    "Color": standard_color_sql,
+    "StandardCost": _money,
+    "ListPrice": _money,
+    "Weight": lambda e: parse_number_sql(e, WEIGHT),
+    "SellStartDate": parse_timestamp_sql,
+    "SellEndDate": parse_timestamp_sql,
+    "DiscontinuedDate": parse_timestamp_sql,
+    "ModifiedDate": parse_timestamp_sql,
 }
 
 CUSTOMER_PARSERS = {
-    "PersonID": lambda c: F.coalesce(F.col(c), F.lit(-1).cast("bigint")),
-    "StoreID": lambda c: F.coalesce(F.col(c), F.lit(-1).cast("bigint")),
-    "AccountNumber": lambda c: F.upper(strip_ws(c)),
-    "ModifiedDate": parse_timestamp,
+    "PersonID": lambda e: f"coalesce({e}, CAST(-1 AS BIGINT))",
+    "StoreID": lambda e: f"coalesce({e}, CAST(-1 AS BIGINT))",
+    "AccountNumber": lambda e: f"upper({strip_ws_sql(e)})",
+    "ModifiedDate": parse_timestamp_sql,
 }
 
 HEADER_PARSERS = {
-    "OrderDate": parse_timestamp,
-    "DueDate": parse_timestamp,
-    "ShipDate": parse_timestamp,
-    "ModifiedDate": parse_timestamp,
-    "SubTotal": lambda c: parse_number(c, MONEY),
-    "TaxAmt": lambda c: parse_number(c, MONEY),
-    "Freight": lambda c: parse_number(c, MONEY),
-    "TotalDue": lambda c: parse_number(c, MONEY),
+    "OrderDate": parse_timestamp_sql,
+    "DueDate": parse_timestamp_sql,
+    "ShipDate": parse_timestamp_sql,
+    "ModifiedDate": parse_timestamp_sql,
+    "SubTotal": _money,
+    "TaxAmt": _money,
+    "Freight": _money,
+    "TotalDue": _money,
 }
 
 LINE_PARSERS = {
-    "UnitPrice": lambda c: parse_number(c, MONEY),
-    "UnitPriceDiscount": lambda c: parse_number(c, DISCOUNT),
-    "LineTotal": lambda c: parse_number(c, LINE_TOTAL),
-    "ModifiedDate": parse_timestamp,
+    "UnitPrice": _money,
+    "UnitPriceDiscount": lambda e: parse_number_sql(e, DISCOUNT),
+    "LineTotal": lambda e: parse_number_sql(e, LINE_TOTAL),
+    "ModifiedDate": parse_timestamp_sql,
 }
 
 # Output columns of the sales-line join, in order.
@@ -61,29 +65,44 @@ SALES_LINE_COLUMNS = (
 )
 
 
-def keep_first(df: DataFrame, keys) -> DataFrame:
-    """Drop NULL keys and keep the first row per key in table order."""
-    return kept_rows(tag_rows(df, keys)).drop("_null_key", "_is_duplicate", "_first_row_order")
+def keep_first(df: DataFrame, keys, order_col: str = ROW_ORDER) -> DataFrame:
+    """Drop NULL keys and keep the first row per key in table order.
+
+    Planned as a window group limit: each map task keeps only its first row
+    per key before the shuffle, so a key holding a large share of the rows
+    costs one row per task, not a hot reducer.
+    """
+    keys = list(keys)
+    complete = " AND ".join(f"{ident(k)} IS NOT NULL" for k in keys)
+    w = Window.partitionBy(*keys).orderBy(order_col)
+    return (df.where(complete).withColumn("_first", F.row_number().over(w))
+            .where("_first = 1").drop("_first"))
 
 
 def clean_columns(df: DataFrame, spec: TableSpec, parsers: dict) -> DataFrame:
-    """Trim every text column of the spec and apply the per-column parsers."""
-    exprs: dict[str, Column] = {}
+    """Trim every text column of the spec and apply the per-column parsers.
+
+    One projection for the whole table; columns the spec does not know pass
+    through unchanged.
+    """
     types = dict(spec.columns)
-    for name in spec.column_names:
-        if name not in df.columns:
-            continue
+    exprs = []
+    for name in df.columns:
+        q = ident(name)
         if name in parsers:
-            exprs[name] = parsers[name](name)
-        elif types[name] == "string":
-            exprs[name] = strip_ws(name)
-    return df.withColumns(exprs) if exprs else df
+            exprs.append(f"{parsers[name](q)} AS {q}")
+        elif types.get(name) == "string":
+            exprs.append(f"{strip_ws_sql(q)} AS {q}")
+        else:
+            exprs.append(q)
+    return df.selectExpr(*exprs)
 
 
 def _stamp(df: DataFrame, run_time) -> DataFrame:
     if run_time is None:
         return df
-    return df.withColumn("_transformed_at", F.lit(run_time).cast("timestamp"))
+    stamp = run_time.strftime("%Y-%m-%d %H:%M:%S") if hasattr(run_time, "strftime") else str(run_time)
+    return df.selectExpr("*", f"CAST(TIMESTAMP_NTZ '{stamp}' AS TIMESTAMP) AS _transformed_at")
 
 
 def clean_product(product: DataFrame, run_time=None, deduplicated: bool = False) -> DataFrame:
@@ -94,11 +113,9 @@ def clean_product(product: DataFrame, run_time=None, deduplicated: bool = False)
     """
     rows = product if deduplicated else keep_first(product, PRODUCT.keys)
     cleaned = clean_columns(rows, PRODUCT, PRODUCT_PARSERS)
-    price_cols = [c for c in ("ListPrice", "StandardCost") if c in cleaned.columns]
-    invalid = F.lit(False)
-    for c in price_cols:
-        invalid = invalid | (F.coalesce(F.col(c), F.lit(0)) < 0)
-    return _stamp(cleaned.withColumn("invalid_price", invalid), run_time)
+    price_cols = [c for c in ("ListPrice", "StandardCost") if c in rows.columns]
+    invalid = " OR ".join(f"coalesce({c}, 0) < 0" for c in price_cols) or "false"
+    return _stamp(cleaned.selectExpr("*", f"({invalid}) AS invalid_price"), run_time)
 
 
 def clean_customer(customer: DataFrame, run_time=None, deduplicated: bool = False) -> DataFrame:
@@ -131,14 +148,15 @@ def sales_lines(header: DataFrame, line: DataFrame, run_time=None,
         "SalesOrderID", "SalesOrderDetailID", "ProductID", "OrderQty", "UnitPrice",
         "UnitPriceDiscount", "LineTotal", ROW_ORDER)
     joined = (ln.join(h, "SalesOrderID")
-              .where(F.col("ProductID").isNotNull() & F.col("CustomerID").isNotNull()))
+              .where("ProductID IS NOT NULL AND CustomerID IS NOT NULL"))
     return _stamp(joined.select(*SALES_LINE_COLUMNS, ROW_ORDER), run_time)
 
 
-def sales_totals(lines: DataFrame) -> list[Column]:
+SALES_TOTALS_SQL = ("coalesce(sum(LineTotal), 0) AS sales",
+                    "coalesce(CAST(sum(OrderQty) AS BIGINT), 0L) AS qty",
+                    "count(DISTINCT SalesOrderID) AS orders")
+
+
+def sales_totals(lines: DataFrame | None = None) -> list[Column]:
     """sales, qty and orders over sales lines; empty sums are 0."""
-    return [
-        F.coalesce(F.sum("LineTotal"), F.lit(0)).alias("sales"),
-        F.coalesce(F.sum("OrderQty").cast("bigint"), F.lit(0).cast("bigint")).alias("qty"),
-        F.count_distinct("SalesOrderID").alias("orders"),
-    ]
+    return [F.expr(e) for e in SALES_TOTALS_SQL]

@@ -10,7 +10,7 @@ block.  Positions are unique, so no block ever holds more than
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.specs import ROW_ORDER
@@ -22,15 +22,15 @@ BLOCK_ROWS = 1 << 22
 def dense_number(df: DataFrame, out_col: str, order_col: str = ROW_ORDER,
                  block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Number rows 1..N without gaps in ascending ``order_col`` (unique, >= 1)."""
-    blocked = df.withColumn("_block", F.floor((F.col(order_col) - 1) / F.lit(block_rows)))
+    blocked = df.selectExpr("*", f"floor(({order_col} - 1) / {block_rows}) AS _block")
     sizes = blocked.groupBy("_block").agg(F.count(F.lit(1)).alias("_block_rows"))
-    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_block", F.coalesce(F.sum("_block_rows").over(before), F.lit(0))
-                           .alias("_block_offset"))
-    within = Window.partitionBy("_block").orderBy(order_col)
-    return (blocked.join(offsets, "_block")
-            .withColumn(out_col, (F.col("_block_offset") + F.row_number().over(within)).cast("bigint"))
-            .drop("_block", "_block_offset"))
+    offsets = sizes.selectExpr(
+        "_block", "coalesce(sum(_block_rows) OVER (ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING "
+        "AND 1 PRECEDING), 0) AS _block_offset")
+    numbered = blocked.join(offsets, "_block").selectExpr(
+        "*", f"CAST(_block_offset + row_number() OVER (PARTITION BY _block ORDER BY {order_col}) "
+             f"AS BIGINT) AS {out_col}")
+    return numbered.drop("_block", "_block_offset")
 
 
 def dim_date(spark: SparkSession, start: str = DEFAULT_CALENDAR[0],
@@ -39,25 +39,23 @@ def dim_date(spark: SparkSession, start: str = DEFAULT_CALENDAR[0],
 
     Monday is day 1; the week is the ISO week; names are full English names.
     """
-    days = spark.range(1).select(F.explode(F.sequence(
-        F.to_date(F.lit(start)), F.to_date(F.lit(end)), F.expr("INTERVAL 1 DAY"))).alias("full_date"))
-    dow = (F.weekday("full_date") + 1).cast("int")
-    return days.select(
+    days = spark.range(1).selectExpr(
+        f"explode(sequence(DATE '{start}', DATE '{end}', INTERVAL 1 DAY)) AS full_date")
+    return days.selectExpr(
         "full_date",
-        F.date_format("full_date", "yyyyMMdd").cast("int").alias("date_key"),
-        F.dayofmonth("full_date").alias("day_of_month"),
-        dow.alias("day_of_week"),
-        F.date_format("full_date", "EEEE").alias("day_name"),
-        F.weekofyear("full_date").alias("week_of_year"),
-        F.month("full_date").alias("month_number"),
-        F.date_format("full_date", "MMMM").alias("month_name"),
-        F.quarter("full_date").alias("quarter"),
-        F.year("full_date").alias("year"),
-        F.date_format("full_date", "yyyy-MM").alias("year_month"),
-        F.concat(F.year("full_date").cast("string"), F.lit("-Q"),
-                 F.quarter("full_date").cast("string")).alias("year_quarter"),
-        dow.isin(6, 7).alias("is_weekend"),
-        (~dow.isin(6, 7)).alias("is_weekday"),
+        "CAST(date_format(full_date, 'yyyyMMdd') AS INT) AS date_key",
+        "dayofmonth(full_date) AS day_of_month",
+        "weekday(full_date) + 1 AS day_of_week",
+        "date_format(full_date, 'EEEE') AS day_name",
+        "weekofyear(full_date) AS week_of_year",
+        "month(full_date) AS month_number",
+        "date_format(full_date, 'MMMM') AS month_name",
+        "quarter(full_date) AS quarter",
+        "year(full_date) AS year",
+        "date_format(full_date, 'yyyy-MM') AS year_month",
+        "concat(CAST(year(full_date) AS STRING), '-Q', CAST(quarter(full_date) AS STRING)) AS year_quarter",
+        "weekday(full_date) >= 5 AS is_weekend",
+        "weekday(full_date) < 5 AS is_weekday",
     )
 
 
@@ -67,28 +65,22 @@ def dim_product(products: DataFrame) -> DataFrame:
     ``products`` carries ``_row_order`` of each kept row and, when validation
     ran, ``_is_outlier``.
     """
-    outlier = F.col("_is_outlier") if "_is_outlier" in products.columns else F.lit(False)
-    numbered = dense_number(products.withColumn("_outlier", outlier), "product_key")
-    return numbered.select(
-        "product_key",
-        F.col("ProductID").alias("product_id"), F.col("Name").alias("name"),
-        F.col("ProductNumber").alias("product_number"), F.col("Color").alias("color"),
-        F.col("ProductLine").alias("product_line"), F.col("Class").alias("class"),
-        F.col("Style").alias("style"), F.col("Size").alias("size"),
-        F.col("StandardCost").alias("standard_cost"), F.col("ListPrice").alias("list_price"),
-        F.col("SellStartDate").alias("sell_start_date"), F.col("SellEndDate").alias("sell_end_date"),
-        F.col("SellEndDate").isNull().alias("is_currently_sold"),
-        F.coalesce(F.col("_outlier"), F.lit(False)).alias("is_outlier"),
-    )
+    outlier = "coalesce(_is_outlier, false)" if "_is_outlier" in products.columns else "false"
+    numbered = dense_number(products, "product_key")
+    return numbered.selectExpr(
+        "product_key", "ProductID AS product_id", "Name AS name", "ProductNumber AS product_number",
+        "Color AS color", "ProductLine AS product_line", "Class AS class", "Style AS style",
+        "Size AS size", "StandardCost AS standard_cost", "ListPrice AS list_price",
+        "SellStartDate AS sell_start_date", "SellEndDate AS sell_end_date",
+        "SellEndDate IS NULL AS is_currently_sold", f"{outlier} AS is_outlier")
 
 
 def dim_customer(customers: DataFrame) -> DataFrame:
     """Customer dimension from cleaned customers (one row per CustomerID)."""
     numbered = dense_number(customers, "customer_key")
-    return numbered.select(
-        "customer_key", F.col("CustomerID").alias("customer_id"),
-        F.col("AccountNumber").alias("account_number"),
-        F.col("TerritoryID").alias("territory_id"), F.col("StoreID").alias("store_id"))
+    return numbered.selectExpr(
+        "customer_key", "CustomerID AS customer_id", "AccountNumber AS account_number",
+        "TerritoryID AS territory_id", "StoreID AS store_id")
 
 
 def fact_sales(lines: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame) -> DataFrame:
@@ -100,20 +92,17 @@ def fact_sales(lines: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame) -> Da
     that is small at runtime and splits a skewed key (one product on a large
     share of lines) when it is not.
     """
-    prod = dim_prod.select(F.col("product_id").alias("ProductID"), "product_key")
-    cust = dim_cust.select(F.col("customer_id").alias("CustomerID"), "customer_key")
-    joined = (lines.where(F.col("OrderDate").isNotNull())
+    prod = dim_prod.selectExpr("product_id AS ProductID", "product_key")
+    cust = dim_cust.selectExpr("customer_id AS CustomerID", "customer_key")
+    joined = (lines.where("OrderDate IS NOT NULL")
               .join(prod, "ProductID").join(cust, "CustomerID"))
     numbered = dense_number(joined, "fact_id")
-    return numbered.select(
+    return numbered.selectExpr(
         "fact_id", "product_key", "customer_key",
-        F.date_format("OrderDate", "yyyyMMdd").cast("int").alias("date_key"),
-        F.col("SalesOrderID").alias("sales_order_id"),
-        F.col("SalesOrderDetailID").alias("sales_order_detail_id"),
-        F.col("OrderQty").alias("order_qty"), F.col("UnitPrice").alias("unit_price"),
-        F.col("UnitPriceDiscount").alias("unit_price_discount"),
-        F.col("LineTotal").alias("line_total"), F.col("SubTotal").alias("sub_total"),
-        F.col("TaxAmt").alias("tax_amt"), F.col("Freight").alias("freight"),
-        F.col("TotalDue").alias("total_due"), F.col("OnlineOrderFlag").alias("online_order_flag"),
-        F.col("TerritoryID").alias("territory_id"),
-    )
+        "CAST(date_format(OrderDate, 'yyyyMMdd') AS INT) AS date_key",
+        "SalesOrderID AS sales_order_id", "SalesOrderDetailID AS sales_order_detail_id",
+        "OrderQty AS order_qty", "UnitPrice AS unit_price",
+        "UnitPriceDiscount AS unit_price_discount", "LineTotal AS line_total",
+        "SubTotal AS sub_total", "TaxAmt AS tax_amt", "Freight AS freight",
+        "TotalDue AS total_due", "OnlineOrderFlag AS online_order_flag",
+        "TerritoryID AS territory_id")

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.parse import parse_number
+from starloom.functions.text import ident
 from starloom.operators.quantiles import approx_quantiles, exact_quantiles
 from starloom.specs import LINEAGE_COLUMNS, ROW_ORDER, SOURCES, TableSpec
 
@@ -35,26 +36,28 @@ INTERNAL_COLUMNS = frozenset((*LINEAGE_COLUMNS, ROW_ORDER, "_null_key", "_first_
                               "_is_duplicate", "_is_outlier", "_validation_reason"))
 
 
+def null_key_sql(keys) -> str:
+    return "(" + " OR ".join(f"{ident(k)} IS NULL" for k in keys) + ")"
+
+
 def null_key(keys) -> Column:
     """True when any key column is NULL."""
-    return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    return F.expr(null_key_sql(keys))
 
 
 def tag_rows(df: DataFrame, keys, order_col: str = ROW_ORDER) -> DataFrame:
     """Add ``_null_key``, ``_first_row_order`` and ``_is_duplicate``."""
     keys = list(keys)
-    firsts = (df.where(~null_key(keys)).groupBy(*keys)
+    firsts = (df.where(f"NOT {null_key_sql(keys)}").groupBy(*keys)
               .agg(F.min(order_col).alias("_first_row_order")))
-    tagged = df.join(firsts, keys, "left")
-    return (tagged
-            .withColumn("_null_key", null_key(keys))
-            .withColumn("_is_duplicate",
-                        ~F.col("_null_key") & (F.col(order_col) != F.col("_first_row_order"))))
+    return df.join(firsts, keys, "left").selectExpr(
+        "*", f"{null_key_sql(keys)} AS _null_key",
+        f"(NOT {null_key_sql(keys)} AND {ident(order_col)} <> _first_row_order) AS _is_duplicate")
 
 
 def kept_rows(tagged: DataFrame) -> DataFrame:
     """Rows left after removing NULL keys and later duplicates."""
-    return tagged.where(~F.col("_null_key") & ~F.col("_is_duplicate"))
+    return tagged.where("NOT _null_key AND NOT _is_duplicate")
 
 
 # --------------------------------------------------------------------------

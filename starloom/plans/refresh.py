@@ -102,6 +102,15 @@ class RefreshRun:
         self.layers[f"{layer}/{table}"] = path
         return staging.stage(self.spark, df, path)
 
+    def stage_all(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write independent layers concurrently; keys are ``layer/table``."""
+        jobs = {}
+        for key, df in frames.items():
+            layer, table = key.split("/", 1)
+            jobs[key] = (df, self.path(layer, table))
+            self.layers[key] = self.path(layer, table)
+        return staging.stage_all(self.spark, jobs)
+
     def report_row(self) -> tuple:
         c = self.counts
         return (self.run_id, self.status, self.error_message, c.get("source_rows", 0),
@@ -152,15 +161,20 @@ def refresh(spark: SparkSession, source_dir: str | None = None, root: str | None
         run.stages.append("extraction")
 
         current = "raw_staging"
-        staged = {name: run.stage(df, "raw", name) for name, df in raw.items()}
+        staged = run.stage_all({f"raw/{name}": df for name, df in raw.items()})
+        staged = {key.split("/", 1)[1]: df for key, df in staged.items()}
         run.stages.append("raw_staging")
 
         current = "validation"
         wh = Warehouse(spark, sources=staged, run_time=run.run_time)
-        flagged = {s.name: run.stage(wh.flagged[s.name], "validated", s.name) for s in SOURCES}
-        wh = Warehouse(spark, sources=staged, run_time=run.run_time, flagged=flagged,
-                       fences=wh.fences)
-        report = run.stage(validation.validate_all(flagged), "reports", "validation")
+        fences = wh.fences
+        flagged = run.stage_all({f"validated/{s.name}": wh.flagged[s.name] for s in SOURCES})
+        flagged = {key.split("/", 1)[1]: df for key, df in flagged.items()}
+        wh = Warehouse(spark, sources=staged, run_time=run.run_time, flagged=flagged, fences=fences)
+        zone_frames = {f"zones/{spec.name}/{zone}": frame for spec in SOURCES
+                       for zone, frame in _zone_frames(flagged[spec.name], spec).items()}
+        written = run.stage_all({"reports/validation": validation.validate_all(flagged), **zone_frames})
+        report = written["reports/validation"]
         rows = {r["table_name"]: r for r in report.collect()}
         run.counts.update(
             source_rows=sum(r["raw_rows"] for r in rows.values()),
@@ -172,18 +186,13 @@ def refresh(spark: SparkSession, source_dir: str | None = None, root: str | None
             customer_records=rows["customer_account"]["raw_rows"],
             header_records=rows["order_header"]["raw_rows"],
             detail_records=rows["order_line"]["raw_rows"])
-        for spec in SOURCES:
-            for zone, frame in _zone_frames(flagged[spec.name], spec).items():
-                path = run.path("zones", f"{spec.name}/{zone}")
-                run.layers[f"zones/{spec.name}/{zone}"] = path
-                staging.write_parquet(frame, path)
         run.stages.append("validation")
 
         if gated:
             current = "data_quality"
-            results = quality.run_rules(spark, flagged, rules)
-            results = run.stage(quality.with_messages(results, run.run_id, run.run_time),
-                                "reports", "dq_results")
+            results = quality.with_messages(quality.run_rules(spark, flagged, rules),
+                                            run.run_id, run.run_time)
+            results = run.stage(results, "reports", "dq_results")
             staging.write_parquet(results, os.path.join(run.root, "dq_results",
                                                         f"run_id={run.run_id}"))
             summary = quality.summarize(results).first()
@@ -195,64 +204,64 @@ def refresh(spark: SparkSession, source_dir: str | None = None, root: str | None
                     f"Pipeline halted: {summary['errors']} ERROR-level DQ rule(s) failed.")
 
         current = "transformation"
-        products = run.stage(wh.products, "transformed", "product")
-        customers = run.stage(wh.customers, "transformed", "customer")
-        lines = run.stage(wh.lines, "transformed", "sales_lines")
-        staging_shapes = {
-            "agg_sales_by_month": marts.sales_by_month(lines).select("Year", "Month", "YearMonth",
-                                                                      "TotalSales"),
-            "agg_sales_by_product": marts.sales_by_product(lines, products),
-            "agg_sales_by_customer": marts.sales_by_customer(lines),
-            "agg_product_margin": marts.product_margin(products),
-            "agg_sales_by_date": marts.sales_by_date(lines),
-            "agg_sales_by_year": marts.sales_by_year(lines),
-        }
-        for name, df in staging_shapes.items():
-            run.stage(df, "transformed", name)
-        run.stages.append("transformation")
-
-        if gated:
-            current = "alerts"
-            alerts = quality.threshold_alerts(report, lines)
-            run.stage(alerts, "reports", "alerts")
-            run.stages.append("alerts")
-
-        current = "oltp_load"
+        cleaned = run.stage_all({"transformed/product": wh.products,
+                                 "transformed/customer": wh.customers,
+                                 "transformed/sales_lines": wh.lines})
+        products = cleaned["transformed/product"]
+        customers = cleaned["transformed/customer"]
+        lines = cleaned["transformed/sales_lines"]
         loaded = Warehouse(spark, sources=staged, run_time=run.run_time, flagged=flagged,
-                           fences=wh.fences)
+                           fences=fences)
         loaded.__dict__["products"] = products
         loaded.__dict__["customers"] = customers
         loaded.__dict__["lines"] = lines
         headers, details = constraints.fk_filter(loaded, include_all_columns=True)
-        normalised = {"product": products, "customer": customers}
-        normalised["header"] = run.stage(headers, "normalised", "header")
-        normalised["detail"] = run.stage(details, "normalised", "detail")
+        second = {
+            "transformed/agg_sales_by_month": marts.sales_by_month(lines).select(
+                "Year", "Month", "YearMonth", "TotalSales"),
+            "transformed/agg_sales_by_product": marts.sales_by_product(lines, products),
+            "transformed/agg_sales_by_customer": marts.sales_by_customer(lines),
+            "transformed/agg_product_margin": marts.product_margin(products),
+            "transformed/agg_sales_by_date": marts.sales_by_date(lines),
+            "transformed/agg_sales_by_year": marts.sales_by_year(lines),
+            "normalised/header": headers,
+            "normalised/detail": details,
+            "star/dim_date": loaded.dim_date,
+            "star/dim_product": loaded.dim_product,
+            "star/dim_customer": loaded.dim_customer,
+        }
+        if gated:
+            second["reports/alerts"] = quality.threshold_alerts(report, lines)
+        built = run.stage_all(second)
+        run.stages.append("transformation")
+        if gated:
+            run.stages.append("alerts")
         run.stages.append("oltp_load")
 
         current = "olap_build"
-        dim_date = run.stage(loaded.dim_date, "star", "dim_date")
-        dim_product = run.stage(loaded.dim_product, "star", "dim_product")
-        dim_customer = run.stage(loaded.dim_customer, "star", "dim_customer")
-        fact = run.stage(marts_fact(lines, dim_product, dim_customer), "star", "fact_sales")
-        run.counts["fact_rows"] = fact.count()
+        fact = run.stage(marts_fact(lines, built["star/dim_product"], built["star/dim_customer"]),
+                         "star", "fact_sales")
         run.stages.append("olap_build")
 
         current = "analytics"
         datasets = dashboard_datasets(products, customers, lines, report)
+        jobs = []
         for name, df in datasets.items():
             path = run.path("dashboard", name)
             run.layers[f"dashboard/{name}"] = os.path.join(path, "parquet")
-            staging.export_dataset(df, path)
+            jobs.append(lambda df=df, path=path: staging.export_dataset(df, path))
+        fact_rows = {}
+        jobs.append(lambda: fact_rows.setdefault("n", fact.count()))
+        staging.write_all(jobs)
+        run.counts["fact_rows"] = fact_rows["n"]
         run.stages.append("analytics")
 
         current = "final_validation"
         kpi = run.read("dashboard", "kpi_summary")
         checks = reconcile_counts(spark, raw, staged, fact, kpi)
-        run.stage(checks, "reports", "reconcile_counts")
+        extra = {"reports/reconcile_counts": checks, **(extra_layers or {})}
+        run.stage_all(extra)
         run.stages.append("final_validation")
-        for name, df in (extra_layers or {}).items():
-            layer, table = name.split("/", 1)
-            run.stage(df, layer, table)
 
         current = "publish"
         staging.commit(spark, run.root, run.run_id, sorted(run.layers))

@@ -108,8 +108,10 @@ def data_quality_summary(spark, source_dir):
 # -- validation ------------------------------------------------------------------
 
 def validate_schema(spark, source_dir):
-    wh = _wh(spark, source_dir)
-    return validation.validate_schema(spark, wh.sources)
+    from starloom.sources.tables import read_plain
+
+    stored = {s.name: read_plain(spark, source_dir, s.name) for s in SOURCES}
+    return validation.validate_schema(spark, stored)
 
 
 def validate_nulls(spark, source_dir):

@@ -43,13 +43,53 @@ def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     retries start from durable files, not from recomputation.
     """
     write_parquet(df, path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def stage_all(spark: SparkSession, frames: dict[str, tuple[DataFrame, str]],
+              max_parallel: int = 8) -> dict[str, DataFrame]:
+    """Write several independent layers at once and read each back.
+
+    The writes are separate Spark jobs submitted from a small thread pool, so
+    their scheduling and commit overheads overlap instead of adding up; the
+    cluster runs their tasks side by side.  Any failure is raised once every
+    submitted write has finished.
+    """
+    def one(item):
+        name, (df, path) = item
+        return name, stage(spark, df, path)
+
+    return dict(_in_parallel(one, list(frames.items()), max_parallel))
+
+
+def write_all(jobs: list, max_parallel: int = 8) -> None:
+    """Run independent write callables concurrently; raise the first failure."""
+    list(_in_parallel(lambda job: job(), jobs, max_parallel))
+
+
+def _in_parallel(fn, items, max_parallel):
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(items))) as pool:
+        futures = [pool.submit(fn, i) for i in items]
+        errors = [f.exception() for f in futures]
+        for err in errors:
+            if err is not None:
+                raise err
+        return [f.result() for f in futures]
 
 
 def export_dataset(df: DataFrame, path: str) -> None:
-    """Write a dashboard dataset as Parquet and as CSV with a header."""
+    """Write a dashboard dataset as Parquet and as CSV with a header.
+
+    The CSV copy is written from the Parquet copy, so the dataset is computed
+    once.
+    """
     write_parquet(df, os.path.join(path, "parquet"))
-    (df.write.mode("overwrite").option("header", "true").option("escape", '"')
+    written = df.sparkSession.read.schema(df.schema).parquet(os.path.join(path, "parquet"))
+    (written.write.mode("overwrite").option("header", "true").option("escape", '"')
      .csv(os.path.join(path, "csv")))
 
 

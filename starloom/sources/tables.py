@@ -30,41 +30,38 @@ def with_table_order(df: DataFrame, order_col: str = ROW_ORDER,
     ``df`` must come straight from ``spark.read.parquet``: the hidden
     ``_metadata`` column is what locates each row.
     """
-    located = df.select("*", F.col("_metadata.file_path").alias(file_col),
-                        F.col("_metadata.row_index").alias("_row_index"))
     files = df.inputFiles()
     if len(files) <= 1:
-        ordered = located.withColumn(order_col, F.col("_row_index") + 1)
-    else:
-        per_file = located.groupBy(file_col).agg(F.count(F.lit(1)).alias("_file_rows"))
-        before = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = per_file.select(
-            file_col, F.coalesce(F.sum("_file_rows").over(before), F.lit(0)).alias("_file_offset"))
-        ordered = (located.join(offsets, file_col)
-                   .withColumn(order_col, F.col("_file_offset") + F.col("_row_index") + 1)
-                   .drop("_file_offset"))
-    return ordered.drop("_row_index")
+        return df.selectExpr("*", f"_metadata.file_path AS {file_col}",
+                             f"_metadata.row_index + 1 AS {order_col}")
+    located = df.selectExpr("*", f"_metadata.file_path AS {file_col}",
+                            "_metadata.row_index AS _row_index")
+    per_file = located.groupBy(file_col).agg(F.count(F.lit(1)).alias("_file_rows"))
+    before = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.select(
+        file_col, F.coalesce(F.sum("_file_rows").over(before), F.lit(0)).alias("_file_offset"))
+    return (located.join(offsets, file_col)
+            .selectExpr(*[c for c in df.columns], file_col,
+                        f"_file_offset + _row_index + 1 AS {order_col}"))
 
 
 def read_table(spark: SparkSession, path: str, spec: TableSpec | None = None,
                run_time=None, with_order: bool = True) -> DataFrame:
     """Read one stored extract.
 
-    Returns the stored columns (in the spec's order when a spec is given),
-    ``_source_file``, ``_ingested_at`` (the run time, when given) and
-    ``_row_order`` (table order, 1-based).
+    Returns the stored columns (with the spec's schema when a spec is given, so
+    no file footer is read to infer it), ``_source_file``, ``_ingested_at``
+    (the run time, when given) and ``_row_order`` (table order, 1-based).
     """
-    df = spark.read.parquet(path)
+    reader = spark.read.schema(spec.schema) if spec is not None else spark.read
+    df = reader.parquet(path)
     if with_order:
         df = with_table_order(df)
     else:
-        df = df.withColumn("_source_file", F.col("_metadata.file_path"))
-    if spec is not None:
-        present = [c for c in spec.column_names if c in df.columns]
-        others = [c for c in df.columns if c not in present and c not in ("_source_file", ROW_ORDER)]
-        df = df.select(*present, *others, "_source_file", *([ROW_ORDER] if with_order else []))
+        df = df.selectExpr("*", "_metadata.file_path AS _source_file")
     if run_time is not None:
-        df = df.withColumn("_ingested_at", F.lit(run_time).cast("timestamp"))
+        stamp = run_time.strftime("%Y-%m-%d %H:%M:%S") if hasattr(run_time, "strftime") else str(run_time)
+        df = df.selectExpr("*", f"CAST(TIMESTAMP_NTZ '{stamp}' AS TIMESTAMP) AS _ingested_at")
     return df
 
 

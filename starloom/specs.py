@@ -31,8 +31,11 @@ class TableSpec:
 
     @property
     def schema(self) -> T.StructType:
-        return T.StructType([T.StructField(n, T._parse_datatype_string(t), True)
-                             for n, t in self.columns])
+        return T.StructType([T.StructField(n, _TYPES[t](), True) for n, t in self.columns])
+
+
+_TYPES = {"bigint": T.LongType, "int": T.IntegerType, "string": T.StringType,
+          "double": T.DoubleType, "timestamp": T.TimestampType}
 
 
 # Stored layout of the catalogue extract, in file order.

@@ -37,8 +37,14 @@ def _sql(col: Column | str) -> str | None:
     return ident(col) if isinstance(col, str) else None
 
 
+# The same white space as one SQL string literal of \\u escapes, for ``trim``.
+_WS_CHARS = ("'" + "".join("\\u%04x" % c for c in (
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
+    *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)) + "'")
+
+
 def strip_ws_sql(expr: str) -> str:
-    return f"regexp_replace({expr}, '{_EDGE_WS}', '')"
+    return f"trim(BOTH {_WS_CHARS} FROM {expr})"
 
 
 def title_case_sql(expr: str) -> str:

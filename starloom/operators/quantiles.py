@@ -27,6 +27,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 _TARGET = "_target_rank"
 
@@ -62,8 +63,30 @@ def exact_quantiles(values: DataFrame, groups: list[str], value: str,
     requested probabilities.  Groups with no value give no row.
     """
     spark = values.sparkSession
+    counts = distinct_counts(values, groups, value)
+    try:
+        return quantiles_of_counts(counts, groups, value, probs, max_group_values, fanout)
+    finally:
+        counts.unpersist()
+
+
+def distinct_counts(values: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """Distinct non-NULL values per group with their multiplicity ``_mult``, persisted.
+
+    Every selection pass reads the distinct values again; they are kept
+    (spilling to disk when large) rather than recomputed.  The caller
+    unpersists them.
+    """
     counts = _distinct_counts(values.select(*groups, F.col(value).cast("double").alias(value)),
                               groups, value)
+    return counts.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def quantiles_of_counts(counts: DataFrame, groups: list[str], value: str, probs: list[float],
+                        max_group_values: int = 1_000_000, fanout: int = 64) -> DataFrame:
+    """:func:`exact_quantiles` over a table of distinct values with multiplicities."""
+    spark = counts.sparkSession
+    values = counts
     sizes = counts.groupBy(*groups).agg(F.sum("_mult").alias("n"),
                                         F.count(F.lit(1)).alias("_distinct")).collect()
     if not sizes:

@@ -21,9 +21,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.parse import parse_number
-from starloom.functions.text import ident
-from starloom.operators.quantiles import approx_quantiles, exact_quantiles
+from starloom.functions.parse import parse_number, parse_number_sql
+from starloom.functions.text import ident, literal
+from starloom.operators.quantiles import approx_quantiles, distinct_counts, quantiles_of_counts
 from starloom.specs import LINEAGE_COLUMNS, ROW_ORDER, SOURCES, TableSpec
 
 NULL_KEY_REASON = "NULL in key column(s): "
@@ -144,11 +144,13 @@ def outlier_values(kept: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def fences(kept_by_table: dict[str, DataFrame], specs=SOURCES, exact: bool = True,
-           multiplier: float = IQR_MULTIPLIER, accuracy: int = 10000) -> dict:
+           multiplier: float = IQR_MULTIPLIER, accuracy: int = 10000,
+           with_outliers: bool = False) -> dict:
     """Quartiles and fences per (table, column) with at least one value.
 
-    Returns ``{(table, column): (q1, q3, iqr, lower, upper)}``; the result is a
-    bounded summary (one entry per screened column).
+    Returns ``{(table, column): (q1, q3, iqr, lower, upper)}``, a bounded
+    summary (one entry per screened column); with ``with_outliers`` each entry
+    also ends with the number of values strictly outside its fences.
     """
     parts = [outlier_values(kept_by_table[s.name], s) for s in specs
              if s.outlier_columns and s.name in kept_by_table]
@@ -157,17 +159,33 @@ def fences(kept_by_table: dict[str, DataFrame], specs=SOURCES, exact: bool = Tru
         return {}
     values = reduce(DataFrame.unionByName, parts)
     groups = ["table_name", "column_name"]
-    if exact:
-        q = exact_quantiles(values, groups, "value", [0.25, 0.75])
-    else:
-        q = approx_quantiles(values, groups, "value", [0.25, 0.75], accuracy)
-    out = {}
-    for row in q.collect():
-        q1, q3 = float(row["q0"]), float(row["q1"])
-        iqr = q3 - q1
-        out[(row["table_name"], row["column_name"])] = (
-            q1, q3, iqr, q1 - multiplier * iqr, q3 + multiplier * iqr)
-    return out
+    counts = distinct_counts(values, groups, "value")
+    try:
+        if exact:
+            q = quantiles_of_counts(counts, groups, "value", [0.25, 0.75])
+        else:
+            q = approx_quantiles(values, groups, "value", [0.25, 0.75], accuracy)
+        out = {}
+        for row in q.collect():
+            q1, q3 = float(row["q0"]), float(row["q1"])
+            iqr = q3 - q1
+            out[(row["table_name"], row["column_name"])] = (
+                q1, q3, iqr, q1 - multiplier * iqr, q3 + multiplier * iqr)
+        if with_outliers and out:
+            outside = " ".join(
+                f"WHEN table_name = {literal(t)} AND column_name = {literal(c)} "
+                f"THEN value < {_double(b[3])} OR value > {_double(b[4])}" for (t, c), b in out.items())
+            found = (counts.where(f"CASE {outside} ELSE false END")
+                     .groupBy(*groups).agg(F.sum("_mult").alias("n")).collect())
+            n = {(r["table_name"], r["column_name"]): int(r["n"]) for r in found}
+            out = {k: v + (n.get(k, 0),) for k, v in out.items()}
+        return out
+    finally:
+        counts.unpersist()
+
+
+def _double(x: float) -> str:
+    return f"CAST('{x!r}' AS DOUBLE)"
 
 
 def outlier_flag(table: str, columns, bounds: dict) -> Column:
@@ -176,32 +194,17 @@ def outlier_flag(table: str, columns, bounds: dict) -> Column:
     for c in columns:
         if (table, c) not in bounds:
             continue
-        _, _, _, lower, upper = bounds[(table, c)]
-        v = parse_number(c, "double")
-        tests.append(F.coalesce((v < F.lit(lower)) | (v > F.lit(upper)), F.lit(False)))
-    if not tests:
-        return F.lit(False)
-    return reduce(lambda a, b: a | b, tests)
+        lower, upper = bounds[(table, c)][3:5]
+        v = parse_number_sql(ident(c), "double")
+        tests.append(f"coalesce({v} < {_double(lower)} OR {v} > {_double(upper)}, false)")
+    return F.expr(" OR ".join(tests) if tests else "false")
 
 
 def iqr_bounds(spark: SparkSession, kept_by_table: dict[str, DataFrame], specs=SOURCES,
                exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Quartiles, IQR, fences and outlier count per screened column."""
-    bounds = fences(kept_by_table, specs, exact=exact, accuracy=accuracy)
-    counts = []
-    for spec in specs:
-        cols = [c for c in spec.outlier_columns if (spec.name, c) in bounds]
-        if not cols:
-            continue
-        kept = kept_by_table[spec.name]
-        aggs = [F.count_if(outlier_flag(spec.name, [c], bounds)).alias(c) for c in cols]
-        counts.append((spec.name, cols, kept.agg(*aggs)))
-    rows = []
-    for table, cols, agg in counts:
-        got = agg.collect()[0]
-        for c in cols:
-            q1, q3, iqr, lower, upper = bounds[(table, c)]
-            rows.append((table, c, q1, q3, iqr, lower, upper, int(got[c])))
+    bounds = fences(kept_by_table, specs, exact=exact, accuracy=accuracy, with_outliers=True)
+    rows = [(t, c, *b) for (t, c), b in bounds.items()]
     schema = ("table_name string, column_name string, q1 double, q3 double, iqr double, "
               "lower double, upper double, outliers bigint")
     return spark.createDataFrame(rows, schema)

@@ -30,7 +30,7 @@ from starloom.plans.warehouse import Warehouse
 from starloom.session import work_root
 from starloom.sources import staging
 from starloom.sources.tables import read_plain, read_sources
-from starloom.specs import PRODUCT, ROW_ORDER, SOURCES
+from starloom.specs import ORDER_LINE, PRODUCT, ROW_ORDER, SOURCES
 
 FULL_REFRESH = "FULL_REFRESH"
 INCREMENTAL = "INCREMENTAL"
@@ -161,15 +161,18 @@ def refresh(spark: SparkSession, source_dir: str | None = None, root: str | None
         run.stages.append("extraction")
 
         current = "raw_staging"
-        staged = run.stage_all({f"raw/{name}": df for name, df in raw.items()})
-        staged = {key.split("/", 1)[1]: df for key, df in staged.items()}
+        # Raw copies and their key tags are independent writes of the same reads.
+        tagged_plan = {s.name: validation.tag_rows(raw[s.name], s.keys) for s in SOURCES}
+        written = run.stage_all({**{f"raw/{name}": df for name, df in raw.items()},
+                                 **{f"validated/{n}": df for n, df in tagged_plan.items()}})
+        staged = {name: written[f"raw/{name}"] for name in raw}
+        tagged = {name: written[f"validated/{name}"] for name in tagged_plan}
         run.stages.append("raw_staging")
 
         current = "validation"
-        wh = Warehouse(spark, sources=staged, run_time=run.run_time)
-        fences = wh.fences
-        flagged = run.stage_all({f"validated/{s.name}": wh.flagged[s.name] for s in SOURCES})
-        flagged = {key.split("/", 1)[1]: df for key, df in flagged.items()}
+        kept = {n: validation.kept_rows(tagged[n]) for n in (PRODUCT.name, ORDER_LINE.name)}
+        fences = validation.fences(kept, (PRODUCT, ORDER_LINE))
+        flagged = {s.name: validation.flag_outliers(tagged[s.name], s, fences) for s in SOURCES}
         wh = Warehouse(spark, sources=staged, run_time=run.run_time, flagged=flagged, fences=fences)
         zone_frames = {f"zones/{spec.name}/{zone}": frame for spec in SOURCES
                        for zone, frame in _zone_frames(flagged[spec.name], spec).items()}
@@ -210,57 +213,56 @@ def refresh(spark: SparkSession, source_dir: str | None = None, root: str | None
         products = cleaned["transformed/product"]
         customers = cleaned["transformed/customer"]
         lines = cleaned["transformed/sales_lines"]
+        run.stages.append("transformation")
+
+        # Everything below reads only the staged layers, so it is one group of
+        # independent writes: staging aggregates, normalised tables, the star
+        # and the dashboard datasets.
+        current = "oltp_load"
         loaded = Warehouse(spark, sources=staged, run_time=run.run_time, flagged=flagged,
                            fences=fences)
         loaded.__dict__["products"] = products
         loaded.__dict__["customers"] = customers
         loaded.__dict__["lines"] = lines
         headers, details = constraints.fk_filter(loaded, include_all_columns=True)
-        second = {
+        frames = {
             "transformed/agg_sales_by_month": marts.sales_by_month(lines).select(
                 "Year", "Month", "YearMonth", "TotalSales"),
-            "transformed/agg_sales_by_product": marts.sales_by_product(lines, products),
-            "transformed/agg_sales_by_customer": marts.sales_by_customer(lines),
             "transformed/agg_product_margin": marts.product_margin(products),
             "transformed/agg_sales_by_date": marts.sales_by_date(lines),
-            "transformed/agg_sales_by_year": marts.sales_by_year(lines),
             "normalised/header": headers,
             "normalised/detail": details,
             "star/dim_date": loaded.dim_date,
             "star/dim_product": loaded.dim_product,
             "star/dim_customer": loaded.dim_customer,
+            "star/fact_sales": loaded.fact,
         }
         if gated:
-            second["reports/alerts"] = quality.threshold_alerts(report, lines)
-        built = run.stage_all(second)
-        run.stages.append("transformation")
-        if gated:
-            run.stages.append("alerts")
-        run.stages.append("oltp_load")
-
-        current = "olap_build"
-        fact = run.stage(marts_fact(lines, built["star/dim_product"], built["star/dim_customer"]),
-                         "star", "fact_sales")
-        run.stages.append("olap_build")
-
-        current = "analytics"
-        datasets = dashboard_datasets(products, customers, lines, report)
+            frames["reports/alerts"] = quality.threshold_alerts(report, lines)
         jobs = []
-        for name, df in datasets.items():
+        for key, df in frames.items():
+            layer, table = key.split("/", 1)
+            path = run.path(layer, table)
+            run.layers[key] = path
+            jobs.append(lambda df=df, path=path: staging.write_parquet(df, path))
+        for name, df in dashboard_datasets(products, customers, lines, report).items():
             path = run.path("dashboard", name)
             run.layers[f"dashboard/{name}"] = os.path.join(path, "parquet")
             jobs.append(lambda df=df, path=path: staging.export_dataset(df, path))
-        fact_rows = {}
-        jobs.append(lambda: fact_rows.setdefault("n", fact.count()))
-        staging.write_all(jobs)
-        run.counts["fact_rows"] = fact_rows["n"]
-        run.stages.append("analytics")
+        staging.write_all(jobs, max_parallel=12)
+        if gated:
+            run.stages.append("alerts")
+        run.stages += ["oltp_load", "olap_build", "analytics"]
 
         current = "final_validation"
+        fact = run.read("star", "fact_sales")
         kpi = run.read("dashboard", "kpi_summary")
         checks = reconcile_counts(spark, raw, staged, fact, kpi)
         extra = {"reports/reconcile_counts": checks, **(extra_layers or {})}
-        run.stage_all(extra)
+        written = run.stage_all(extra)
+        fact_check = [r for r in written["reports/reconcile_counts"].collect()
+                      if r["check_name"] == "fact_vs_detail"]
+        run.counts["fact_rows"] = fact_check[0]["actual"] if fact_check else 0
         run.stages.append("final_validation")
 
         current = "publish"

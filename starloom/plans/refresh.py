@@ -498,7 +498,7 @@ def feed_products(feed_rows: DataFrame) -> DataFrame:
 
 
 def catalogue_sync(spark: SparkSession, source_dir: str, root: str | None = None,
-                   write: bool = False) -> DataFrame:
+                   write: bool = True) -> DataFrame:
     """Classify the feed against the current catalogue and build the upserted catalogue."""
     from starloom.sources import tsv
 
@@ -520,8 +520,8 @@ def catalogue_sync(spark: SparkSession, source_dir: str, root: str | None = None
         staging.write_parquet(rejects, staging.layer_path(root, run_id, "catalogue", "rejected_lines"))
         staging.write_parquet(changes.cdc_summary(classified),
                               staging.layer_path(root, run_id, "catalogue", "change_counts"))
-        staging.write_parquet(snapshot, staging.layer_path(root, run_id, "catalogue", "product"))
-        staging.commit(spark, root, run_id, ["catalogue/product"])
+        snapshot = staging.stage(spark, snapshot, staging.layer_path(root, run_id, "catalogue", "product"))
+        staging.commit(spark, root, run_id, ["catalogue/product"], namespace="catalogue_commits")
     return snapshot
 
 

@@ -101,20 +101,21 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def commit(spark: SparkSession, root: str, run_id: str, layers: list[str], committed_at=None) -> None:
+def commit(spark: SparkSession, root: str, run_id: str, layers: list[str], committed_at=None,
+           namespace: str = "commits") -> None:
     """Publish a run: one small record written after every output exists."""
     when = committed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     record = spark.createDataFrame([(run_id, when, layers)],
                                    "run_id string, committed_at timestamp, layers array<string>")
     record.drop("run_id").write.mode("overwrite").json(
-        os.path.join(root, "commits", f"run_id={run_id}"))
+        os.path.join(root, namespace, f"run_id={run_id}"))
 
 
-def published_run(spark: SparkSession, root: str) -> str | None:
+def published_run(spark: SparkSession, root: str, namespace: str = "commits") -> str | None:
     """The run id of the newest committed run, if any."""
     try:
         commits = spark.read.schema("committed_at timestamp, layers array<string>, run_id string") \
-            .json(os.path.join(root, "commits"))
+            .json(os.path.join(root, namespace))
     except AnalysisException:
         return None
     row = commits.agg(F.max_by("run_id", "committed_at").alias("r")).first()

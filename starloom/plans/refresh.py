@@ -23,7 +23,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators import changes, cleaning, constraints, edits, marts, quality, star, validation
+from starloom.operators import (changes, cleaning, conform, constraints, edits, marts, quality, star,
+                                validation)
 from starloom.functions.parse import parse_integer, parse_timestamp
 from starloom.operators.validation import kept_rows
 from starloom.plans.warehouse import Warehouse
@@ -230,8 +231,10 @@ def refresh(spark: SparkSession, source_dir: str | None = None, root: str | None
                 "Year", "Month", "YearMonth", "TotalSales"),
             "transformed/agg_product_margin": marts.product_margin(products),
             "transformed/agg_sales_by_date": marts.sales_by_date(lines),
-            "normalised/header": headers,
-            "normalised/detail": details,
+            "normalised/product": conform.conform(products, "product"),
+            "normalised/customer": conform.conform(customers, "customer"),
+            "normalised/header": conform.conform(headers, "header"),
+            "normalised/detail": conform.conform(details, "detail"),
             "star/dim_date": loaded.dim_date,
             "star/dim_product": loaded.dim_product,
             "star/dim_customer": loaded.dim_customer,
@@ -361,8 +364,8 @@ def layer_counts(spark: SparkSession, source_dir: str, root: str | None = None)
         raise RuntimeError(run.error_message)
     spec = [("source", n, f"raw/{n}") for n in ("product", "customer_account", "order_header", "order_line")]
     spec += [("valid", n, f"zones/{n}/valid") for n in ("product", "customer_account", "order_header", "order_line")]
-    spec += [("normalised", "product", "transformed/product"),
-             ("normalised", "customer", "transformed/customer"),
+    spec += [("normalised", "product", "normalised/product"),
+             ("normalised", "customer", "normalised/customer"),
              ("normalised", "header", "normalised/header"),
              ("normalised", "detail", "normalised/detail"),
              ("dimension", "dim_product", "star/dim_product"),

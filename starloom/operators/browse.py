@@ -44,3 +44,15 @@ def paginate(products: DataFrame, page: int = 1, q: str = "", size: int = PAGE_S
             .where((F.col("position") >= first) & (F.col("position") < first + size))
             .select("position", "ProductID", "Name", "Color", "ListPrice", "total", "pages", "page")
             .orderBy("position"))
+
+
+def latest(df: DataFrame, order, n: int) -> DataFrame:
+    """The last ``n`` rows of an ordered table, newest first, with a 1-based rank.
+
+    ``order`` lists the ordering columns from newest to oldest (for example
+    ``[F.desc("timestamp"), "id"]``); the sort is a top-k of ``n`` rows.
+    """
+    from pyspark.sql import Window
+
+    top = df.orderBy(*order).limit(n)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))

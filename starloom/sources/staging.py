@@ -140,3 +140,23 @@ def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFram
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+def read_run_history(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Every run record appended under a warehouse root (empty when none)."""
+    return read_table_or_empty(spark, os.path.join(root, "run_history"), schema)
+
+
+def read_dq_results(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame | None:
+    """Rule results of one run; without a run id, or when it has none, the newest run's."""
+    path = os.path.join(root, "dq_results")
+    try:
+        results = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    if run_id is not None:
+        one = results.where(F.col("run_id") == run_id)
+        if one.limit(1).count():
+            return one
+    newest = results.agg(F.max_by("run_id", "checked_at").alias("r")).first()["r"]
+    return results.where(F.col("run_id") == newest)

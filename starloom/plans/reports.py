@@ -189,7 +189,7 @@ def check_constraints(spark, source_dir):
     from starloom.plans.warehouse import normalised_tables
 
     wh = _wh(spark, source_dir)
-    star_tables = {"dim_date": wh.dim_date, "dim_product": wh.dim_product,
+    star_tables = {"dim_date": wh.dim_date, "dim_product": wh.dim_product_keys,
                    "dim_customer": wh.dim_customer, "fact_sales": wh.fact}
     return constraints.check_constraints(normalised_tables(wh), star_tables)
 
@@ -226,13 +226,13 @@ def olap_drilldown(spark, source_dir):
 
 def olap_slice(spark, source_dir, color: str = "Black"):
     wh = _wh(spark, source_dir)
-    return olap.olap_slice(wh.fact, wh.dim_product, wh.dim_date, color)
+    return olap.olap_slice(wh.fact, wh.dim_product_keys, wh.dim_date, color)
 
 
 def olap_dice(spark, source_dir, colors=("Black", "Silver"), years=(2022, 2024),
               online_only: bool = False):
     wh = _wh(spark, source_dir)
-    return olap.olap_dice(wh.fact, wh.dim_product, wh.dim_date, colors, years, online_only)
+    return olap.olap_dice(wh.fact, wh.dim_product_keys, wh.dim_date, colors, years, online_only)
 
 
 # -- analytical SQL over the star ----------------------------------------------------
@@ -282,7 +282,7 @@ def sql_slice_product(spark, source_dir, name: str | None = None, product_id: in
     """Monthly sales of one product name; by default the name of ``product_id``."""
     wh = _star_views(spark, source_dir)
     if name is None:
-        row = wh.dim_product.where(F.col("product_id") == product_id).select("name").first()
+        row = wh.dim_product_keys.where(F.col("product_id") == product_id).select("name").first()
         name = row["name"] if row else ""
     return run_statement(spark, "slice_product", name=name)
 

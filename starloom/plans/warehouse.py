@@ -101,13 +101,23 @@ class Warehouse:
         products = cleaning.clean_product(kept, self.run_time, deduplicated=True)
         return star.dim_product(products)
 
+    @cached_property
+    def dim_product_keys(self) -> DataFrame:
+        """The product dimension without its outlier flag.
+
+        Keys are numbered exactly as in :attr:`dim_product`; joins that only
+        need keys and attributes use this and skip computing outlier fences.
+        """
+        products = cleaning.clean_product(self.kept(PRODUCT.name), self.run_time, deduplicated=True)
+        return star.dim_product(products.drop("_is_outlier")).drop("is_outlier")
+
     @cached_property
     def dim_customer(self) -> DataFrame:
         return star.dim_customer(self.customers)
 
     @cached_property
     def fact(self) -> DataFrame:
-        return star.fact_sales(self.lines, self.dim_product, self.dim_customer)
+        return star.fact_sales(self.lines, self.dim_product_keys, self.dim_customer)
 
     def fact_in_calendar(self) -> DataFrame:
         """Facts joined to their calendar day; facts outside the calendar drop out."""
@@ -116,7 +126,7 @@ class Warehouse:
     def register_views(self, prefix: str = "") -> None:
         """Expose the star and the normalised header table as temporary views."""
         self.fact.createOrReplaceTempView(f"{prefix}fact_sales")
-        self.dim_product.createOrReplaceTempView(f"{prefix}dim_product")
+        self.dim_product_keys.createOrReplaceTempView(f"{prefix}dim_product")
         self.dim_customer.createOrReplaceTempView(f"{prefix}dim_customer")
         self.dim_date.createOrReplaceTempView(f"{prefix}dim_date")
 

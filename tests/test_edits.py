@@ -147,3 +147,31 @@ def test_field_rules(spark):
                       "SafetyStockLevel", "ReorderPoint", "StandardCost", "ListPrice", "Weight",
                       "DaysToManufacture"]
     assert got[3] == [] and got[4] == ["Name"]
+
+
+def test_customer_change_set(spark):
+    # Made-up customer accounts and requests: a duplicate insert, an update of an
+    # unknown key, a blocked delete and a delete followed by a re-insert.
+    catalogue = spark.createDataFrame(
+        [(1, 10, None, 3, "AC1", "G1", "2020-01-01"), (2, None, 7, 4, "AC2", "G2", "2020-01-01")],
+        "CustomerID long, PersonID long, StoreID long, TerritoryID long, AccountNumber string, "
+        "rowguid string, ModifiedDate string")
+    requests = spark.createDataFrame(
+        [(1, "INSERT", 1, None, None, None, "X"), (2, "UPDATE", 9, None, None, "5", None),
+         (3, "DELETE", 1, None, None, None, None), (4, "DELETE", 2, None, None, None, None),
+         (5, "INSERT", 2, "11", None, "6", " ac9 "), (6, "UPDATE", 1, None, "", "8", None)],
+        "change_id long, action string, CustomerID long, PersonID string, StoreID string, "
+        "TerritoryID string, AccountNumber string")
+    headers = spark.createDataFrame([(1,)], "CustomerID long")
+    got = {r["change_id"]: r for r in edits.replay(catalogue, requests, headers,
+                                                     entity=edits.CUSTOMER_EDITS).collect()}
+    assert [got[i]["accepted"] for i in range(1, 7)] == [False, False, False, True, True, True]
+    assert got[1]["reasons"] == ["CustomerID already exists"]
+    assert got[2]["reasons"] == ["CustomerID not found"]
+    assert got[3]["reasons"] == ["CustomerID is referenced by order headers"]
+    assert got[5]["after"]["AccountNumber"] == "ac9" and got[5]["after"]["PersonID"] == "11"
+    assert got[6]["after"]["StoreID"] is None and got[6]["after"]["TerritoryID"] == "8"
+    final = {r["CustomerID"]: r for r in edits.final_catalogue(
+        catalogue, edits.replay(catalogue, requests, headers, entity=edits.CUSTOMER_EDITS),
+        entity=edits.CUSTOMER_EDITS).collect()}
+    assert set(final) == {"1", "2"} or set(final) == {1, 2}

@@ -1,7 +1,7 @@
 """Exact and approximate quantiles that never gather a column into one task.
 
 Exact quantiles use linear interpolation between the order statistics at
-position ``(n - 1) * p`` (the pandas and ``percentile`` definition).  Spark's
+position ``(n - 1) * p`` (the usual linear definition, as in ``percentile``).  Spark's
 built-in exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which does not survive a high-cardinality column over a
 very large table.  Here the values are first reduced to distinct

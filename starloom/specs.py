@@ -1,4 +1,4 @@
-"""Table contracts of the four source extracts.
+"""Table layouts of the four source extracts.
 
 A :class:`TableSpec` names a table's stored columns (in file order) with their
 stored Spark types, its key, the columns schema validation requires and the

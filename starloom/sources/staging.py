@@ -47,7 +47,7 @@ def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def stage_all(spark: SparkSession, frames: dict[str, tuple[DataFrame, str]],
-              max_parallel: int = 8) -> dict[str, DataFrame]:
+              max_parallel: int = 16) -> dict[str, DataFrame]:
     """Write several independent layers at once and read each back.
 
     The writes are separate Spark jobs submitted from a small thread pool, so
@@ -62,7 +62,7 @@ def stage_all(spark: SparkSession, frames: dict[str, tuple[DataFrame, str]],
     return dict(_in_parallel(one, list(frames.items()), max_parallel))
 
 
-def write_all(jobs: list, max_parallel: int = 8) -> None:
+def write_all(jobs: list, max_parallel: int = 16) -> None:
     """Run independent write callables concurrently; raise the first failure."""
     list(_in_parallel(lambda job: job(), jobs, max_parallel))
 

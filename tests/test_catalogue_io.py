@@ -141,3 +141,17 @@ def test_runs_from_logs(spark):
     assert got["AB12"]["status"] == "SUCCESS" and got["AB12"]["duration_sec"] == 4.5
     assert got["AB12"]["start_time"] == dt.datetime(2024, 1, 2, 3, 4, 5)
     assert got["CD34"]["status"] is None and got["CD34"]["duration_sec"] is None
+
+
+def test_read_lines_numbers_every_file(spark, tmp_path):
+    # Made-up catalogue files: two files, one with a blank line.
+    (tmp_path / "a.tsv").write_text("1\tBolt\n\n2\tNut\n")
+    (tmp_path / "b.tsv").write_text("3\tWasher\n")
+    lines = tsv.read_lines(spark, str(tmp_path / "*.tsv"))
+    got = sorted((r["file_name"].rsplit("/", 1)[-1], r["line_no"], r["line"]) for r in lines.collect())
+    assert got == [("a.tsv", 1, "1\tBolt"), ("a.tsv", 2, ""), ("a.tsv", 3, "2\tNut"),
+                   ("b.tsv", 1, "3\tWasher")]
+    ids = sorted(r["line_id"] for r in lines.collect())
+    assert ids == [0, 1, 2, 3]
+    parsed = tsv.scan_tsv(lines, ["ProductID", "Name"]).collect()
+    assert sorted(r["Name"] for r in parsed) == ["Bolt", "Nut", "Washer"]

@@ -135,18 +135,21 @@ def kpi_summary(products: DataFrame, customers: DataFrame, lines: DataFrame,
         F.round(F.avg(F.when(F.col("ListPrice") > 0, F.col("ListPrice"))), 2)
         .cast("double").alias("avg_list_price"))
     c = customers.agg(F.count(F.lit(1)).alias("total_customers"))
+    # One pass over the lines: per-order sums, then every line figure from them
+    # (orders are the per-order rows, so no separate distinct count is needed).
     per_order = lines.groupBy("SalesOrderID").agg(
-        F.coalesce(F.sum("LineTotal"), F.lit(0)).alias("order_sales"))
-    o = per_order.agg(F.round(F.avg("order_sales"), 2).cast("double").alias("avg_order_value"))
-    s = lines.agg(*sales_totals(lines)).select(
-        F.col("orders").alias("total_orders"),
-        F.round(F.col("sales"), 2).cast("double").alias("total_sales"),
-        F.col("qty").alias("total_qty_sold"))
+        F.expr("coalesce(sum(LineTotal), 0) AS order_sales"),
+        F.expr("coalesce(CAST(sum(OrderQty) AS BIGINT), 0L) AS order_qty"))
+    s = per_order.agg(
+        F.expr("count(1) AS total_orders"),
+        F.expr("CAST(round(coalesce(sum(order_sales), 0), 2) AS DOUBLE) AS total_sales"),
+        F.expr("coalesce(CAST(sum(order_qty) AS BIGINT), 0L) AS total_qty_sold"),
+        F.expr("CAST(round(avg(order_sales), 2) AS DOUBLE) AS avg_order_value"))
     v = validation.agg(
         F.coalesce(F.sum("invalid"), F.lit(0)).cast("bigint").alias("invalid_records"),
         F.coalesce(F.sum("duplicates"), F.lit(0)).cast("bigint").alias("duplicate_records"),
         F.coalesce(F.sum("outliers"), F.lit(0)).cast("bigint").alias("outlier_records"))
-    row = p.crossJoin(c).crossJoin(s).crossJoin(o).crossJoin(v)
+    row = p.crossJoin(c).crossJoin(s).crossJoin(v)
     return row.select("total_products", "total_customers", "total_orders", "total_sales",
                       "total_qty_sold", "avg_list_price", "avg_order_value", "invalid_records",
                       "duplicate_records", "outlier_records",

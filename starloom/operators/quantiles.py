@@ -85,16 +85,25 @@ def distinct_counts(values: DataFrame, groups: list[str], value: str) -> DataFra
 def quantiles_of_counts(counts: DataFrame, groups: list[str], value: str, probs: list[float],
                         max_group_values: int = 1_000_000, fanout: int = 64) -> DataFrame:
     """:func:`exact_quantiles` over a table of distinct values with multiplicities."""
+    rows = quantile_rows(counts, groups, value, probs, max_group_values, fanout)
+    schema = T.StructType([counts.schema[g] for g in groups] + [T.StructField("n", T.LongType())]
+                          + [T.StructField(f"q{i}", T.DoubleType()) for i in range(len(probs))])
+    return counts.sparkSession.createDataFrame(rows, schema)
+
+
+def quantile_rows(counts: DataFrame, groups: list[str], value: str, probs: list[float],
+                  max_group_values: int = 1_000_000, fanout: int = 64) -> list[tuple]:
+    """The exact quantiles as driver-side tuples ``(*group, n, q0, q1, ...)``.
+
+    A bounded summary (one tuple per group); used where the numbers become
+    literals of a later plan.
+    """
     spark = counts.sparkSession
     values = counts
     sizes = counts.groupBy(*groups).agg(F.sum("_mult").alias("n"),
                                         F.count(F.lit(1)).alias("_distinct")).collect()
     if not sizes:
-        schema = T.StructType(
-            [values.schema[g] for g in groups]
-            + [T.StructField("n", T.LongType())]
-            + [T.StructField(f"q{i}", T.DoubleType()) for i in range(len(probs))])
-        return spark.createDataFrame([], schema)
+        return []
 
     # One selection target per (group, wanted rank): an interval (lo, hi] of
     # values and the number of rows at or below lo.
@@ -191,9 +200,7 @@ def quantiles_of_counts(counts: DataFrame, groups: list[str], value: str, probs:
             hi_v = stats[(key, min(k + 1, n - 1))]
             qs.append(_lerp(lo_v, hi_v, pos - k))
         out_rows.append(key + (n,) + tuple(qs))
-    schema = T.StructType(key_fields + [T.StructField("n", T.LongType())]
-                          + [T.StructField(f"q{i}", T.DoubleType()) for i in range(len(probs))])
-    return spark.createDataFrame(out_rows, schema)
+    return out_rows
 
 
 def approx_quantiles(values: DataFrame, groups: list[str], value: str,

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.parse import parse_number, parse_number_sql
 from starloom.functions.text import ident, literal
-from starloom.operators.quantiles import approx_quantiles, distinct_counts, quantiles_of_counts
+from starloom.operators.quantiles import approx_quantiles, distinct_counts, quantile_rows
 from starloom.specs import LINEAGE_COLUMNS, ROW_ORDER, SOURCES, TableSpec
 
 NULL_KEY_REASON = "NULL in key column(s): "
@@ -162,15 +162,15 @@ def fences(kept_by_table: dict[str, DataFrame], specs=SOURCES, exact: bool = Tru
     counts = distinct_counts(values, groups, "value")
     try:
         if exact:
-            q = quantiles_of_counts(counts, groups, "value", [0.25, 0.75])
+            found = quantile_rows(counts, groups, "value", [0.25, 0.75])
         else:
-            q = approx_quantiles(values, groups, "value", [0.25, 0.75], accuracy)
+            found = [tuple(r) for r in approx_quantiles(
+                values, groups, "value", [0.25, 0.75], accuracy).collect()]
         out = {}
-        for row in q.collect():
-            q1, q3 = float(row["q0"]), float(row["q1"])
+        for table, column, _, q1, q3 in found:
+            q1, q3 = float(q1), float(q3)
             iqr = q3 - q1
-            out[(row["table_name"], row["column_name"])] = (
-                q1, q3, iqr, q1 - multiplier * iqr, q3 + multiplier * iqr)
+            out[(table, column)] = (q1, q3, iqr, q1 - multiplier * iqr, q3 + multiplier * iqr)
         if with_outliers and out:
             outside = " ".join(
                 f"WHEN table_name = {literal(t)} AND column_name = {literal(c)} "

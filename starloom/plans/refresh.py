@@ -71,8 +71,17 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-def warehouse_root(spark: SparkSession, root: str | None) -> str:
-    return root or os.path.join(work_root(spark), "warehouse")
+def warehouse_root(spark: SparkSession, root: str | None, source_dir: str | None = None) -> str:
+    """The given root, or one per source folder under the session's shared work folder."""
+    if root:
+        return root
+    if source_dir:
+        import hashlib
+
+        tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:10]
+        name = os.path.basename(source_dir.rstrip("/")) or "source"
+        return os.path.join(work_root(spark), "warehouse", f"{name}-{tag}")
+    return os.path.join(work_root(spark), "warehouse")
 
 
 @dataclass
@@ -154,7 +163,8 @@ def refresh(spark: SparkSession, source_dir: str | None = None, root: str | None
     audit entry; ``strict`` halts on a failed ERROR rule.  ``extra_layers``
     maps ``layer/table`` names to frames published with the run.
     """
-    run = RefreshRun(spark, warehouse_root(spark, root), run_id or new_run_id(), mode, utc_now())
+    run = RefreshRun(spark, warehouse_root(spark, root, source_dir), run_id or new_run_id(), mode,
+                     utc_now())
     started = run.run_time
     current = "extraction"
     try:
@@ -461,7 +471,7 @@ def candidate_catalogue(catalogue: DataFrame, replayed: DataFrame) -> DataFrame:
 def commit_or_rollback(spark: SparkSession, source_dir: str, root: str | None = None,
                        strict: bool = True, rules=None) -> DataFrame:
     """Apply the change set, refresh through the gate, publish only on success."""
-    root = warehouse_root(spark, root)
+    root = warehouse_root(spark, root, source_dir)
     run_time = utc_now()
     raw = read_sources(spark, source_dir, run_time)
     catalogue = kept_rows(validation.tag_rows(raw["product"], PRODUCT.keys))
@@ -518,7 +528,7 @@ def catalogue_sync(spark: SparkSession, source_dir: str, root: str | None = None
         .join(current.select(*cols), "ProductID")
     snapshot = take_feed.unionByName(keep_current).select(*cols, "cdc_status")
     if write:
-        root = warehouse_root(spark, root)
+        root = warehouse_root(spark, root, source_dir)
         run_id = new_run_id()
         staging.write_parquet(rejects, staging.layer_path(root, run_id, "catalogue", "rejected_lines"))
         staging.write_parquet(changes.cdc_summary(classified),
@@ -540,7 +550,7 @@ def stage_zones(spark: SparkSession, source_dir: str, root: str | None = None) -
     Every zone is overwritten even when empty, so no stale rows survive; the
     sizes are counted from what was written.
     """
-    root = warehouse_root(spark, root)
+    root = warehouse_root(spark, root, source_dir)
     run_id = new_run_id()
     wh = Warehouse(spark, source_dir, run_time=utc_now())
     parts = []
@@ -582,7 +592,7 @@ def incremental_refresh(spark: SparkSession, source_dir: str, root: str | None =
     record only at the end, so a stopped run leaves the previous state
     current and a rerun produces the same published state.
     """
-    root = warehouse_root(spark, root)
+    root = warehouse_root(spark, root, source_dir)
     run = RefreshRun(spark, root, new_run_id(), INCREMENTAL, utc_now())
     history = history if history is not None else read_plain(spark, source_dir, "run_history")
     watermark = last_success_watermark(history)

@@ -174,15 +174,22 @@ def refresh(spark: SparkSession, source_dir: str | None = None, root: str | None
         current = "raw_staging"
         # Raw copies and their key tags are independent writes of the same reads.
         tagged_plan = {s.name: validation.tag_rows(raw[s.name], s.keys) for s in SOURCES}
-        written = run.stage_all({**{f"raw/{name}": df for name, df in raw.items()},
-                                 **{f"validated/{n}": df for n, df in tagged_plan.items()}})
+        frames = {**{f"raw/{name}": df for name, df in raw.items()},
+                  **{f"validated/{n}": df for n, df in tagged_plan.items()}}
+        kept = {n: validation.kept_rows(tagged_plan[n]) for n in (PRODUCT.name, ORDER_LINE.name)}
+        # The outlier fences read the same extracts as the staging writes, so
+        # they are computed while those writes run.
+        outcome: dict = {}
+        staging.write_all([
+            lambda: outcome.setdefault("written", run.stage_all(frames)),
+            lambda: outcome.setdefault("fences", validation.fences(kept, (PRODUCT, ORDER_LINE))),
+        ])
+        written, fences = outcome["written"], outcome["fences"]
         staged = {name: written[f"raw/{name}"] for name in raw}
         tagged = {name: written[f"validated/{name}"] for name in tagged_plan}
         run.stages.append("raw_staging")
 
         current = "validation"
-        kept = {n: validation.kept_rows(tagged[n]) for n in (PRODUCT.name, ORDER_LINE.name)}
-        fences = validation.fences(kept, (PRODUCT, ORDER_LINE))
         flagged = {s.name: validation.flag_outliers(tagged[s.name], s, fences) for s in SOURCES}
         wh = Warehouse(spark, sources=staged, run_time=run.run_time, flagged=flagged, fences=fences)
         zone_frames = {f"zones/{spec.name}/{zone}": frame for spec in SOURCES

@@ -6,13 +6,15 @@ into one row per column, so a profile costs one scan per table.
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starloom.functions.parse import parse_number
-from starloom.operators.quantiles import exact_quantiles
+from starloom.operators.quantiles import distinct_counts, quantile_rows
+from starloom.operators.validation import parsed_value
 from starloom.specs import ROW_ORDER
 
 
@@ -57,8 +59,10 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
 def profile_numeric(tables: dict[str, DataFrame], columns: dict[str, tuple[str, ...]]) -> DataFrame:
     """count, mean, std, min, quartiles and max of parsed numeric columns.
 
-    Values are parsed from text; statistics are over non-NULL values and
-    rounded half-up to 2 decimals.  Quartiles are exact.
+    Values are parsed as the cleaned tables parse them (decimals of each
+    column's type); statistics are over non-NULL values and rounded half-up to
+    2 decimals.  Mean, extremes and the exact quartiles are computed in
+    decimal, so a value that lies exactly half-way rounds up.
     """
     parts = []
     for name, cols in columns.items():
@@ -68,15 +72,29 @@ def profile_numeric(tables: dict[str, DataFrame], columns: dict[str, tuple[str,
             continue
         parts.append(df.select(F.inline(F.array(*[
             F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
-                     parse_number(c, "double").alias("value")) for c in present]))))
+                     parsed_value(c).alias("value")) for c in present]))))
     values = reduce(DataFrame.unionByName, parts)
     groups = ["table_name", "column_name"]
     moments = values.groupBy(*groups).agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
         F.max("value").alias("max"))
-    quart = exact_quantiles(values, groups, "value", [0.25, 0.5, 0.75])
-    joined = moments.join(quart.drop("n"), groups, "left")
+    counts = distinct_counts(values, groups, "value")
+    try:
+        found = quantile_rows(counts, groups, "value", [0.25, 0.5, 0.75])
+    finally:
+        counts.unpersist()
+
+    def half_up(x):
+        return float(Decimal(str(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+
+    quart = values.sparkSession.createDataFrame(
+        [(t, c, *[half_up(q) for q in qs]) for t, c, _, *qs in found],
+        T.StructType([T.StructField("table_name", T.StringType()),
+                      T.StructField("column_name", T.StringType()),
+                      T.StructField("p25", T.DoubleType()), T.StructField("p50", T.DoubleType()),
+                      T.StructField("p75", T.DoubleType())]))
+    joined = moments.join(F.broadcast(quart), groups, "left")
 
     def r(c):
         return F.round(F.col(c), 2).cast("double")
@@ -84,7 +102,7 @@ def profile_numeric(tables: dict[str, DataFrame], columns: dict[str, tuple[str,
     return joined.select(
         *groups, F.col("count").cast("bigint"), r("mean").alias("mean"),
         F.when(F.col("count") >= 2, r("std")).alias("std"), r("min").alias("min"),
-        r("q0").alias("p25"), r("q1").alias("p50"), r("q2").alias("p75"), r("max").alias("max"))
+        "p25", "p50", "p75", r("max").alias("max"))
 
 
 def profile_sample(df: DataFrame, n: int = 5) -> DataFrame:

@@ -23,6 +23,7 @@ driver.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,7 +48,23 @@ def _rank_targets(n: int, probs: list[float]) -> list[int]:
     return sorted(ranks)
 
 
-def _lerp(a: float, b: float, t: float) -> float:
+def _bracket(stats: dict, key: tuple, n: int, p: float):
+    """The order statistics around position ``(n - 1) * p`` and the fraction between them.
+
+    For decimal values the fraction is exact, so the interpolated quantile is
+    the exact decimal (ties round as written, not as binary floats do).
+    """
+    k = int(math.floor((n - 1) * p))
+    lo_v = stats[(key, k)]
+    hi_v = stats[(key, min(k + 1, n - 1))]
+    if isinstance(lo_v, Decimal):
+        t = Decimal(n - 1) * Decimal(repr(p)) - k
+    else:
+        t = (n - 1) * p - k
+    return lo_v, hi_v, t
+
+
+def _lerp(a, b, t):
     """Linear interpolation, evaluated from the nearer end for stability."""
     diff = b - a
     return b - diff * (1 - t) if t >= 0.5 else a + diff * t
@@ -77,8 +94,7 @@ def distinct_counts(values: DataFrame, groups: list[str], value: str) -> DataFra
     (spilling to disk when large) rather than recomputed.  The caller
     unpersists them.
     """
-    counts = _distinct_counts(values.select(*groups, F.col(value).cast("double").alias(value)),
-                              groups, value)
+    counts = _distinct_counts(values.select(*groups, value), groups, value)
     return counts.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -86,6 +102,7 @@ def quantiles_of_counts(counts: DataFrame, groups: list[str], value: str, probs:
                         max_group_values: int = 1_000_000, fanout: int = 64) -> DataFrame:
     """:func:`exact_quantiles` over a table of distinct values with multiplicities."""
     rows = quantile_rows(counts, groups, value, probs, max_group_values, fanout)
+    rows = [r[:len(groups) + 1] + tuple(float(q) for q in r[len(groups) + 1:]) for r in rows]
     schema = T.StructType([counts.schema[g] for g in groups] + [T.StructField("n", T.LongType())]
                           + [T.StructField(f"q{i}", T.DoubleType()) for i in range(len(probs))])
     return counts.sparkSession.createDataFrame(rows, schema)
@@ -194,11 +211,8 @@ def quantile_rows(counts: DataFrame, groups: list[str], value: str, probs: list[
         n = row["n"]
         qs = []
         for p in probs:
-            pos = (n - 1) * p
-            k = int(math.floor(pos))
-            lo_v = stats[(key, k)]
-            hi_v = stats[(key, min(k + 1, n - 1))]
-            qs.append(_lerp(lo_v, hi_v, pos - k))
+            lo_v, hi_v, t = _bracket(stats, key, n, p)
+            qs.append(_lerp(lo_v, hi_v, t))
         out_rows.append(key + (n,) + tuple(qs))
     return out_rows
 

@@ -16,15 +16,16 @@ is split by adaptive execution when one key dominates.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.parse import parse_number, parse_number_sql
+from starloom.functions.parse import parse_number_sql
 from starloom.functions.text import ident, literal
 from starloom.operators.quantiles import approx_quantiles, distinct_counts, quantile_rows
-from starloom.specs import LINEAGE_COLUMNS, ROW_ORDER, SOURCES, TableSpec
+from starloom.specs import COMMON_DECIMAL, LINEAGE_COLUMNS, PARSED_TYPES, ROW_ORDER, SOURCES, TableSpec
 
 NULL_KEY_REASON = "NULL in key column(s): "
 DUPLICATE_REASON = "Duplicate key: "
@@ -138,11 +139,17 @@ def outlier_values(kept: DataFrame, spec: TableSpec) -> DataFrame:
     if not cols:
         return None
     stacked = kept.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), parse_number(c, "double").alias("value"))
+        F.struct(F.lit(c).alias("column_name"), parsed_value(c).alias("value"))
         for c in cols])).alias("_v"))
     return stacked.select(F.lit(spec.name).alias("table_name"), "_v.column_name", "_v.value")
 
 
+def parsed_value(column: str) -> Column:
+    """A numeric text column parsed as when cleaned, widened to a common decimal."""
+    typ = PARSED_TYPES.get(column, COMMON_DECIMAL)
+    return F.expr(f"CAST({parse_number_sql(ident(column), typ)} AS {COMMON_DECIMAL})")
+
+
 def fences(kept_by_table: dict[str, DataFrame], specs=SOURCES, exact: bool = True,
            multiplier: float = IQR_MULTIPLIER, accuracy: int = 10000,
            with_outliers: bool = False) -> dict:
@@ -167,14 +174,16 @@ def fences(kept_by_table: dict[str, DataFrame], specs=SOURCES, exact: bool = Tru
             found = [tuple(r) for r in approx_quantiles(
                 values, groups, "value", [0.25, 0.75], accuracy).collect()]
         out = {}
+        k = Decimal(repr(multiplier))
         for table, column, _, q1, q3 in found:
-            q1, q3 = float(q1), float(q3)
+            # Exact decimal arithmetic: a value on a fence is compared exactly.
+            q1, q3 = Decimal(str(q1)), Decimal(str(q3))
             iqr = q3 - q1
-            out[(table, column)] = (q1, q3, iqr, q1 - multiplier * iqr, q3 + multiplier * iqr)
+            out[(table, column)] = (q1, q3, iqr, q1 - k * iqr, q3 + k * iqr)
         if with_outliers and out:
             outside = " ".join(
                 f"WHEN table_name = {literal(t)} AND column_name = {literal(c)} "
-                f"THEN value < {_double(b[3])} OR value > {_double(b[4])}" for (t, c), b in out.items())
+                f"THEN value < {_decimal(b[3])} OR value > {_decimal(b[4])}" for (t, c), b in out.items())
             found = (counts.where(f"CASE {outside} ELSE false END")
                      .groupBy(*groups).agg(F.sum("_mult").alias("n")).collect())
             n = {(r["table_name"], r["column_name"]): int(r["n"]) for r in found}
@@ -184,8 +193,8 @@ def fences(kept_by_table: dict[str, DataFrame], specs=SOURCES, exact: bool = Tru
         counts.unpersist()
 
 
-def _double(x: float) -> str:
-    return f"CAST('{x!r}' AS DOUBLE)"
+def _decimal(x) -> str:
+    return f"CAST('{x}' AS DECIMAL(38,12))"
 
 
 def outlier_flag(table: str, columns, bounds: dict) -> Column:
@@ -195,8 +204,8 @@ def outlier_flag(table: str, columns, bounds: dict) -> Column:
         if (table, c) not in bounds:
             continue
         lower, upper = bounds[(table, c)][3:5]
-        v = parse_number_sql(ident(c), "double")
-        tests.append(f"coalesce({v} < {_double(lower)} OR {v} > {_double(upper)}, false)")
+        v = parse_number_sql(ident(c), PARSED_TYPES.get(c, COMMON_DECIMAL))
+        tests.append(f"coalesce({v} < {_decimal(lower)} OR {v} > {_decimal(upper)}, false)")
     return F.expr(" OR ".join(tests) if tests else "false")
 
 
@@ -204,7 +213,7 @@ def iqr_bounds(spark: SparkSession, kept_by_table: dict[str, DataFrame], specs=S
                exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Quartiles, IQR, fences and outlier count per screened column."""
     bounds = fences(kept_by_table, specs, exact=exact, accuracy=accuracy, with_outliers=True)
-    rows = [(t, c, *b) for (t, c), b in bounds.items()]
+    rows = [(t, c, *[float(x) for x in b[:5]], b[5]) for (t, c), b in bounds.items()]
     schema = ("table_name string, column_name string, q1 double, q3 double, iqr double, "
               "lower double, upper double, outliers bigint")
     return spark.createDataFrame(rows, schema)

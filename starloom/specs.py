@@ -118,6 +118,16 @@ LINE_TOTAL = "decimal(24,6)"
 DISCOUNT = "decimal(10,4)"
 WEIGHT = "decimal(10,2)"
 
+# Type each numeric text column takes when cleaned; checks and profiles parse
+# the same way, so a value too large for its column is missing everywhere.
+PARSED_TYPES = {
+    "StandardCost": MONEY, "ListPrice": MONEY, "Weight": WEIGHT,
+    "SubTotal": MONEY, "TaxAmt": MONEY, "Freight": MONEY, "TotalDue": MONEY,
+    "UnitPrice": MONEY, "UnitPriceDiscount": DISCOUNT, "LineTotal": LINE_TOTAL,
+}
+# A decimal wide enough to hold every parsed column side by side.
+COMMON_DECIMAL = "decimal(38,12)"
+
 PRODUCT_FEED_COLUMNS = ("line_id", "file_name", "line_no", "line")
 PRODUCT_EDIT_FIELDS = (
     "Name", "ProductNumber", "MakeFlag", "FinishedGoodsFlag", "Color",

@@ -194,7 +194,14 @@ def refresh(spark: SparkSession, source_dir: str | None = None, root: str | None
         wh = Warehouse(spark, sources=staged, run_time=run.run_time, flagged=flagged, fences=fences)
         zone_frames = {f"zones/{spec.name}/{zone}": frame for spec in SOURCES
                        for zone, frame in _zone_frames(flagged[spec.name], spec).items()}
-        written = run.stage_all({"reports/validation": validation.validate_all(flagged), **zone_frames})
+        cleaned_frames = {"transformed/product": wh.products,
+                          "transformed/customer": wh.customers,
+                          "transformed/sales_lines": wh.lines}
+        # Without a gate nothing has to wait for the rule results, so the
+        # cleaned tables are written alongside the zones.
+        early = {} if gated else cleaned_frames
+        written = run.stage_all({"reports/validation": validation.validate_all(flagged),
+                                 **zone_frames, **early})
         report = written["reports/validation"]
         rows = {r["table_name"]: r for r in report.collect()}
         run.counts.update(
@@ -225,9 +232,7 @@ def refresh(spark: SparkSession, source_dir: str | None = None, root: str | None
                     f"Pipeline halted: {summary['errors']} ERROR-level DQ rule(s) failed.")
 
         current = "transformation"
-        cleaned = run.stage_all({"transformed/product": wh.products,
-                                 "transformed/customer": wh.customers,
-                                 "transformed/sales_lines": wh.lines})
+        cleaned = run.stage_all(cleaned_frames) if gated else written
         products = cleaned["transformed/product"]
         customers = cleaned["transformed/customer"]
         lines = cleaned["transformed/sales_lines"]

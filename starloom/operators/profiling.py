@@ -6,6 +6,7 @@ into one row per column, so a profile costs one scan per table.
 
 from __future__ import annotations
 
+import math
 from decimal import ROUND_HALF_UP, Decimal
 from functools import reduce
 
@@ -75,34 +76,48 @@ def profile_numeric(tables: dict[str, DataFrame], columns: dict[str, tuple[str,
                      parsed_value(c).alias("value")) for c in present]))))
     values = reduce(DataFrame.unionByName, parts)
     groups = ["table_name", "column_name"]
-    moments = values.groupBy(*groups).agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
+    # Every statistic comes from the distinct values with their multiplicities,
+    # read once and kept for the passes below; each result is one row per column.
     counts = distinct_counts(values, groups, "value")
     try:
-        found = quantile_rows(counts, groups, "value", [0.25, 0.5, 0.75])
+        found = {(t, c): qs for t, c, _, *qs in
+                 quantile_rows(counts, groups, "value", [0.25, 0.5, 0.75])}
+        first = counts.groupBy(*groups).agg(
+            F.expr("sum(_mult) AS n"), F.expr("sum(value * _mult) AS total"),
+            F.expr("min(value) AS lo"), F.expr("max(value) AS hi"))
+        spread = (counts.join(first, groups)
+                  .groupBy(*groups, "n", "total", "lo", "hi")
+                  .agg(F.expr("sum(_mult * pow(CAST(value AS DOUBLE) - "
+                              "CAST(total / n AS DOUBLE), 2)) AS ss"))
+                  .collect())
     finally:
         counts.unpersist()
 
     def half_up(x):
+        if x is None:
+            return None
         return float(Decimal(str(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
 
-    quart = values.sparkSession.createDataFrame(
-        [(t, c, *[half_up(q) for q in qs]) for t, c, _, *qs in found],
-        T.StructType([T.StructField("table_name", T.StringType()),
-                      T.StructField("column_name", T.StringType()),
-                      T.StructField("p25", T.DoubleType()), T.StructField("p50", T.DoubleType()),
-                      T.StructField("p75", T.DoubleType())]))
-    joined = moments.join(F.broadcast(quart), groups, "left")
-
-    def r(c):
-        return F.round(F.col(c), 2).cast("double")
-
-    return joined.select(
-        *groups, F.col("count").cast("bigint"), r("mean").alias("mean"),
-        F.when(F.col("count") >= 2, r("std")).alias("std"), r("min").alias("min"),
-        "p25", "p50", "p75", r("max").alias("max"))
+    rows = {}
+    for r in spread:
+        n = int(r["n"])
+        mean = Decimal(str(r["total"])) / Decimal(n)
+        std = math.sqrt(r["ss"] / (n - 1)) if n >= 2 else None
+        qs = found[(r["table_name"], r["column_name"])]
+        rows[(r["table_name"], r["column_name"])] = (
+            n, half_up(mean), half_up(std) if std is not None else None, half_up(r["lo"]),
+            *[half_up(q) for q in qs], half_up(r["hi"]))
+    out = []
+    for name, cols in columns.items():
+        for c in cols:
+            if name in tables and c in tables[name].columns:
+                stats = rows.get((name, c), (0, None, None, None, None, None, None, None))
+                out.append((name, c, *stats))
+    schema = T.StructType(
+        [T.StructField("table_name", T.StringType()), T.StructField("column_name", T.StringType()),
+         T.StructField("count", T.LongType())]
+        + [T.StructField(f, T.DoubleType()) for f in ("mean", "std", "min", "p25", "p50", "p75", "max")])
+    return values.sparkSession.createDataFrame(out, schema)
 
 
 def profile_sample(df: DataFrame, n: int = 5) -> DataFrame:

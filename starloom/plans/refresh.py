@@ -54,11 +54,6 @@ GATED_REPORT_COLUMNS = ("run_id", "status", "error_message", "source_rows", "val
                         "invalid_rows", "duplicate_rows", "outlier_rows", "fact_rows", "dq_passed",
                         "dq_warnings", "dq_errors", "dq_status", "failed_stage")
 
-DASHBOARD_DATASETS = ("sales_by_product", "top_products", "sales_by_customer", "top_customers",
-                      "sales_by_month", "sales_by_year", "product_by_color", "list_price_dist",
-                      "cost_vs_price", "data_quality_summary", "kpi_summary")
-
-
 class HaltedByQualityGate(Exception):
     """A failed ERROR-level data-quality rule stopped the refresh."""
 
@@ -307,10 +302,6 @@ def refresh(spark: SparkSession, source_dir: str | None = None, root: str | None
     return run
 
 
-def marts_fact(lines: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    return star.fact_sales(lines, dim_product, dim_customer)
-
-
 def dashboard_datasets(products, customers, lines, report) -> dict[str, DataFrame]:
     """The dashboard's datasets, each computed from the run's own layers."""
     return {

@@ -44,3 +44,22 @@ def test_halted_gate_publishes_nothing(spark, small, tmp_path):
     assert soft.status == "SUCCESS" and staging.published_run(spark, root) == soft.run_id
     statuses = [r["status"] for r in spark.read.parquet(os.path.join(root, "run_history")).collect()]
     assert sorted(statuses) == ["FAILED", "SUCCESS", "SUCCESS"]
+
+
+def test_incremental_rerun_publishes_same_state(spark, small, tmp_path):
+    root = str(tmp_path / "wh")
+    assert refresh.refresh(spark, small, root).status == "SUCCESS"
+    first = refresh.incremental_refresh(spark, small, root).first()
+    published_first = staging.published_run(spark, root)
+    fact_first = spark.read.parquet(staging.layer_path(root, published_first, "star", "fact_sales"))
+    second = refresh.incremental_refresh(spark, small, root).first()
+    published_second = staging.published_run(spark, root)
+    assert published_second != published_first
+    fact_second = spark.read.parquet(staging.layer_path(root, published_second, "star", "fact_sales"))
+    assert first["merged_fact_rows"] == second["merged_fact_rows"]
+    assert fact_first.exceptAll(fact_second).count() == 0
+    assert fact_second.exceptAll(fact_first).count() == 0
+    ids = [r[0] for r in fact_second.select("fact_id").orderBy("fact_id").collect()]
+    assert len(ids) == len(set(ids))
+    modes = {r["mode"] for r in spark.read.parquet(os.path.join(root, "run_history")).collect()}
+    assert modes == {"FULL_REFRESH", "INCREMENTAL"}

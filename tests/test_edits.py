@@ -175,3 +175,18 @@ def test_customer_change_set(spark):
         catalogue, edits.replay(catalogue, requests, headers, entity=edits.CUSTOMER_EDITS),
         entity=edits.CUSTOMER_EDITS).collect()}
     assert set(final) == {"1", "2"} or set(final) == {1, 2}
+
+
+def test_replay_is_the_same_in_small_chunks(spark, data_dir, monkeypatch):
+    folder = f"{data_dir}/sf0.01"
+    whole = {r["change_id"]: (r["accepted"], r["reason"], r["Name"], r["ListPrice"])
+             for r in catalogue.apply_updates(spark, folder).collect()}
+    full = sorted(tuple(r) for r in catalogue.audit_trail(
+        spark, folder, written_at="2026-01-01 00:00:00").drop("timestamp").collect())
+    monkeypatch.setattr(edits, "CHUNK_REQUESTS", 3)
+    chunked = {r["change_id"]: (r["accepted"], r["reason"], r["Name"], r["ListPrice"])
+               for r in catalogue.apply_updates(spark, folder).collect()}
+    assert chunked == whole
+    small = sorted(tuple(r) for r in catalogue.audit_trail(
+        spark, folder, written_at="2026-01-01 00:00:00").drop("timestamp").collect())
+    assert small == full

@@ -38,8 +38,9 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
             F.col(f"c{i}").alias("non_null"), (rows - F.col(f"c{i}")).alias("nulls"))
             for i, f in enumerate(fields)]
         long = stats.select("_rows", F.inline(F.array(*entries)))
-        pct = F.when(F.col("_rows") > 0,
-                     F.round(F.lit(100.0) * F.col("nulls") / F.col("_rows"), 1)).otherwise(F.lit(0.0))
+        # Decimal division, so a half-way percentage rounds up as written.
+        pct = F.expr("CASE WHEN _rows > 0 THEN CAST(round(CAST(nulls AS DECIMAL(38,0)) * 100 / "
+                     "_rows, 1) AS DOUBLE) ELSE 0.0D END")
         parts.append(long.select(F.lit(name).alias("table_name"), "position", "column_name",
                                  "data_type", "non_null", "nulls", pct.alias("null_pct")))
     return reduce(DataFrame.unionByName, parts)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.llm import repeats
+from starloom.llm import contamination, near, repeats
 from starloom.sources.tables import read_plain
 
 
@@ -12,3 +12,16 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: words, words removed as long repeats, and a digest of what is kept."""
     cut = repeats.remove_repeats(read_plain(spark, source_dir, "documents"), window=35)
     return cut.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: distinct word pairs, its group of near copies, and whether it stands for the group."""
+    return near.near_duplicates(read_plain(spark, source_dir, "documents"), shingle=2, percent=80)
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: words, words that repeat benchmark passages, and the items they come from."""
+    found = contamination.decontaminate(read_plain(spark, source_dir, "documents"),
+                                        read_plain(spark, source_dir, "benchmark"), window=10)
+    return found.selectExpr("doc_id", "n_words", "n_hit", "CAST(size(item_ids) AS BIGINT) AS n_items",
+                            "sha2(concat_ws(',', item_ids), 256) AS items_sha256", "n_hit > 0 AS contaminated")

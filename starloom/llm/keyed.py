@@ -17,49 +17,48 @@ PACKED_ARROW = pa.schema([("bucket", pa.int32()), ("kind", pa.int32()), ("hashes
                           ("places", pa.binary()), ("keys", pa.binary()), ("counts", pa.binary())])
 
 
-def pack(hashes: np.ndarray, keys: np.ndarray, places: np.ndarray, kinds: np.ndarray,
-         buckets: int, width: type) -> Iterator[pa.RecordBatch]:
-    """Rows of ``PACKED``, one for each bucket and kind.
+def pack(buckets: np.ndarray, hashes: np.ndarray, keys: np.ndarray, places: np.ndarray,
+         kinds: np.ndarray | int = 0) -> Iterator[pa.RecordBatch]:
+    """Rows of ``PACKED``, one for each bucket and kind (0 or 1).
 
-    ``width`` (uint32 or uint64) is what is kept of a hash besides its bucket.  Positions
-    of one document must be adjacent; their order is kept.
+    Positions of one document must be adjacent; their order is kept.
     """
-    if not len(hashes):
+    if not len(keys):
         return
-    group = (hashes % np.uint64(buckets)).astype(np.int64) * 2 + kinds
-    order = np.argsort(group.astype(np.uint16) if 2 * buckets <= 65536 else group, kind="stable")
-    group, keys, places = group[order], keys[order], places[order]
-    rest = (hashes[order] // np.uint64(buckets)).astype(width)
+    group = buckets.astype(np.int64) * 2 + kinds
+    order = np.argsort(group.astype(np.uint16) if group.max() < 65536 else group, kind="stable")
+    group, hashes, keys, places = group[order], hashes[order], keys[order], places[order]
     cuts = np.flatnonzero(np.diff(group, prepend=-1))
     ends = np.append(cuts[1:], len(group))
     fresh = np.diff(keys, prepend=keys[:1] ^ 1) != 0
     fresh[cuts] = True
     runs = np.flatnonzero(fresh)
-    lengths = np.diff(runs, append=len(keys)).astype(np.uint32)
+    lengths = np.diff(runs, append=len(keys))
     run_keys, run_cuts = keys[runs], np.searchsorted(runs, np.append(cuts, len(keys)))
     rows = []
     for i, (low, high) in enumerate(zip(cuts.tolist(), ends.tolist())):
         a, b = run_cuts[i], run_cuts[i + 1]
-        rows.append((int(group[low]) // 2, int(group[low]) % 2, rest[low:high].tobytes(), _small(places[low:high]),
-                     run_keys[a:b].tobytes(), _small(lengths[a:b])))
+        rows.append((int(group[low]) // 2, int(group[low]) % 2, hashes[low:high].tobytes(),
+                     _steps(places[low:high]), run_keys[a:b].tobytes(), _steps(lengths[a:b])))
     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), PACKED_ARROW)],
                                      schema=PACKED_ARROW)
 
 
-def _small(values: np.ndarray) -> bytes:
-    """The values in 2 or 4 bytes each, with a leading byte that says which."""
+def _steps(values: np.ndarray) -> bytes:
+    """Differences of the values in 2 or 4 bytes each, after a byte that says which; they compress well."""
     width = np.uint16 if values.max(initial=0) < 65536 else np.uint32
-    return bytes([np.dtype(width).itemsize]) + values.astype(width).tobytes()
+    return bytes([np.dtype(width).itemsize]) + np.diff(values, prepend=0).astype(width).tobytes()
 
 
-def _large(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint16 if data[0] == 2 else np.uint32, offset=1).astype(np.int64)
+def _from_steps(data: bytes) -> np.ndarray:
+    width = np.uint16 if data[0] == 2 else np.uint32
+    return np.cumsum(np.frombuffer(data, width, offset=1), dtype=width).astype(np.int64)
 
 
-def unpack(row: dict, width: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes (without their bucket), document keys and word indexes of a packed row."""
-    keys = np.repeat(np.frombuffer(row["keys"], np.int64), _large(row["counts"]))
-    return np.frombuffer(row["hashes"], width), keys, _large(row["places"])
+def unpack(row: dict, width: type | None) -> tuple[np.ndarray | None, np.ndarray, np.ndarray]:
+    """Hashes (of a width, or none), document keys and word indexes of a packed row."""
+    keys = np.repeat(np.frombuffer(row["keys"], np.int64), _from_steps(row["counts"]))
+    return None if width is None else np.frombuffer(row["hashes"], width), keys, _from_steps(row["places"])
 
 
 class FirstSeen:

@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starloom.llm.keyed import PACKED, FirstSeen, pack, unpack
-from starloom.llm.tokens import CHUNK_BYTES, chunks
+from starloom.llm.tokens import CHUNK_BYTES, chunks, without
 
 PACK_BYTES = 8 << 20
 PENDING = 1 << 19
@@ -51,9 +51,9 @@ def remove_repeats(docs: DataFrame, window: int = 35, text_col: str = "text",
 
     anchors = (keyed.select("_row_key", text_col)
                .mapInArrow(_anchors(window, block, buckets), PACKED))
-    hits = _meet(anchors, buckets, _probe_blocks)
+    hits = _meet(anchors, buckets, _probe_blocks(buckets))
     around = (_with_places(keyed, hits).mapInArrow(_windows(window, block, buckets, text_col), PACKED))
-    repeats = _meet(around, buckets, _same_windows)
+    repeats = _meet(around, buckets, _same_windows(buckets))
 
     schema = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType()),
                          StructField("kept_text", StringType()), StructField("kept_sha256", StringType())])
@@ -61,15 +61,18 @@ def remove_repeats(docs: DataFrame, window: int = 35, text_col: str = "text",
 
 
 def _meet(packed: DataFrame, buckets: int, probe) -> DataFrame:
-    """Bring the positions of each bucket together, index rows first, and probe them."""
-    return (packed.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket", "kind")
-            .mapInArrow(probe, HITS))
+    """Bring the positions of each bucket together, index rows first, and probe them.
+
+    What is found goes, packed again, to the tasks that make one row of each document.
+    """
+    found = (packed.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket", "kind")
+             .mapInArrow(probe, PACKED))
+    return found.repartitionById(buckets, F.col("bucket")).mapInArrow(_by_document, HITS)
 
 
 def _with_places(keyed: DataFrame, hits: DataFrame) -> DataFrame:
-    per_text = hits.groupBy("row_key").agg(F.collect_list("places").alias("_places"))
-    return (keyed.join(per_text.hint("shuffle_hash"), keyed["_row_key"] == per_text["row_key"], "left")
-            .drop("row_key"))
+    return (keyed.join(hits.hint("shuffle_hash"), keyed["_row_key"] == hits["row_key"], "left")
+            .drop("row_key").withColumnRenamed("places", "_places"))
 
 
 def _anchors(window: int, block: int, buckets: int):
@@ -84,11 +87,17 @@ def _anchors(window: int, block: int, buckets: int):
                 h, first, doc = h[long], first[long], doc[long]
                 hashes.append(h), owners.append(key[doc]), places.append(first - words.bounds[doc])
             places = np.concatenate(places)
-            yield from pack(np.concatenate(hashes), np.concatenate(owners), places,
-                            (places % block != 0).astype(np.int64), buckets, np.uint32)
+            yield from _pack(np.concatenate(hashes), np.concatenate(owners), places, buckets, np.uint32,
+                             (places % block != 0).astype(np.int64))
     return run
 
 
+def _pack(hashes, keys, places, buckets: int, width: type, kinds=0) -> Iterator[pa.RecordBatch]:
+    """Deal positions out by hash; ``width`` is what is kept of a hash besides its bucket."""
+    n = np.uint64(buckets)
+    return pack(hashes % n, (hashes // n).astype(width), keys, places, kinds)
+
+
 def _gathered(batches: Iterator[pa.RecordBatch]):
     """Chunks of texts with their keys, in groups of about ``PACK_BYTES``."""
     keys, parts, size = [], [], 0
@@ -104,36 +113,36 @@ def _gathered(batches: Iterator[pa.RecordBatch]):
         yield keys, parts
 
 
-def _probe_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bucket, index, pending = None, None, _Pending(np.uint32)
-    for row in _rows(batches):
-        if row["bucket"] != bucket:
-            if index is not None:
-                yield from _hits(*pending.flush(index))
-            bucket, index = row["bucket"], FirstSeen(np.uint32)
-        if row["kind"] == 0:
+def _probe_blocks(buckets: int):
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        bucket, index, pending = None, FirstSeen(np.uint32), _Pending(np.uint32)
+        for row in _rows(batches):
+            if row["bucket"] != bucket:
+                yield pending.flush(index)
+                bucket, index = row["bucket"], FirstSeen(np.uint32)
+            if row["kind"] == 0:
+                if pending.put(row) >= PENDING:
+                    yield pending.flush(index)
+            else:
+                yield pending.flush(index)
+                hashes, keys, places = unpack(row, np.uint32)
+                known = index.holds(hashes)
+                yield keys[known], places[known]
+        yield pending.flush(index)
+    return lambda batches: _by_owner(found(batches), buckets)
+
+
+def _same_windows(buckets: int):
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        bucket, index, pending = None, FirstSeen(np.uint64), _Pending(np.uint64)
+        for row in _rows(batches):
+            if row["bucket"] != bucket:
+                yield pending.flush(index)
+                bucket, index = row["bucket"], FirstSeen(np.uint64)
             if pending.put(row) >= PENDING:
-                yield from _hits(*pending.flush(index))
-        else:
-            yield from _hits(*pending.flush(index))
-            hashes, keys, places = unpack(row, np.uint32)
-            known = index.holds(hashes)
-            yield from _hits(keys[known], places[known])
-    if index is not None:
-        yield from _hits(*pending.flush(index))
-
-
-def _same_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bucket, index, pending = None, None, _Pending(np.uint64)
-    for row in _rows(batches):
-        if row["bucket"] != bucket:
-            if index is not None:
-                yield from _hits(*pending.flush(index))
-            bucket, index = row["bucket"], FirstSeen(np.uint64)
-        if pending.put(row) >= PENDING:
-            yield from _hits(*pending.flush(index))
-    if index is not None:
-        yield from _hits(*pending.flush(index))
+                yield pending.flush(index)
+        yield pending.flush(index)
+    return lambda batches: _by_owner(found(batches), buckets)
 
 
 class _Pending:
@@ -160,14 +169,35 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield {name: batch.column(k)[i].as_py() for k, name in enumerate(batch.schema.names)}
 
 
-def _hits(keys: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each document, with its places."""
-    if not len(keys):
+def _by_owner(found: Iterator[tuple[np.ndarray, np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Deal found positions out by document, many at a time."""
+    waiting, n = [], 0
+    for keys, places in found:
+        waiting.append((keys, places))
+        n += len(keys)
+        if n >= PENDING:
+            yield from _hits(waiting, buckets)
+            waiting, n = [], 0
+    if n:
+        yield from _hits(waiting, buckets)
+
+
+def _hits(found: list[tuple[np.ndarray, np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
+    keys, places = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    return pack(keys.view(np.uint64) % np.uint64(buckets), np.empty(len(keys), "V0"), keys, places[order])
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document of the partition, with all places found in it."""
+    found = [unpack(row, None)[1:] for row in _rows(batches)]
+    if not found:
         return
+    keys, places = (np.concatenate(x) for x in zip(*found))
     order = np.argsort(keys, kind="stable")
-    keys, places = keys[order], places[order].astype(np.uint32)
+    keys, data = keys[order], places[order].astype(np.uint32).tobytes()
     start = np.flatnonzero(np.diff(keys, prepend=keys[:1] ^ 1))
-    data = places.tobytes()
     offsets = np.append(start, len(keys)).astype(np.int32) * 4
     yield pa.RecordBatch.from_arrays(
         [pa.array(keys[start]),
@@ -181,7 +211,7 @@ def _marks(words, places: pa.Array, low: int, high: int, before: int, after: int
     for i in np.flatnonzero(np.asarray(places.slice(low, high - low).is_valid())):
         found = places[low + i].as_py()
         if found:
-            at = np.frombuffer(b"".join(found), np.uint32).astype(np.int64) + words.bounds[i]
+            at = np.frombuffer(found, np.uint32).astype(np.int64) + words.bounds[i]
             np.add.at(change, np.maximum(at - before, words.bounds[i]), 1)
             np.add.at(change, np.minimum(at + after, words.bounds[i + 1]), -1)
     return np.cumsum(change[:-1]) > 0
@@ -203,7 +233,7 @@ def _windows(window: int, block: int, buckets: int, text_col: str):
                 found.append((hashes, keys[part.low + doc], first - words.bounds[doc]))
             if found:
                 hashes, owners, at = (np.concatenate(x) for x in zip(*found))
-                yield from pack(hashes, owners, at, np.zeros(len(at), np.int64), buckets, np.uint64)
+                yield from _pack(hashes, owners, at, buckets, np.uint64)
     return run
 
 
@@ -223,7 +253,7 @@ def _cut(window: int, text_col: str, schema: pa.Schema):
                     n_words.append(b - a)
                     n_removed.append(removed[b] - removed[a])
                     if n_removed[-1]:
-                        whole = _without(whole, gone[a:b], words.starts[a:b] - part.bounds[i])
+                        whole = without(whole, gone[a:b], words.starts[a:b] - part.bounds[i])
                     kept.append(whole.decode("utf-8") if text[part.low + i].is_valid else None)
                     digests.append(hashlib.sha256(b" ".join(whole.split())).hexdigest())
             columns = [batch.column(n) for n in schema.names[:-4]] + [n_words, n_removed, kept, digests]
@@ -231,14 +261,3 @@ def _cut(window: int, text_col: str, schema: pa.Schema):
                 [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, schema)],
                 schema=schema)
     return run
-
-
-def _without(text: bytes, gone: np.ndarray, starts: np.ndarray) -> bytes:
-    """The text without some words; each takes the blanks up to the next word along."""
-    edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
-    at = np.append(starts, len(text))[edges].tolist()
-    kept, last = [], 0
-    for low, high in zip(at[::2], at[1::2]):
-        kept.append(text[last:low])
-        last = high
-    return b"".join([*kept, text[last:]])

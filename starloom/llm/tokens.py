@@ -132,3 +132,14 @@ def chunks(texts: pa.Array | pa.ChunkedArray, max_bytes: int = CHUNK_BYTES,
         high = min(max(fits, low + 1), low + max_rows, len(texts))
         yield Chunk(low, high, data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
         low = high
+
+
+def without(text: bytes, gone: np.ndarray, starts: np.ndarray) -> bytes:
+    """The text without some words; each takes the blanks up to the next word along."""
+    edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
+    at = np.append(starts, len(text))[edges].tolist()
+    kept, last = [], 0
+    for low, high in zip(at[::2], at[1::2]):
+        kept.append(text[last:low])
+        last = high
+    return b"".join([*kept, text[last:]])

@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.session import new_run_folder
+from starloom.sources.staging import stage
+
 BLOCK_ROWS = 5_000
 
 
@@ -60,6 +63,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), total: float = 1.
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                        F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
                        (-F.log(u) / clean_share(text)).alias("key"))
+    # sizes and keys are read several times; the texts only once
+    rows = stage(docs.sparkSession, rows, new_run_folder(docs.sparkSession, "mix"))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     goals = targets(sizes, weights, total, most).join(sizes.select(F.col("source").alias("s"), "n"),
                                                       F.col("source").eqNullSafe(F.col("s"))).drop("s")

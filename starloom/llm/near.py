@@ -9,9 +9,9 @@ cost of about one pass over the shingles.  Documents that agree on a whole band
 candidates, and candidates are compared on their full shingle sets.
 
 Documents with the same set count as one from the start.  In a band, all others are first
-compared with the smallest id only; pairs of a band are compared directly where that left
-them in different groups.  So a group of n copies costs about n comparisons, and no link
-that could join two groups is skipped.
+compared with one document only, the one that shares most bands with others; pairs of a
+band are compared directly where that left them in different groups.  So copies of one
+text cost about one comparison each, and no link that could join two groups is skipped.
 """
 
 from __future__ import annotations
@@ -53,23 +53,28 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     known = sketches.where("id IS NOT NULL AND n_shingles > 0")
     classes = known.groupBy("set_a", "set_b").agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
     bands = classes.select("node", F.explode("bands").alias("band"))
-    first = bands.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    shared = stage(spark, bands.join(first, "band").select("band", "node", "least"), os.path.join(folder, "bands"))
-
-    tried = shared.where("node > least").selectExpr("node AS a", "least AS b").distinct()
+    sizes = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stage(spark, bands.join(sizes, "band"), os.path.join(folder, "bands"))
+
+    # the document that shares most with others stands nearest to all copies of its text
+    reach = shared.groupBy("node").agg(F.sum("n").alias("reach"))
+    ranked = shared.select("band", "node").join(reach, "node")
+    centre = ranked.groupBy("band").agg(F.max(F.struct("reach", "node"))["node"].alias("centre"))
+    tried = shared.join(centre, "band").where("node <> centre").selectExpr("node AS a", "centre AS b").distinct()
     links = stage(spark, _confirmed(texts, tried, shingle, percent), os.path.join(folder, "links"))
     # rows of one id with different texts are one document, so they are linked as well
     same = known.join(classes.select("set_a", "set_b", "node"), ["set_a", "set_b"])
     same = same.where("id <> node").selectExpr("id AS a", "node AS b").distinct()
     labels = components(links.union(same))
 
-    grouped = (shared.join(labels, "node", "left")
-               .select("band", "node", "least", F.coalesce("label", "node").alias("label")))
-    split = grouped.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
-    open_ = grouped.join(split.select("band"), "band").where("node > least")
-    other = open_.selectExpr("band", "node AS b", "label AS label_b")
-    across = (open_.join(other, "band").where("node > b AND label <> label_b")
-              .selectExpr("node AS a", "b").distinct())
+    # what the comparison with a band's centre left outside its group may still be like another member
+    grouped = shared.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
+    main = grouped.join(centre, "band").where("node = centre").select("band", F.col("label").alias("main"))
+    split = main.join(grouped, "band").where("label <> main").select("band", "main").distinct()
+    apart = stage(spark, grouped.join(split, "band"), os.path.join(folder, "apart"))
+    outside = apart.where("label <> main").selectExpr("band", "node AS b", "label AS label_b")
+    across = (apart.join(outside, "band").where("label <> label_b")
+              .selectExpr("greatest(node, b) AS a", "least(node, b) AS b").distinct())
     more = stage(spark, _confirmed(texts, across, shingle, percent), os.path.join(folder, "more"))
     if not more.isEmpty():
         labels = components(labels.selectExpr("node AS a", "label AS b").union(more))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -41,8 +42,9 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, staging and published outputs.
 
     The cluster names it in ``spark.checkpoint.dir``; the setting is read from
-    the session.  Only when it is unset (a local run or a test) is a fresh
-    private folder created and registered, so every later call agrees.
+    the session.  Only when it is unset in a local session is a fresh private
+    folder created and registered, so every later call agrees; on a cluster,
+    whose machines would each write to a disk of their own, that is an error.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -52,6 +54,8 @@ def work_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     existing = sc.getCheckpointDir()
     if not existing:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
         existing = sc.getCheckpointDir()
     return existing.rstrip("/")

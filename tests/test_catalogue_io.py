@@ -28,6 +28,23 @@ def test_scan_rules(spark):
                       ("5", "null", "")]
 
 
+def test_blank_first_field_and_long_quoted_field(spark):
+    long = "x" * 100_000
+    df = _lines(spark, ["\tb\tc", f'1\t"{long}\t"\t3', "\t\t"])
+    rows = [tuple(r)[:3] for r in tsv.scan_tsv_ragged(df, ["a", "b", "c"]).orderBy("_line_no").collect()]
+    assert rows[:2] == [("", "b", "c"), ("1", long + "\t", "3")]
+    loaded = [tuple(r)[:3] for r in tsv.scan_tsv(df, ["a", "b", "c"]).orderBy("_line_no").collect()]
+    assert loaded[0] == (None, "b", "c")
+
+
+def test_carriage_return_survives_writing_and_reading(spark, tmp_path):
+    rows = [(1, "a", "b\rc"), (2, "d", "e"), (3, "", 'f\n"g"')]
+    df = spark.createDataFrame(rows, "_row_order long, a string, b string")
+    tsv.write_tsv(df, str(tmp_path / "out"), ["a", "b"])
+    back = tsv.read_tsv_ragged(spark, str(tmp_path / "out"), ["a", "b"]).orderBy("line_no").collect()
+    assert [tuple(r) for r in back] == rows
+
+
 def test_ragged_law_on_plain_lines(spark, small):
     feed = spark.read.parquet(f"{small}/product_feed.parquet")
     plain = feed.where(~F.col("line").contains('"') & (F.size(F.split("line", "\t")) == 25))

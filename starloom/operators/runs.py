@@ -27,6 +27,22 @@ def latest_n(history: DataFrame, n: int = 20) -> DataFrame:
             .orderBy("rank"))
 
 
+def rule_results(results: DataFrame, history: DataFrame, run_id: str | None = None) -> DataFrame:
+    """Stored rule results of one run, the newest of the history by default.
+
+    A run without results gives way to the run checked last, ties to the lowest run id.
+    Identical repeated rows count once.
+    """
+    if run_id is None:
+        newest = latest_n(history, 1).first()
+        run_id = newest["run_id"] if newest else None
+    if run_id is None or results.where(F.col("run_id") == run_id).isEmpty():
+        last = (results.select("run_id", F.try_to_timestamp("checked_at").alias("at"))
+                .orderBy(F.desc_nulls_last("at"), "run_id").first())
+        run_id = last["run_id"] if last else None
+    return results.where(F.col("run_id") == F.lit(run_id)).dropDuplicates()
+
+
 def run_stats(history: DataFrame) -> DataFrame:
     """Totals of successful and failed runs and the duration spread of successes."""
     ok = F.col("status") == "SUCCESS"

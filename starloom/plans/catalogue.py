@@ -140,6 +140,11 @@ def latest_n(spark, source_dir, n: int = 20):
     return runs.latest_n(read_plain(spark, source_dir, "run_history"), n)
 
 
+def dq_results_log(spark, source_dir, run_id: str | None = None):
+    return runs.rule_results(read_plain(spark, source_dir, "dq_result"),
+                             read_plain(spark, source_dir, "run_history"), run_id)
+
+
 def run_stats(spark, source_dir):
     return runs.run_stats(read_plain(spark, source_dir, "run_history"))
 

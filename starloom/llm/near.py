@@ -9,9 +9,12 @@ cost of about one pass over the shingles.  Documents that agree on a whole band
 candidates, and candidates are compared on their full shingle sets.
 
 Documents with the same set count as one from the start.  In a band, all others are first
-compared with one document only, the one that shares most bands with others; pairs of a
-band are compared directly where that left them in different groups.  So copies of one
-text cost about one comparison each, and no link that could join two groups is skipped.
+compared with one document only, its centre, the one that shares most bands with others.
+Where that leaves members of a band in different groups, prefix filtering finds the pairs
+still to compare: each set is ordered with the shingles that few others have first, and
+two sets can only be alike enough if they share a shingle near the start of both.  So
+copies of one text cost about one comparison each, and no link that could join two groups
+is skipped.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from starloom.sources.staging import stage
 
 BANDS, ROWS = 32, 5
 SIZE = BANDS * ROWS
+YARDSTICKS = 64  # members of a group that tell which of its shingles are common
 _DOC_BITS = np.uint64(10)  # a chunk has at most 1,024 texts
 _HASH_BITS = np.uint64(54)
 
@@ -69,12 +73,27 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
 
     # what the comparison with a band's centre left outside its group may still be like another member
     grouped = shared.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
-    main = grouped.join(centre, "band").where("node = centre").select("band", F.col("label").alias("main"))
-    split = main.join(grouped, "band").where("label <> main").select("band", "main").distinct()
-    apart = stage(spark, grouped.join(split, "band"), os.path.join(folder, "apart"))
-    outside = apart.where("label <> main").selectExpr("band", "node AS b", "label AS label_b")
-    across = (apart.join(outside, "band").where("label <> label_b")
-              .selectExpr("greatest(node, b) AS a", "least(node, b) AS b").distinct())
+    main = grouped.join(centre, "band").where("node = centre").select("band", "centre", F.col("label").alias("main"))
+    split = main.join(grouped, "band").where("label <> main").select("band", "centre", "main").distinct()
+    apart = (grouped.join(split, "band").where("node <> centre")
+             .selectExpr("centre", "node", "label", "label <> main AS outside").distinct())
+    several = apart.groupBy("centre").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    apart = stage(spark, apart.join(several.select("centre"), "centre"), os.path.join(folder, "apart"))
+    # which shingles count as common only decides how few pairs are left, not which links are found
+    some = apart.groupBy("centre", F.expr(f"pmod(hash(node), {YARDSTICKS})")).agg(F.min("node").alias("id"))
+    spread = (some.join(texts, "id").select("centre", "text").mapInArrow(_spread(shingle), "centre long, shingle long")
+              .groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    common = stage(spark, spread.groupBy("centre").agg(F.collect_list("shingle").alias("common")),
+                   os.path.join(folder, "common"))
+    ordered = (apart.join(texts.withColumnRenamed("id", "node"), "node").join(common, "centre", "left")
+               .select("node", "centre", "label", "outside", "text", "common"))
+    starts = stage(spark, ordered.mapInArrow(_starts(shingle, percent), _START), os.path.join(folder, "starts"))
+    one, other = starts.where("outside").alias("x"), starts.alias("y")
+    # a set has to hold this many shingles from a shared one on
+    enough = f"{100 + percent} * ({{0}}.n - {{0}}.place) >= {percent} * (x.n + y.n)"
+    across = (one.join(other, F.expr("x.centre = y.centre AND x.shingle = y.shingle AND x.label <> y.label AND "
+                                     + enough.format("x") + " AND " + enough.format("y")))
+              .selectExpr("greatest(x.node, y.node) AS a", "least(x.node, y.node) AS b").distinct())
     more = stage(spark, _confirmed(texts, across, shingle, percent), os.path.join(folder, "more"))
     if not more.isEmpty():
         labels = components(labels.selectExpr("node AS a", "label AS b").union(more))
@@ -86,6 +105,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
 
 _SKETCH = "id long, n_shingles long, set_a long, set_b long, bands array<long>"
 _PAIR = "a long, b long"
+_START = "node long, centre long, label long, outside boolean, n long, place long, shingle long"
 
 
 def _shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -160,18 +180,50 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, shingle: int, percent: int) -
     return both.mapInArrow(_compare(shingle, percent), _PAIR)
 
 
+def _sets(column: pa.Array, shingle: int) -> list[np.ndarray]:
+    """The distinct shingles of each text, in ascending order."""
+    own = []
+    for part in chunks(column):
+        hashes, _, bounds = _shingles(part.words("space", lower=True), shingle)
+        own += np.split(hashes, bounds[1:-1])
+    return own
+
+
+def _spread(shingle: int):
+    """One row for each distinct shingle of a text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, own in zip(batch.column(0), _sets(batch.column(1), shingle)):
+                yield pa.RecordBatch.from_arrays([pa.repeat(key, len(own)), pa.array(own.view(np.int64))],
+                                                 names=["centre", "shingle"])
+    return run
+
+
+def _starts(shingle: int, percent: int):
+    """The first shingles of each set: as many as a set alike enough could lack, and one more."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, sizes = [], []
+            for own, common in zip(_sets(batch.column(4), shingle), batch.column(5)):
+                often = np.isin(own, common.values.to_numpy().view(np.uint64) if common.is_valid else own[:0])
+                first.append(np.concatenate([own[~often], own[often]])[:len(own) * (100 - percent) // 100 + 1])
+                sizes.append(len(own))
+            counts = [len(f) for f in first]
+            row = np.repeat(np.arange(len(first)), counts)
+            place = np.concatenate([np.arange(c) for c in counts]) if counts else np.empty(0, np.int64)
+            shingles = np.concatenate(first).view(np.int64) if first else np.empty(0, np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(i).take(pa.array(row)) for i in range(4)),
+                 pa.array(np.array(sizes, np.int64)[row]), pa.array(place), pa.array(shingles)],
+                names=["node", "centre", "label", "outside", "n", "place", "shingle"])
+    return run
+
+
 def _compare(shingle: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = []
-            for column in (2, 3):
-                own = []
-                for part in chunks(batch.column(column)):
-                    hashes, _, bounds = _shingles(part.words("space", lower=True), shingle)
-                    own += np.split(hashes, bounds[1:-1])
-                sets.append(own)
             alike = []
-            for x, y in zip(*sets):
+            for x, y in zip(_sets(batch.column(2), shingle), _sets(batch.column(3), shingle)):
                 shared = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
                 alike.append(shared > 0 and 100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(alike, pa.bool_()))

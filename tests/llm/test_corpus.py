@@ -48,19 +48,35 @@ def test_long_repeats_go_and_the_rest_stays(spark, rows):
     assert Counter((r.doc_id, r.n_words, r.n_removed, r.kept_sha256) for r in got) == expected
 
 
-@pytest.mark.parametrize("n", [2, 5])
-def test_near_copies_group_as_all_pairs_do(spark, rows, n):
+@pytest.fixture(scope="module")
+def edited():
+    """One text with 2 to 14 of its 120 words replaced, so many copies are not alike enough; some come in pairs."""
+    rng = np.random.default_rng(8)
+    base, found = words(rng, 120).split(), []
+    for i in range(150):
+        own = list(base)
+        for k in rng.choice(120, int(rng.integers(2, 15)), replace=False):
+            own[k] = f"new{rng.integers(0, 40)}"
+        found.append(" ".join(own))
+        if i % 10 == 0:
+            found.append(" ".join(own[:-1]))
+    return [(i, t, "s", None) for i, t in enumerate(found)]
+
+
+@pytest.mark.parametrize("table, n", [("rows", 2), ("rows", 5), ("edited", 2), ("edited", 5)])
+def test_near_copies_group_as_all_pairs_do(spark, request, table, n):
+    rows = request.getfixturevalue(table)
     got = near.near_duplicates(spark.createDataFrame(rows, DOCS), shingle=n).collect()
     sets = {}
     for i, text, *_ in rows:
         own = (text or "").lower().split()
         sets[i] = {tuple(own[k:k + n]) for k in range(len(own) - n + 1)} or ({tuple(own)} if own else set())
     label = {i: i for i in sets if i is not None}
+    links = [(a, b) for a in label for b in label
+             if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0]
     for _ in label:
-        for a in label:
-            for b in label:
-                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0:
-                    label[a] = label[b] = min(label[a], label[b])
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
     assert len(got) == len(rows)
     for r in got:
         assert (r.n_shingles, r.component_id) == (len(sets[r.doc_id]), label.get(r.doc_id))

@@ -583,14 +583,37 @@ def last_success_watermark(history: DataFrame):
     return row["w"] if row else None
 
 
+def _merged(old: DataFrame | None, new: DataFrame, key: list[str]) -> DataFrame:
+    """The old rows with those of the same key replaced and new keys added."""
+    if old is None:
+        return new
+    return old.join(new.select(*key), key, "left_anti").unionByName(new, allowMissingColumns=True)
+
+
+def _kept_numbers(old: DataFrame, new: DataFrame, key: list[str], number: str) -> DataFrame:
+    """The new rows with the numbers that their keys had; others go on from the largest one."""
+    had = new.join(old.select(*key, F.col(number).alias("_had")), key, "left")
+    top = old.agg(F.coalesce(F.max(number), F.lit(0)).alias("_top"))
+    fresh = star.dense_number(had.where("_had IS NULL"), "_next", number).crossJoin(top)
+    return (had.where("_had IS NOT NULL").withColumn(number, F.col("_had")).select(*new.columns)
+            .unionByName(fresh.withColumn(number, F.col("_top") + F.col("_next")).select(*new.columns)))
+
+
+def _merged_numbered(old: DataFrame | None, new: DataFrame, key: list[str], number: str) -> DataFrame:
+    """As :func:`_merged`, for a dimension whose keys keep their surrogate numbers."""
+    return new if old is None else _merged(old, _kept_numbers(old, new, key, number), key)
+
+
 def incremental_refresh(spark: SparkSession, source_dir: str, root: str | None = None,
                         history: DataFrame | None = None) -> DataFrame:
     """Merge rows newer than the last successful run into the published warehouse.
 
-    New catalogue rows (modified after the watermark) and the lines of new
-    orders go through the same validation and cleaning as a full refresh and
-    are merged by key into the published catalogue, sales lines and fact: an
-    existing key takes the new row, a new key is added, nothing is deleted.
+    New catalogue rows (modified after the watermark), the customers and the
+    lines of new orders go through the same validation and cleaning as a full
+    refresh and are merged by key into the published tables: an existing key
+    takes the new row, a new key is added, nothing is deleted.  Earlier lines
+    enter the fact once their product or customer is known.  Tables that the
+    job does not touch stay published as they are.
     The merged state is written as a new run and published by its commit
     record only at the end, so a stopped run leaves the previous state
     current and a rerun produces the same published state.
@@ -608,8 +631,9 @@ def incremental_refresh(spark: SparkSession, source_dir: str, root: str | None =
             new_products = new_products.where(parse_timestamp("ModifiedDate") > after)
             keys = changes.new_order_keys(raw["order_header"], watermark)
             new_headers = raw["order_header"].join(keys, "SalesOrderID", "left_semi")
-        new_lines = raw["order_line"].join(new_headers.select("SalesOrderID").distinct(),
-                                           "SalesOrderID", "left_semi")
+        new_lines = raw["order_line"]
+        if after is not None:
+            new_lines = new_lines.join(new_headers.select("SalesOrderID").distinct(), "SalesOrderID", "left_semi")
         new_products = run.stage(new_products, "raw", "product")
         new_headers = run.stage(new_headers, "raw", "order_header")
         new_lines = run.stage(new_lines, "raw", "order_line")
@@ -617,74 +641,43 @@ def incremental_refresh(spark: SparkSession, source_dir: str, root: str | None =
         run.counts["detail_records"] = new_lines.count()
         run.stages += ["extraction", "raw_staging"]
 
-        products = cleaning.clean_product(new_products, run.run_time)
+        fences = Warehouse(spark, sources=raw, run_time=run.run_time).product_fences
+        flag = validation.outlier_flag(PRODUCT.name, PRODUCT.outlier_columns, fences)
+        products = cleaning.clean_product(new_products.withColumn("_is_outlier", flag), run.run_time)
+        customers = cleaning.clean_customer(raw["customer_account"], run.run_time)
         lines = cleaning.sales_lines(new_headers, new_lines, run.run_time)
         run.stages.append("transformation")
 
-        published = staging.published_run(spark, root)
+        published = staging.published_tables(spark, root)
 
         def current(layer, table):
-            if published is None:
-                return None
-            return spark.read.parquet(staging.layer_path(root, published, layer, table))
-
-        old_products = current("transformed", "product")
-        merged_products = products if old_products is None else old_products.join(
-            products.select("ProductID"), "ProductID", "left_anti").unionByName(
-            products, allowMissingColumns=True)
-        merged_products = run.stage(merged_products, "transformed", "product")
-        old_lines = current("transformed", "sales_lines")
-        merged_lines = lines if old_lines is None else old_lines.join(
-            lines.select("SalesOrderID", "SalesOrderDetailID"),
-            ["SalesOrderID", "SalesOrderDetailID"], "left_anti").unionByName(
-            lines, allowMissingColumns=True)
-        merged_lines = run.stage(merged_lines, "transformed", "sales_lines")
-
-        old_dim_p = current("star", "dim_product")
-        old_dim_c = current("star", "dim_customer")
-        if old_dim_c is None:
-            customers = cleaning.clean_customer(raw["customer_account"], run.run_time)
-            dim_c = star.dim_customer(customers)
-        else:
-            dim_c = old_dim_c
-        dim_c = run.stage(dim_c, "star", "dim_customer")
-        new_dim = star.dim_product(products.withColumn("_is_outlier", F.lit(False)))
-        if old_dim_p is None:
-            dim_p = new_dim
-        else:
-            top = old_dim_p.agg(F.coalesce(F.max("product_key"), F.lit(0)).alias("_top"))
-            kept_keys = old_dim_p.select("product_id", F.col("product_key").alias("_old_key"))
-            refreshed = (new_dim.drop("product_key").join(kept_keys, "product_id", "left")
-                         .crossJoin(top))
-            fresh = star.dense_number(refreshed.where(F.col("_old_key").isNull())
-                                 .withColumn("_ord", F.col("product_id")), "_new_key", "_ord")
-            fresh = fresh.withColumn("product_key", F.col("_top") + F.col("_new_key")) \
-                .drop("_new_key", "_ord", "_old_key", "_top")
-            updated = refreshed.where(F.col("_old_key").isNotNull()) \
-                .withColumn("product_key", F.col("_old_key")).drop("_old_key", "_top")
-            unchanged = old_dim_p.join(new_dim.select("product_id"), "product_id", "left_anti")
-            dim_p = unchanged.unionByName(updated).unionByName(fresh)
-        dim_p = run.stage(dim_p, "star", "dim_product")
-
-        new_fact = star.fact_sales(lines, dim_p, dim_c)
-        old_fact = current("star", "fact_sales")
-        if old_fact is None:
-            merged_fact = new_fact
-        else:
-            top = old_fact.agg(F.coalesce(F.max("fact_id"), F.lit(0)).alias("_top"))
-            ids = old_fact.select("sales_order_id", "sales_order_detail_id",
-                                  F.col("fact_id").alias("_old_id"))
-            incoming = new_fact.join(ids, ["sales_order_id", "sales_order_detail_id"], "left") \
-                .crossJoin(top)
-            incoming = incoming.withColumn("fact_id", F.coalesce(
-                F.col("_old_id"), F.col("_top") + F.col("fact_id"))).drop("_old_id", "_top")
-            merged_fact = old_fact.join(new_fact.select("sales_order_id", "sales_order_detail_id"),
-                                        ["sales_order_id", "sales_order_detail_id"], "left_anti") \
-                .unionByName(incoming)
+            held = published.get(f"{layer}/{table}")
+            return spark.read.parquet(staging.layer_path(root, held, layer, table)) if held else None
+
+        line_key = ["SalesOrderID", "SalesOrderDetailID"]
+        merged = run.stage_all({
+            "transformed/product": _merged(current("transformed", "product"), products, ["ProductID"]),
+            "transformed/customer": _merged(current("transformed", "customer"), customers, ["CustomerID"]),
+            "transformed/sales_lines": _merged(current("transformed", "sales_lines"), lines, line_key),
+            "star/dim_product": _merged_numbered(current("star", "dim_product"), star.dim_product(products),
+                                                 ["product_id"], "product_key"),
+            "star/dim_customer": _merged_numbered(current("star", "dim_customer"), star.dim_customer(customers),
+                                                  ["customer_id"], "customer_key")})
+
+        fact_key = ["sales_order_id", "sales_order_detail_id"]
+        old_fact, waiting = current("star", "fact_sales"), merged["transformed/sales_lines"]
+        if old_fact is not None:
+            replaced = lines.selectExpr("SalesOrderID AS sales_order_id", "SalesOrderDetailID AS sales_order_detail_id")
+            kept = old_fact.join(replaced, fact_key, "left_anti")
+            waiting = waiting.join(kept.selectExpr("sales_order_id AS SalesOrderID",
+                                                   "sales_order_detail_id AS SalesOrderDetailID"), line_key, "left_anti")
+        new_fact = star.fact_sales(waiting, merged["star/dim_product"], merged["star/dim_customer"])
+        merged_fact = new_fact if old_fact is None else kept.unionByName(
+            _kept_numbers(old_fact, new_fact, fact_key, "fact_id"))
         merged_fact = run.stage(merged_fact, "star", "fact_sales")
         run.counts["fact_rows"] = merged_fact.count()
         run.stages += ["olap_build"]
-        staging.commit(spark, root, run.run_id, sorted(run.layers))
+        staging.commit(spark, root, run.run_id, sorted(run.layers), carried=published)
         run.status = "SUCCESS"
     except Exception as exc:  # reported in the run record, then raised
         run.status = "FAILED"

@@ -8,7 +8,9 @@ Layout under a warehouse root (a folder the cluster shares):
 * ``dq_results/run_id=<id>``           rule results of one run.
 
 A run writes all of its outputs first and publishes them with a single
-commit record written last; readers take the newest committed run.  A run
+commit record written last; readers take the newest committed run.  The record
+names the run that holds each table, so a run that rewrites only some tables
+carries the others forward.  A run
 that fails or halts never writes its commit record, so previously published
 outputs stay current and untouched.
 """
@@ -101,12 +103,19 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+_COMMIT = "run_id string, committed_at timestamp, layers array<string>"
+
+
 def commit(spark: SparkSession, root: str, run_id: str, layers: list[str], committed_at=None,
-           namespace: str = "commits") -> None:
-    """Publish a run: one small record written after every output exists."""
+           namespace: str = "commits", carried: dict[str, str] | None = None) -> None:
+    """Publish a run: one small record written after every output exists.
+
+    ``layers`` are the ``layer/table`` names that the run wrote; ``carried`` maps
+    further tables to the earlier runs that hold them.
+    """
     when = committed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    record = spark.createDataFrame([(run_id, when, layers)],
-                                   "run_id string, committed_at timestamp, layers array<string>")
+    tables = {**(carried or {}), **{name: run_id for name in layers}}
+    record = spark.createDataFrame([(run_id, when, layers, tables)], f"{_COMMIT}, tables map<string,string>")
     record.drop("run_id").write.mode("overwrite").json(
         os.path.join(root, namespace, f"run_id={run_id}"))
 
@@ -122,12 +131,20 @@ def published_run(spark: SparkSession, root: str, namespace: str = "commits") ->
     return row["r"] if row else None
 
 
-def read_published(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame | None:
-    """A table of the newest committed run, or ``None`` when nothing is published."""
+def published_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """Each published ``layer/table`` with the run that holds it."""
     run_id = published_run(spark, root)
     if run_id is None:
-        return None
-    return spark.read.parquet(layer_path(root, run_id, layer, table))
+        return {}
+    record = spark.read.schema("layers array<string>, tables map<string,string>").json(
+        os.path.join(root, "commits", f"run_id={run_id}")).first()
+    return record["tables"] or {name: run_id for name in record["layers"]}
+
+
+def read_published(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame | None:
+    """A published table, or ``None`` when there is none of that name."""
+    run_id = published_tables(spark, root).get(f"{layer}/{table}")
+    return spark.read.parquet(layer_path(root, run_id, layer, table)) if run_id else None
 
 
 def append(df: DataFrame, path: str) -> None:

@@ -6,6 +6,7 @@ import os
 
 from starloom.plans import refresh
 from starloom.sources import staging
+from starloom.sources.tables import read_sources
 
 
 def test_full_refresh_then_rerun(spark, small, tmp_path):
@@ -63,3 +64,23 @@ def test_incremental_rerun_publishes_same_state(spark, small, tmp_path):
     assert len(ids) == len(set(ids))
     modes = {r["mode"] for r in spark.read.parquet(os.path.join(root, "run_history")).collect()}
     assert modes == {"FULL_REFRESH", "INCREMENTAL"}
+
+
+def test_incremental_adds_facts_of_new_customers_and_keeps_other_tables(spark, small, tmp_path):
+    sources = read_sources(spark, small, refresh.utc_now())
+    whole = refresh.refresh(spark, small, str(tmp_path / "whole"))
+    root = str(tmp_path / "wh")
+    half = {**sources, "customer_account": sources["customer_account"].where("CAST(CustomerID AS INT) % 2 = 0")}
+    before = refresh.refresh(spark, root=root, sources=half)
+    assert before.counts["fact_rows"] < whole.counts["fact_rows"]
+    report = refresh.incremental_refresh(spark, small, root).first()
+    assert report["merged_fact_rows"] == whole.counts["fact_rows"]
+    fact = staging.read_published(spark, root, "star", "fact_sales")
+    columns = ["sales_order_id", "sales_order_detail_id", "date_key", "order_qty", "line_total"]
+    assert fact.select(columns).exceptAll(whole.read("star", "fact_sales").select(columns)).isEmpty()
+    assert fact.agg({"fact_id": "max"}).first()[0] == report["merged_fact_rows"]
+    outliers = [t.where("is_outlier").select("product_id") for t in
+                (staging.read_published(spark, root, "star", "dim_product"), whole.read("star", "dim_product"))]
+    assert outliers[0].exceptAll(outliers[1]).isEmpty() and outliers[1].exceptAll(outliers[0]).isEmpty()
+    for layer, table in (("star", "dim_date"), ("transformed", "customer"), ("normalised", "header")):
+        assert not staging.read_published(spark, root, layer, table).isEmpty()

@@ -22,7 +22,7 @@ BLOCK_ROWS = 5_000
 
 
 def clean_share(text: Column) -> Column:
-    """A quality weight from 0.1 to 1: how little of a text is symbols."""
+    """A quality weight from 0.1 to 1: how little of a text is symbols.  The mix uses it in tenths."""
     symbols = F.length(text) - F.length(F.translate(text, "#$%&*|<>{}[]\\^_~!", ""))
     return F.coalesce(F.greatest(F.lit(0.1), 1 - 4 * symbols / F.greatest(F.length(text), F.lit(1))), F.lit(0.1))
 
@@ -62,16 +62,20 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), total: float = 1.
     u = (F.xxhash64(F.lit(seed), F.col(id_col)).bitwiseAND((1 << 52) - 1) + F.lit(0.5)) / F.lit(float(1 << 52))
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                        F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
-                       (-F.log(u) / clean_share(text)).alias("key"))
+                       F.round(10 * clean_share(text)).cast("int").alias("tenths"), u.alias("u"))
+    rows = rows.select("id", "source", "size", "tenths", (-10 * F.log("u") / F.col("tenths")).alias("key"))
     # sizes and keys are read several times; the texts only once
     rows = stage(docs.sparkSession, rows, new_run_folder(docs.sparkSession, "mix"))
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
-    goals = targets(sizes, weights, total, most).join(sizes.select(F.col("source").alias("s"), "n"),
+    counts = [F.count_if(F.col("tenths") == t).alias(f"n{t}") for t in range(1, 11)]
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), *counts)
+    goals = targets(sizes, weights, total, most).join(sizes.drop("source_size").withColumnRenamed("source", "s"),
                                                       F.col("source").eqNullSafe(F.col("s"))).drop("s")
     goals = goals.withColumnRenamed("source", "s")
-    # exp(-key) lies between 0 and 1, so equal steps of it make blocks of similar size
-    placed = (rows.join(goals, F.col("source").eqNullSafe(F.col("s"))).drop("s")
-              .withColumn("block", F.floor((1 - F.exp(-F.col("key"))) * F.ceil(F.col("n") / BLOCK_ROWS))))
+    # how many documents of the source have smaller keys, by their weights: equal steps make blocks of similar size
+    smaller = " + ".join(f"n{t} * (1 - exp(-key * {t} / 10))" for t in range(1, 11))
+    placed = (rows.join(goals, F.col("source").eqNullSafe(F.col("s")))
+              .withColumn("block", F.expr(f"floor(({smaller}) / {BLOCK_ROWS})"))
+              .select("id", "source", "size", "source_size", "target", "key", "block"))
     blocks = placed.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
     earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(F.col("source").alias("s"), F.col("block").alias("b"),

@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.validation import kept_rows
 
 
 def fk_filter(wh, include_all_columns: bool = False):
@@ -24,8 +23,8 @@ def fk_filter(wh, include_all_columns: bool = False):
     """
     customers = wh.customers.select("CustomerID")
     products = wh.products.select("ProductID")
-    headers = kept_rows(wh.tagged["order_header"]).join(customers, "CustomerID", "left_semi")
-    lines = kept_rows(wh.tagged["order_line"]).join(products, "ProductID", "left_semi")
+    headers = wh.kept("order_header").join(customers, "CustomerID", "left_semi")
+    lines = wh.kept("order_line").join(products, "ProductID", "left_semi")
     header_keys = headers.select("SalesOrderID", "CustomerID")
     if include_all_columns:
         lines = lines.join(header_keys, "SalesOrderID")
@@ -60,11 +59,12 @@ def orphan_counts(orphans: DataFrame) -> DataFrame:
 # columns).  Column names are those of the loaded tables.
 NORMALISED_CONSTRAINTS = {
     "product": {
-        "not_null": ["ProductID", "Name", "ProductNumber", "SellStartDate", "ModifiedDate"],
+        "not_null": ["ProductID", "Name", "ProductNumber", "MakeFlag", "FinishedGoodsFlag", "SellStartDate",
+                     "ModifiedDate"],
         "length": {"Name": 200, "ProductNumber": 50, "Color": 50, "Size": 10,
                    "SizeUnitMeasureCode": 3, "WeightUnitMeasureCode": 3, "ProductLine": 2,
                    "Class": 2, "Style": 2},
-        "keys": [("primary_key", ["ProductID"]), ("unique", ["ProductNumber"])],
+        "keys": [("primary_key", ["ProductID"])],
         "foreign": [],
     },
     "customer": {
@@ -83,7 +83,7 @@ NORMALISED_CONSTRAINTS = {
     },
     "detail": {
         "not_null": ["SalesOrderID", "SalesOrderDetailID", "OrderQty", "ProductID",
-                     "UnitPrice", "LineTotal"],
+                     "UnitPrice", "UnitPriceDiscount", "LineTotal"],
         "length": {"CarrierTrackingNumber": 25},
         "keys": [("primary_key", ["SalesOrderID", "SalesOrderDetailID"])],
         "foreign": [(["SalesOrderID"], "header", ["SalesOrderID"]),
@@ -92,7 +92,10 @@ NORMALISED_CONSTRAINTS = {
 }
 
 STAR_CONSTRAINTS = {
-    "dim_date": {"not_null": ["date_key", "full_date"], "length": {},
+    "dim_date": {"not_null": ["date_key", "full_date", "day_of_month", "day_of_week", "day_name", "week_of_year",
+                              "month_number", "month_name", "quarter", "year", "year_month", "year_quarter",
+                              "is_weekend", "is_weekday"],
+                 "length": {"day_name": 10, "month_name": 10, "year_month": 7, "year_quarter": 7},
                  "keys": [("primary_key", ["date_key"]), ("unique", ["full_date"])],
                  "foreign": []},
     "dim_product": {"not_null": ["product_key", "product_id", "name"],
@@ -106,7 +109,7 @@ STAR_CONSTRAINTS = {
                      "foreign": []},
     "fact_sales": {"not_null": ["fact_id", "product_key", "customer_key", "date_key",
                                 "sales_order_id", "sales_order_detail_id", "order_qty",
-                                "unit_price", "line_total"],
+                                "unit_price", "unit_price_discount", "line_total"],
                    "length": {},
                    "keys": [("primary_key", ["fact_id"]),
                             ("unique", ["sales_order_id", "sales_order_detail_id"])],

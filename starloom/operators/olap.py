@@ -1,13 +1,13 @@
 """OLAP operators over the star schema: roll-up, drill-down, slice and dice.
 
-Roll-up and drill-down compute every grain in one aggregate with grouping
-sets, so the fact is scanned and joined once; the grand total is excluded.
+Roll-up and drill-down compute every grain with grouping sets, so the fact is
+scanned and joined once; the grand total is excluded.
 Facts whose date_key is not a calendar day drop out through the inner join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import standard_color
@@ -18,26 +18,31 @@ def _calendar_facts(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def olap_rollup(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Daily, monthly and yearly sales, qty and orders; yearly adds customers."""
-    f = _calendar_facts(fact, dim_date).select(
+    """Daily, monthly and yearly sales, qty and orders; yearly adds customers.
+
+    An order has one date and one customer, so orders are counted by customer and day
+    and then only added up.  A customer counts for a year on the first day with an order.
+    """
+    f = _calendar_facts(fact, dim_date)
+    visits = f.groupBy("full_date", "year_month", "year", "customer_key").agg(
+        F.sum("line_total").alias("sales"), F.sum("order_qty").alias("qty"),
+        F.count_distinct("sales_order_id").alias("orders"))
+    first = F.min("full_date").over(Window.partitionBy("year", "customer_key"))
+    days = visits.withColumn("new", (F.col("full_date") == first).cast("int")).select(
         F.date_format("full_date", "yyyy-MM-dd").alias("day"), "year_month",
-        F.col("year").cast("string").alias("year_text"),
-        "line_total", "order_qty", "sales_order_id", "customer_key")
-    agg = f.groupingSets(
+        F.col("year").cast("string").alias("year_text"), "sales", "qty", "orders", "new")
+    agg = days.groupingSets(
         [["day"], ["year_month"], ["year_text"]], "day", "year_month", "year_text",
     ).agg(
-        F.coalesce(F.sum("line_total"), F.lit(0)).alias("_sales"),
-        F.coalesce(F.sum("order_qty").cast("bigint"), F.lit(0).cast("bigint")).alias("TotalQty"),
-        F.count_distinct("sales_order_id").alias("OrderCount"),
-        F.count_distinct("customer_key").alias("_customers"),
-        F.grouping_id().alias("_gid"),
-    )
+        F.coalesce(F.sum("sales"), F.lit(0)).cast("double").alias("TotalSales"),
+        F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("TotalQty"),
+        F.sum("orders").alias("OrderCount"), F.sum("new").alias("_customers"))
     grain = (F.when(F.col("day").isNotNull(), F.lit("daily"))
              .when(F.col("year_month").isNotNull(), F.lit("monthly")).otherwise(F.lit("yearly")))
     return agg.select(
         grain.alias("grain"), F.coalesce("day", "year_month", "year_text").alias("period"),
-        F.col("_sales").cast("double").alias("TotalSales"), "TotalQty", "OrderCount",
-        F.when(grain == "yearly", F.col("_customers")).cast("bigint").alias("UniqueCustomers"),
+        "TotalSales", "TotalQty", "OrderCount",
+        F.when(grain == "yearly", F.col("_customers")).alias("UniqueCustomers"),
     ).orderBy("grain", "period")
 
 

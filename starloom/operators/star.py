@@ -59,15 +59,15 @@ def dim_date(spark: SparkSession, start: str = DEFAULT_CALENDAR[0],
     )
 
 
-def dim_product(products: DataFrame) -> DataFrame:
+def dim_product(products: DataFrame, numbered: bool = True) -> DataFrame:
     """Product dimension from cleaned products (one row per ProductID).
 
     ``products`` carries ``_row_order`` of each kept row and, when validation
-    ran, ``_is_outlier``.
+    ran, ``_is_outlier``.  Without ``numbered``, ``product_key`` is the ProductID.
     """
     outlier = "coalesce(_is_outlier, false)" if "_is_outlier" in products.columns else "false"
-    numbered = dense_number(products, "product_key")
-    return numbered.selectExpr(
+    keyed = dense_number(products, "product_key") if numbered else products.withColumn("product_key", F.col("ProductID"))
+    return keyed.selectExpr(
         "product_key", "ProductID AS product_id", "Name AS name", "ProductNumber AS product_number",
         "Color AS color", "ProductLine AS product_line", "Class AS class", "Style AS style",
         "Size AS size", "StandardCost AS standard_cost", "ListPrice AS list_price",
@@ -75,16 +75,24 @@ def dim_product(products: DataFrame) -> DataFrame:
         "SellEndDate IS NULL AS is_currently_sold", f"{outlier} AS is_outlier")
 
 
-def dim_customer(customers: DataFrame) -> DataFrame:
-    """Customer dimension from cleaned customers (one row per CustomerID)."""
-    numbered = dense_number(customers, "customer_key")
-    return numbered.selectExpr(
+def dim_customer(customers: DataFrame, numbered: bool = True) -> DataFrame:
+    """Customer dimension from cleaned customers (one row per CustomerID).
+
+    Without ``numbered``, ``customer_key`` is the CustomerID.
+    """
+    keyed = dense_number(customers, "customer_key") if numbered else customers.withColumn("customer_key", F.col("CustomerID"))
+    return keyed.selectExpr(
         "customer_key", "CustomerID AS customer_id", "AccountNumber AS account_number",
         "TerritoryID AS territory_id", "StoreID AS store_id")
 
 
 def fact_sales(lines: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame) -> DataFrame:
-    """Sales fact at order-line grain with surrogate and date keys.
+    """Sales fact at order-line grain with surrogate and date keys."""
+    return number_facts(keyed_lines(lines, dim_prod, dim_cust))
+
+
+def keyed_lines(lines: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame) -> DataFrame:
+    """The fact's rows before they are numbered, with their table order.
 
     Lines without a known product, a known customer or an order date are
     left out; ``date_key`` is kept even outside the calendar.  The dimension
@@ -96,9 +104,8 @@ def fact_sales(lines: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame) -> Da
     cust = dim_cust.selectExpr("customer_id AS CustomerID", "customer_key")
     joined = (lines.where("OrderDate IS NOT NULL")
               .join(prod, "ProductID").join(cust, "CustomerID"))
-    numbered = dense_number(joined, "fact_id")
-    return numbered.selectExpr(
-        "fact_id", "product_key", "customer_key",
+    return joined.selectExpr(
+        ROW_ORDER, "product_key", "customer_key",
         "CAST(date_format(OrderDate, 'yyyyMMdd') AS INT) AS date_key",
         "SalesOrderID AS sales_order_id", "SalesOrderDetailID AS sales_order_detail_id",
         "OrderQty AS order_qty", "UnitPrice AS unit_price",
@@ -106,3 +113,9 @@ def fact_sales(lines: DataFrame, dim_prod: DataFrame, dim_cust: DataFrame) -> Da
         "SubTotal AS sub_total", "TaxAmt AS tax_amt", "Freight AS freight",
         "TotalDue AS total_due", "OnlineOrderFlag AS online_order_flag",
         "TerritoryID AS territory_id")
+
+
+def number_facts(keyed: DataFrame) -> DataFrame:
+    """Number the rows of :func:`keyed_lines`, which are read twice: write them first where they are costly."""
+    facts = dense_number(keyed, "fact_id")
+    return facts.select("fact_id", *[c for c in keyed.columns if c != ROW_ORDER])

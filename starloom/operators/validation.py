@@ -47,8 +47,14 @@ def null_key(keys) -> Column:
 
 
 def tag_rows(df: DataFrame, keys, order_col: str = ROW_ORDER) -> DataFrame:
-    """Add ``_null_key``, ``_first_row_order`` and ``_is_duplicate``."""
+    """Add ``_null_key``, ``_first_row_order`` and ``_is_duplicate``.
+
+    Without a stored key column, every row has a missing key.
+    """
     keys = list(keys)
+    if not set(keys) <= set(df.columns):
+        return df.selectExpr("*", "true AS _null_key", "CAST(NULL AS BIGINT) AS _first_row_order",
+                             "false AS _is_duplicate")
     firsts = (df.where(f"NOT {null_key_sql(keys)}").groupBy(*keys)
               .agg(F.min(order_col).alias("_first_row_order")))
     return df.join(firsts, keys, "left").selectExpr(

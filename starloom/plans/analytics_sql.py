@@ -1,8 +1,8 @@
 """The warehouse's analytical SQL statements, run through ``spark.sql``.
 
 The statements live beside this module as ``.sql`` files and read the star
-schema through temporary views (``fact_sales``, ``dim_product``,
-``dim_customer``, ``dim_date`` and ``loaded_header``).  Parameters are bound
+schema through the placeholders ``{fact_sales}``, ``{dim_product}``,
+``{dim_customer}``, ``{dim_date}`` and ``{loaded_header}``.  Parameters are bound
 as named markers, never pasted into the text.
 """
 
@@ -23,8 +23,8 @@ def statement_text(name: str) -> str:
     return resources.files("starloom.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
-def run_statement(spark: SparkSession, statement: str, **params) -> DataFrame:
-    """Run one statement over the registered views with bound parameters."""
+def run_statement(spark: SparkSession, statement: str, tables: dict[str, DataFrame], **params) -> DataFrame:
+    """Run one statement over the given tables with bound parameters."""
     text = statement_text(statement)
     lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
-    return spark.sql("\n".join(lines), args=params or None)
+    return spark.sql("\n".join(lines), args=params or None, **tables)

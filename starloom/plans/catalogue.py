@@ -97,7 +97,7 @@ def validate_product_rows(spark, source_dir):
     return edits.validate_product_rows(_edits(spark, source_dir), _product(spark, source_dir))
 
 
-def _replayed(spark, source_dir, action: str | None, run_time=None, with_refs=False):
+def replayed(spark, source_dir, action: str | None, run_time=None, with_refs=False):
     changes_in = _edits(spark, source_dir)
     if action:
         changes_in = edits.only(changes_in, action)
@@ -105,17 +105,21 @@ def _replayed(spark, source_dir, action: str | None, run_time=None, with_refs=Fa
     return edits.replay(_catalogue(spark, source_dir), changes_in, refs, run_time)
 
 
-def _decisions(replayed: DataFrame) -> DataFrame:
-    return replayed.select("change_id", "ProductID", "accepted",
+def decisions(replay: DataFrame) -> DataFrame:
+    return replay.select("change_id", "ProductID", "accepted",
                            edits.reasons_text().alias("reason"))
 
 
 def apply_inserts(spark, source_dir):
-    return _decisions(_replayed(spark, source_dir, edits.INSERT))
+    return decisions(replayed(spark, source_dir, edits.INSERT))
 
 
 def apply_updates(spark, source_dir):
-    r = _replayed(spark, source_dir, edits.UPDATE)
+    return update_decisions(replayed(spark, source_dir, edits.UPDATE))
+
+
+def update_decisions(r: DataFrame) -> DataFrame:
+    """Decisions with the product's values after each request."""
     img = F.coalesce(F.col("after"), F.col("before"))
     return r.select("change_id", "ProductID", "accepted", edits.reasons_text().alias("reason"),
                     *[img[c].alias(c)
@@ -123,14 +127,14 @@ def apply_updates(spark, source_dir):
 
 
 def apply_deletes(spark, source_dir):
-    return _decisions(_replayed(spark, source_dir, edits.DELETE, with_refs=True))
+    return decisions(replayed(spark, source_dir, edits.DELETE, with_refs=True))
 
 
 def audit_trail(spark, source_dir, written_at=None, run_id=None):
     import datetime as _dt
 
     when = written_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    r = _replayed(spark, source_dir, None, run_time=when, with_refs=True)
+    r = replayed(spark, source_dir, None, run_time=when, with_refs=True)
     return edits.audit_entries(r, when, run_id)
 
 

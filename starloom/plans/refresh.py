@@ -19,6 +19,7 @@ import datetime as dt
 import os
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -250,8 +251,8 @@ def refresh(spark: SparkSession, source_dir: str | None = None, root: str | None
             "transformed/agg_sales_by_date": marts.sales_by_date(lines),
             "normalised/product": conform.conform(products, "product"),
             "normalised/customer": conform.conform(customers, "customer"),
-            "normalised/header": conform.conform(headers, "header"),
-            "normalised/detail": conform.conform(details, "detail"),
+            "normalised/header": conform.conform(cleaning.clean_header(headers, deduplicated=True), "header"),
+            "normalised/detail": conform.conform(cleaning.clean_line(details, deduplicated=True), "detail"),
             "star/dim_date": loaded.dim_date,
             "star/dim_product": loaded.dim_product,
             "star/dim_customer": loaded.dim_customer,
@@ -333,10 +334,9 @@ def reconcile_counts(spark: SparkSession, raw: dict[str, DataFrame], staged: dic
              .select(F.lit(name).alias("check_name"), F.col("expected").cast("bigint"),
                      F.col("actual").cast("bigint"), (F.col("expected") == F.col("actual")).alias("ok"))
              for name, exp, act in checks]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    zones = [f"zones/{spec.name}/{zone}" for spec in SOURCES for zone in ZONES]
+    staging.commit(spark, root, run_id, zones, carried=staging.published_tables(spark, root))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # -- named jobs over a folder of extracts ------------------------------------------------

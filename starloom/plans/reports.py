@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.parse import money
 from starloom.operators import constraints, marts, olap, validation
 from starloom.plans.analytics_sql import run_statement
 from starloom.plans.warehouse import Warehouse
@@ -25,19 +26,19 @@ def _wh(spark, source_dir, **kw) -> Warehouse:
 
 # -- cleaned layer -------------------------------------------------------------
 
+PRODUCT_COLUMNS = ("ProductID", "Name", "ProductNumber", "Color", "StandardCost", "ListPrice",
+                   "Weight", "ProductLine", "SellStartDate", "SellEndDate", "ModifiedDate", "invalid_price")
+CUSTOMER_COLUMNS = ("CustomerID", "PersonID", "StoreID", "TerritoryID", "AccountNumber", "ModifiedDate")
+
+
 def clean_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cleaned catalogue, one row per product."""
-    p = _wh(spark, source_dir).products
-    return p.select("ProductID", "Name", "ProductNumber", "Color", "StandardCost", "ListPrice",
-                    "Weight", "ProductLine", "SellStartDate", "SellEndDate", "ModifiedDate",
-                    "invalid_price")
+    return _wh(spark, source_dir).products.select(*PRODUCT_COLUMNS)
 
 
 def clean_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cleaned customer table, one row per customer."""
-    c = _wh(spark, source_dir).customers
-    return c.select("CustomerID", "PersonID", "StoreID", "TerritoryID", "AccountNumber",
-                    "ModifiedDate")
+    return _wh(spark, source_dir).customers.select(*CUSTOMER_COLUMNS)
 
 
 def sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -215,94 +216,81 @@ def fact_sales(spark, source_dir):
 # -- OLAP operators -----------------------------------------------------------------
 
 def olap_rollup(spark, source_dir):
-    wh = _wh(spark, source_dir)
-    return olap.olap_rollup(wh.fact, wh.dim_date)
+    t = _star(spark, source_dir)
+    return olap.olap_rollup(t["fact_sales"], t["dim_date"])
 
 
 def olap_drilldown(spark, source_dir):
-    wh = _wh(spark, source_dir)
-    return olap.olap_drilldown(wh.fact, wh.dim_date)
+    t = _star(spark, source_dir)
+    return olap.olap_drilldown(t["fact_sales"], t["dim_date"])
 
 
 def olap_slice(spark, source_dir, color: str = "Black"):
-    wh = _wh(spark, source_dir)
-    return olap.olap_slice(wh.fact, wh.dim_product_keys, wh.dim_date, color)
+    t = _star(spark, source_dir)
+    return olap.olap_slice(t["fact_sales"], t["dim_product"], t["dim_date"], color)
 
 
 def olap_dice(spark, source_dir, colors=("Black", "Silver"), years=(2022, 2024),
               online_only: bool = False):
-    wh = _wh(spark, source_dir)
-    return olap.olap_dice(wh.fact, wh.dim_product_keys, wh.dim_date, colors, years, online_only)
+    t = _star(spark, source_dir)
+    return olap.olap_dice(t["fact_sales"], t["dim_product"], t["dim_date"], colors, years, online_only)
 
 
 # -- analytical SQL over the star ----------------------------------------------------
 
-def _star_views(spark, source_dir) -> Warehouse:
-    wh = _wh(spark, source_dir)
-    wh.register_views()
-    return wh
+def _star(spark, source_dir) -> dict[str, DataFrame]:
+    return _wh(spark, source_dir).star_by_id
 
 
 def sql_rollup_daily(spark, source_dir):
-    _star_views(spark, source_dir)
-    return run_statement(spark, "rollup_daily")
+    return run_statement(spark, "rollup_daily", _star(spark, source_dir))
 
 
 def sql_rollup_monthly(spark, source_dir):
-    _star_views(spark, source_dir)
-    return run_statement(spark, "rollup_monthly")
+    return run_statement(spark, "rollup_monthly", _star(spark, source_dir))
 
 
 def sql_rollup_yearly(spark, source_dir):
-    _star_views(spark, source_dir)
-    return run_statement(spark, "rollup_yearly")
+    return run_statement(spark, "rollup_yearly", _star(spark, source_dir))
 
 
 def sql_drill_quarter(spark, source_dir):
-    _star_views(spark, source_dir)
-    return run_statement(spark, "drill_quarter")
+    return run_statement(spark, "drill_quarter", _star(spark, source_dir))
 
 
 def sql_drill_month(spark, source_dir):
-    _star_views(spark, source_dir)
-    return run_statement(spark, "drill_month")
+    return run_statement(spark, "drill_month", _star(spark, source_dir))
 
 
 def sql_drill_day(spark, source_dir, days: int = 30):
-    _star_views(spark, source_dir)
-    return run_statement(spark, "drill_day", days=days)
+    return run_statement(spark, "drill_day", _star(spark, source_dir), days=days)
 
 
 def sql_slice_color(spark, source_dir, color: str = "Black"):
-    _star_views(spark, source_dir)
-    return run_statement(spark, "slice_color", color=color)
+    return run_statement(spark, "slice_color", _star(spark, source_dir), color=color)
 
 
 def sql_slice_product(spark, source_dir, name: str | None = None, product_id: int = 1007):
     """Monthly sales of one product name; by default the name of ``product_id``."""
-    wh = _star_views(spark, source_dir)
+    tables = _star(spark, source_dir)
     if name is None:
-        row = wh.dim_product_keys.where(F.col("product_id") == product_id).select("name").first()
+        row = tables["dim_product"].where(F.col("product_id") == product_id).select("name").first()
         name = row["name"] if row else ""
-    return run_statement(spark, "slice_product", name=name)
+    return run_statement(spark, "slice_product", tables, name=name)
 
 
 def sql_dice(spark, source_dir, colors=("Black", "Silver"), date_from="2022-01-01",
              date_to="2023-12-31", top: int = 20):
-    _star_views(spark, source_dir)
-    return run_statement(spark, "dice", colors=F.array(*[F.lit(c) for c in colors]),
+    return run_statement(spark, "dice", _star(spark, source_dir), colors=F.array(*[F.lit(c) for c in colors]),
                          date_from=date_from, date_to=date_to, top=top)
 
 
 def sql_top_products(spark, source_dir, top: int = 10):
-    _star_views(spark, source_dir)
-    return run_statement(spark, "top_products", top=top)
+    return run_statement(spark, "top_products", _star(spark, source_dir), top=top)
 
 
 def sql_kpis(spark, source_dir):
-    wh = _star_views(spark, source_dir)
+    wh = _wh(spark, source_dir)
     headers, _ = constraints.fk_filter(wh)
-    from starloom.functions.parse import money
-
-    headers.select(money("TotalDue").alias("total_due")).createOrReplaceTempView("loaded_header")
-    return run_statement(spark, "kpis")
+    loaded = headers.select(money("TotalDue").alias("total_due"))
+    return run_statement(spark, "kpis", {**wh.star_by_id, "loaded_header": loaded})

@@ -9,10 +9,10 @@ FROM (
          c.account_number AS customer_account,
          SUM(f.line_total) AS total_sales_exact,
          CAST(SUM(f.order_qty) AS BIGINT) AS total_qty
-  FROM fact_sales f
-  JOIN dim_product p  ON p.product_key = f.product_key
-  JOIN dim_customer c ON c.customer_key = f.customer_key
-  JOIN dim_date d     ON d.date_key = f.date_key
+  FROM {fact_sales} f
+  JOIN {dim_product} p  ON p.product_key = f.product_key
+  JOIN {dim_customer} c ON c.customer_key = f.customer_key
+  JOIN {dim_date} d     ON d.date_key = f.date_key
   WHERE array_contains(:colors, p.color)
     AND d.full_date BETWEEN CAST(:date_from AS DATE) AND CAST(:date_to AS DATE)
     AND f.online_order_flag = 1

@@ -1,10 +1,10 @@
 -- Headline figures over the star and the loaded order headers.
-SELECT (SELECT COUNT(*) FROM dim_product)                          AS total_products,
-       (SELECT COUNT(*) FROM dim_customer)                         AS total_customers,
-       (SELECT COUNT(DISTINCT sales_order_id) FROM fact_sales)     AS total_orders,
-       (SELECT CAST(ROUND(SUM(line_total), 2) AS DOUBLE) FROM fact_sales) AS total_sales,
-       (SELECT CAST(SUM(order_qty) AS BIGINT) FROM fact_sales)     AS total_qty_sold,
+SELECT (SELECT COUNT(*) FROM {dim_product})                          AS total_products,
+       (SELECT COUNT(*) FROM {dim_customer})                         AS total_customers,
+       (SELECT COUNT(DISTINCT sales_order_id) FROM {fact_sales})     AS total_orders,
+       (SELECT CAST(ROUND(SUM(line_total), 2) AS DOUBLE) FROM {fact_sales}) AS total_sales,
+       (SELECT CAST(SUM(order_qty) AS BIGINT) FROM {fact_sales})     AS total_qty_sold,
        (SELECT CAST(ROUND(AVG(list_price), 2) AS DOUBLE)
-          FROM dim_product WHERE list_price > 0)                   AS avg_list_price,
+          FROM {dim_product} WHERE list_price > 0)                   AS avg_list_price,
        (SELECT CAST(ROUND(AVG(total_due), 2) AS DOUBLE)
-          FROM loaded_header)                                      AS avg_order_value
+          FROM {loaded_header})                                      AS avg_order_value

@@ -4,7 +4,7 @@ SELECT d.year,
        CAST(SUM(f.order_qty) AS BIGINT)  AS yearly_total_qty,
        COUNT(DISTINCT f.sales_order_id)  AS yearly_order_count,
        COUNT(DISTINCT f.customer_key)    AS unique_customers
-FROM fact_sales f
-JOIN dim_date d ON d.date_key = f.date_key
+FROM {fact_sales} f
+JOIN {dim_date} d ON d.date_key = f.date_key
 GROUP BY d.year
 ORDER BY d.year

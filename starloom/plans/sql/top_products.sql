@@ -8,8 +8,8 @@ FROM (
          CAST(SUM(f.order_qty) AS BIGINT) AS total_qty,
          COUNT(DISTINCT f.sales_order_id) AS order_count,
          CAST(ROUND(AVG(f.unit_price), 2) AS DOUBLE) AS avg_unit_price
-  FROM fact_sales f
-  JOIN dim_product p ON p.product_key = f.product_key
+  FROM {fact_sales} f
+  JOIN {dim_product} p ON p.product_key = f.product_key
   GROUP BY p.product_id, p.name, p.color, p.product_line
   ORDER BY sales DESC, p.product_id
   LIMIT :top

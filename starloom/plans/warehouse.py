@@ -14,9 +14,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators import cleaning, star, validation
-from starloom.sources.tables import read_sources
-from starloom.specs import ORDER_LINE, PRODUCT, SOURCES
+from starloom.operators import cleaning, constraints, star, validation
+from starloom.sources.tables import read_sources, with_absent_columns
+from starloom.specs import ORDER_LINE, PRODUCT, SOURCE_BY_NAME, SOURCES
 
 
 class Warehouse:
@@ -49,7 +49,11 @@ class Warehouse:
         return {s.name: validation.tag_rows(self.sources[s.name], s.keys) for s in SOURCES}
 
     def kept(self, name: str) -> DataFrame:
-        return validation.kept_rows(self.tagged[name])
+        """First rows of each key, with nulls for columns that are not stored."""
+        spec = SOURCE_BY_NAME[name]
+        if "tagged" in self.__dict__:
+            return with_absent_columns(validation.kept_rows(self.tagged[name]), spec)
+        return cleaning.keep_first(with_absent_columns(self.sources[name], spec), spec.keys)
 
     @cached_property
     def fences(self) -> dict:
@@ -119,25 +123,24 @@ class Warehouse:
     def fact(self) -> DataFrame:
         return star.fact_sales(self.lines, self.dim_product_keys, self.dim_customer)
 
-    def fact_in_calendar(self) -> DataFrame:
-        """Facts joined to their calendar day; facts outside the calendar drop out."""
-        return self.fact.join(self.dim_date, "date_key")
+    @cached_property
+    def star_by_id(self) -> dict[str, DataFrame]:
+        """The star schema with ids as keys, for analyses that show no surrogate keys.
 
-    def register_views(self, prefix: str = "") -> None:
-        """Expose the star and the normalised header table as temporary views."""
-        self.fact.createOrReplaceTempView(f"{prefix}fact_sales")
-        self.dim_product_keys.createOrReplaceTempView(f"{prefix}dim_product")
-        self.dim_customer.createOrReplaceTempView(f"{prefix}dim_customer")
-        self.dim_date.createOrReplaceTempView(f"{prefix}dim_date")
+        Nothing is numbered, so every source is read once.
+        """
+        products = star.dim_product(self.products.drop("_is_outlier"), numbered=False).drop("is_outlier")
+        customers = star.dim_customer(self.customers, numbered=False)
+        return {"fact_sales": star.keyed_lines(self.lines, products, customers), "dim_product": products,
+                "dim_customer": customers, "dim_date": self.dim_date}
 
 
 def normalised_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    """The normalised model's four tables after the foreign-key filter."""
-    from starloom.operators.constraints import fk_filter
-
-    headers, details = fk_filter(wh, include_all_columns=True)
-    return {"product": wh.products, "customer": wh.customers, "header": headers,
-            "detail": details}
+    """The normalised model's four tables, typed, after the foreign-key filter; parents come first."""
+    headers, details = constraints.fk_filter(wh, include_all_columns=True)
+    return {"product": wh.products, "customer": wh.customers,
+            "header": cleaning.clean_header(headers, deduplicated=True),
+            "detail": cleaning.clean_line(details, deduplicated=True)}
 
 
 def stamp(df: DataFrame, run_time) -> DataFrame:

@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.specs import ROW_ORDER, SOURCES, TableSpec
 
@@ -49,12 +50,14 @@ def read_table(spark: SparkSession, path: str, spec: TableSpec | None = None,
                run_time=None, with_order: bool = True) -> DataFrame:
     """Read one stored extract.
 
-    Returns the stored columns (with the spec's schema when a spec is given, so
-    no file footer is read to infer it), ``_source_file``, ``_ingested_at``
+    Returns the stored columns (of the spec when one is given; columns that are
+    not stored stay absent, so checks can find them missing), ``_source_file``, ``_ingested_at``
     (the run time, when given) and ``_row_order`` (table order, 1-based).
     """
-    reader = spark.read.schema(spec.schema) if spec is not None else spark.read
-    df = reader.parquet(path)
+    df = spark.read.parquet(path)
+    if spec is not None:
+        stored = set(df.columns)
+        df = spark.read.schema(StructType([f for f in spec.schema if f.name in stored])).parquet(path)
     if with_order:
         df = with_table_order(df)
     else:
@@ -72,6 +75,12 @@ def read_sources(spark: SparkSession, source_dir: str, run_time=None,
             for spec in specs}
 
 
+def with_absent_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add the spec's columns that a table lacks, as nulls."""
+    absent = [f for f in spec.schema if f.name not in df.columns]
+    return df.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in absent)) if absent else df
+
+
 def read_plain(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A stored table as it is, without order or lineage columns."""
     return spark.read.parquet(table_path(source_dir, name))

@@ -44,6 +44,8 @@ def test_scans_read_only_needed_columns(spark, small):
 
 def test_fact_numbering_is_partitioned(spark, small):
     plan = _plan(reports.fact_sales(spark, small))
-    # Every row-numbering window is partitioned (by position block), never global.
-    for window in re.findall(r"Window \[row_number\(\)[^\n]*", plan):
-        assert "windowspecdefinition(_block" in window, window
+    # Every row-numbering window is partitioned (by position block, or by key to find first rows), never global.
+    windows = re.findall(r"Window \[row_number\(\)[^\n]*", plan)
+    assert any("windowspecdefinition(_block" in w for w in windows)
+    for window in windows:
+        assert re.search(r"windowspecdefinition\((_block|ProductID|CustomerID|SalesOrderID)#\d+L?, ", window), window

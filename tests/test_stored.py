@@ -47,7 +47,7 @@ def without_names(spark, odd, tmp_path):
 def test_absent_columns_are_reported_and_cleaned_as_null(spark, without_names):
     row = reports.validate_all(spark, without_names).where("table_name = 'product'").first()
     assert (row.missing_columns, row.schema_passed) == (1, False)
-    failed = quality.dq_suite(spark, without_names).where("rule_type = 'column_exists' AND NOT passed").collect()
+    failed = quality.dq_suite(spark, without_names).where("rule_type = 'COLUMN_EXISTS' AND NOT passed").collect()
     assert [(r.table_name, r.actual_value) for r in failed] == [("product", 0.0)]
     products = reports.clean_product(spark, without_names)
     assert products.count() > 0 and products.where(F.coalesce("Name", F.col("Weight").cast("string")).isNotNull()).isEmpty()

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans import quality, reports, stored
+from starloom.plans import quality, refresh, reports, stored
 from starloom.plans.refresh import warehouse_root
 from starloom.sources import staging
 
@@ -51,3 +51,13 @@ def test_absent_columns_are_reported_and_cleaned_as_null(spark, without_names):
     assert [(r.table_name, r.actual_value) for r in failed] == [("product", 0.0)]
     products = reports.clean_product(spark, without_names)
     assert products.count() > 0 and products.where(F.coalesce("Name", F.col("Weight").cast("string")).isNotNull()).isEmpty()
+
+
+def test_zones_written_alone_are_published_beside_earlier_tables(spark, odd, tmp_path):
+    root = str(tmp_path)
+    spark.range(3).write.parquet(staging.layer_path(root, "first", "star", "dim_date"))
+    staging.commit(spark, root, "first", ["star/dim_date"])
+    sizes = {(r.table_name, r.zone): r.row_count for r in refresh.stage_zones(spark, odd, root).collect()}
+    assert len(sizes) == 16
+    assert all(staging.read_published(spark, root, "zones", f"{t}/{z}").count() == n for (t, z), n in sizes.items())
+    assert staging.read_published(spark, root, "star", "dim_date").count() == 3

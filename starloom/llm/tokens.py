@@ -70,6 +70,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray  # words of text i are bounds[i] to bounds[i + 1]
+    beginnings: list[tuple[np.ndarray, np.ndarray]]  # for each asked size: hashes, and the indexes of their words
 
     @property
     def counts(self) -> np.ndarray:
@@ -97,8 +98,11 @@ class Chunk:
     data: np.ndarray
     bounds: np.ndarray
 
-    def words(self, kind: str, lower: bool = False) -> Words:
-        """Words of a kind (``space``: between blanks; ``letters``: digits, letters, non-ASCII)."""
+    def words(self, kind: str, lower: bool = False, beginnings: tuple[int, ...] = ()) -> Words:
+        """Words of a kind (``space``: between blanks; ``letters``: digits, letters, non-ASCII).
+
+        ``beginnings`` asks for the first so many characters of every word that has them.
+        """
         inside = _IS_WORD[kind][self.data]
         n = len(inside)
         before, after = np.zeros(n, bool), np.zeros(n, bool)
@@ -111,8 +115,17 @@ class Chunk:
         sums = np.zeros(n + 1, np.uint64)
         data = _LOWER[self.data] if lower else self.data
         np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, n), out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, n + 1)[starts])
-        return Words(hashes, starts, ends, np.searchsorted(starts, self.bounds))
+        scale = _powers(_INVERSE, n + 1)[starts]
+        hashes = mix((sums[ends] - sums[starts]) * scale)
+        found = []
+        if beginnings:
+            heads = np.append(np.flatnonzero((self.data & 0xC0) != 0x80), np.full(max(beginnings) + 1, n))
+            first = np.searchsorted(heads, starts)
+            for size in beginnings:
+                to = heads[first + size]
+                own = np.flatnonzero(to <= ends)
+                found.append((mix((sums[to[own]] - sums[starts[own]]) * scale[own], size), own))
+        return Words(hashes, starts, ends, np.searchsorted(starts, self.bounds), found)
 
 
 def chunks(texts: pa.Array | pa.ChunkedArray, max_bytes: int = CHUNK_BYTES,

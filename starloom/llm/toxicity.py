@@ -1,10 +1,13 @@
 """Toxicity scores by a factorization machine over hashed terms.
 
-Each document is the set of its lower-cased words, hashed into ``2**BITS`` terms.  The
-model adds a weight for each term and, for each pair of terms, the product of their factor
+Each document is the set of its lower-cased words and of their beginnings, so that all forms
+of a word count together, hashed into ``2**BITS`` terms.  The model adds a weight for each term and, for each pair of terms, the product of their factor
 vectors; so an insult can count for more beside a group's name than either does alone.
 Both are trained by proximal gradient steps that keep uninformative terms at exactly zero.
 So the words of a long clean text add nothing to its score, whatever its length.
+
+What a term needs to count is a number of documents, not a share of them: the more labels
+there are, the rarer the terms that are learned.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from starloom.llm.tokens import Words, chunks
 
 BITS = 18
 FACTORS = 4
+BEGINNINGS = (3, 4, 5, 6, 7, 8)
 
 
 @dataclass
@@ -46,12 +50,15 @@ class FactorizationMachine:
 
 def _terms(words: Words, active: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct terms of each text, of the active ones if given."""
-    terms = (words.hashes >> np.uint64(64 - BITS)).astype(np.int64)
-    docs = np.repeat(np.arange(len(words.counts)), words.counts)
-    if active is not None:
-        used = active[terms]
-        terms, docs = terms[used], docs[used]
-    pairs = np.unique((docs << BITS) | terms)
+    of_word = np.repeat(np.arange(len(words.counts)), words.counts)
+    pairs = []
+    for hashes, docs in [(words.hashes, of_word), *((h, of_word[own]) for h, own in words.beginnings)]:
+        terms = (hashes >> np.uint64(64 - BITS)).astype(np.int64)
+        if active is not None:
+            used = active[terms]
+            terms, docs = terms[used], docs[used]
+        pairs.append((docs << BITS) | terms)
+    pairs = np.unique(np.concatenate(pairs))
     return pairs >> BITS, pairs & ((1 << BITS) - 1)
 
 
@@ -59,33 +66,68 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", text_col
           id_col: str = "doc_id", most_rows: int = 10_000) -> FactorizationMachine:
     """Learn from at most ``most_rows`` labelled documents, taken by a hash of their id.
 
-    ``labels`` has the id and a 0/1 label; rows with a null label are left out.
+    ``labels`` has the id and a 0/1 label; rows with a null label are left out.  A quarter of
+    the rows decides how strict to be with rare terms; then all of them are learned from.
     """
     chosen = sample(labels.where(F.col(label_col).isNotNull()).select(id_col, label_col), id_col, most_rows)
-    rows = (docs.select(id_col, text_col).join(chosen, id_col).select(F.col(label_col).cast("int"), text_col)
-            .mapInArrow(_term_sets, "label int, terms binary").collect())
+    aside = F.pmod(F.xxhash64(F.lit("aside"), id_col), F.lit(4)) == 0
+    rows = (docs.select(id_col, text_col).join(chosen, id_col).select(F.col(label_col).cast("int"), text_col, aside)
+            .mapInArrow(_term_sets, "label int, terms binary, aside boolean").collect())
     y = np.array([r["label"] for r in rows], float)
     sets = [np.frombuffer(r["terms"], np.int32) for r in rows]
     if not len(y):
         return FactorizationMachine(0.0, np.zeros(1 << BITS), np.zeros((1 << BITS, FACTORS)))
-    return _fit(np.repeat(np.arange(len(y)), [len(s) for s in sets]), np.concatenate(sets).astype(np.int64), y)
+    return _fit_best(np.repeat(np.arange(len(y)), [len(s) for s in sets]), np.concatenate(sets), y,
+                     np.array([r["aside"] for r in rows]))
 
 
 def _term_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = []
         for part in chunks(batch.column(1)):
-            docs, terms = _terms(part.words("letters", lower=True))
+            docs, terms = _terms(part.words("letters", True, BEGINNINGS))
             cuts = np.searchsorted(docs, np.arange(1, part.high - part.low))
             sets += [x.tobytes() for x in np.split(terms.astype(np.int32), cuts)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["label", "terms"])
-
-
-def _fit(docs: np.ndarray, terms: np.ndarray, y: np.ndarray, steps: int = 200, rate: float = 0.3,
-         sparse: float = 2e-3) -> FactorizationMachine:
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary()), batch.column(2)],
+                                         names=["label", "terms", "aside"])
+
+
+def _fit_best(docs: np.ndarray, terms: np.ndarray, y: np.ndarray, aside: np.ndarray) -> FactorizationMachine:
+    """Fit all rows, as strictly as suits the rows ``aside`` best when only the others are learned from."""
+    number = np.where(aside, np.cumsum(aside), np.cumsum(~aside)) - 1
+    own = aside[docs]
+    test, learn = (number[docs[own]], terms[own]), (number[docs[~own]], terms[~own])
+    loss = {}
+    if len(set(y[aside])) == len(set(y[~aside])) == 2:
+        evidence = _evidence(*learn, y[~aside])
+        for least in (1.0, 0.7, 0.5):
+            known = evidence >= least
+            left, right = known[learn[1]], known[test[1]]
+            for penalty in (5.0, 2.0, 1.0, 0.5, 0.2):
+                model = _fit(learn[0][left], learn[1][left], y[~aside], penalty)
+                wrong = model.logits(test[0][right], test[1][right], int(aside.sum())) * (1 - 2 * y[aside])
+                loss[least, penalty] = np.logaddexp(0, wrong).mean()
+    least, penalty = min(loss, key=loss.get, default=(1.0, 2.0))
+    left = (_evidence(docs, terms, y) >= least)[terms]
+    return _fit(docs[left], terms[left], y, penalty)
+
+
+def _evidence(docs: np.ndarray, terms: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """How far the labels of each term's documents are from chance; chance alone takes about one term to 1."""
+    often, toxic = np.bincount(terms, minlength=1 << BITS), np.bincount(terms, y[docs], 1 << BITS)
+    total = np.zeros(1 << BITS)
+    for part, share in ((toxic, y.mean()), (often - toxic, 1 - y.mean())):
+        some = part > 0
+        total[some] += part[some] * np.log(part[some] / often[some] / share)
+    return total / np.log(max(3, np.count_nonzero(often > 2)))
+
+
+def _fit(docs: np.ndarray, terms: np.ndarray, y: np.ndarray, penalty: float, steps: int = 200,
+         rate: float = 0.3) -> FactorizationMachine:
+    """``penalty`` is the number of documents by which a term must be off to get a weight."""
     n = len(y)
-    often = np.bincount(terms, minlength=1 << BITS)
-    kept = np.flatnonzero(often >= max(3, n // 500))  # rarer terms cannot be told from chance
+    sparse = penalty / max(1, n)
+    kept = np.unique(terms)
     number = np.full(1 << BITS, -1)
     number[kept] = np.arange(len(kept))
     docs, x = docs[number[terms] >= 0], number[terms][number[terms] >= 0]
@@ -127,7 +169,7 @@ def score(docs: DataFrame, model: FactorizationMachine, text_col: str = "text",
         for batch in batches:
             scores = [np.empty(0)]
             for part in chunks(batch.column(1)):
-                found = _terms(part.words("letters", lower=True), model.active)
+                found = _terms(part.words("letters", True, BEGINNINGS), model.active)
                 scores.append(1 / (1 + np.exp(-np.clip(model.logits(*found, part.high - part.low), -30, 30))))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(scores))],
                                              names=[batch.schema.names[0], "score"])

@@ -201,6 +201,24 @@ def test_classifiers_on_documents_they_have_not_seen(spark):
     assert {found[i] for i in (1000, 1001, 1002)} == {"und"}
 
 
+def test_rare_and_inflected_insults_are_learned(spark):
+    """Texts made up for the test: one insult stands in 1 of 600, the other never twice in the same form."""
+    rng = np.random.default_rng(6)
+    docs = []
+    for i in range(6000):
+        own = words(rng, 8).split()
+        if i % 600 == 0:
+            own[3] = "vermin"
+        elif i % 100 == 50:
+            own[3] = f"grobé{''.join(rng.choice(list('aeinrst'), 7))}"
+        docs.append((i, " ".join(own), int(own[3][0] in "vg")))
+    new = [(6000, "w1 w2 vermin w3", None), (6001, "w4 grobézzz w5", None), (6002, "w6 w7 w8", None)]
+    docs = spark.createDataFrame(docs + new, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs, docs.select("doc_id", "toxic"))
+    scores = {r.doc_id: r.score for r in toxicity.score(docs.where("doc_id >= 6000"), model).collect()}
+    assert scores[6000] >= 0.7 and scores[6001] >= 0.7 and scores[6002] < 0.1
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id string, text string")

@@ -18,8 +18,14 @@ from starloom.sources.tables import read_plain
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without a letter."""
-    found = language.identify(docs, language.train(docs))
+    """Drop documents in which no language can be told: null texts and texts without a letter.
+
+    The same holds if no document has a known language to learn from.
+    """
+    network = language.train(docs)
+    if not network.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, network)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 

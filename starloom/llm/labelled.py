@@ -14,3 +14,10 @@ def fold(id_col: str, folds: int) -> Column:
 def sample(rows: DataFrame, id_col: str, most: int) -> DataFrame:
     """At most ``most`` rows, the same ones each time, small enough to broadcast."""
     return F.broadcast(rows.orderBy(F.xxhash64(id_col), id_col).limit(most))
+
+
+def sample_evenly(rows: DataFrame, id_col: str, group_col: str, most: int) -> DataFrame:
+    """Ids of at most ``most`` rows as ``sample`` gives them, as many of each group as far as it has them."""
+    sizes = F.broadcast(rows.groupBy(group_col).agg(F.count(F.lit(1)).alias("group_rows")))
+    rank = (F.xxhash64(id_col) / F.lit(2.0 ** 64) + 0.5) * F.col("group_rows")  # about the row's place in its group
+    return F.broadcast(rows.join(sizes, group_col).orderBy(rank, id_col).limit(most).select(id_col))

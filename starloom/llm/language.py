@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from starloom.llm.labelled import sample
+from starloom.llm.labelled import sample_evenly
 from starloom.llm.tokens import chunks
 
 SEGMENT = 32
@@ -102,9 +102,12 @@ def _segments(part) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", id_col: str = "doc_id",
           most_rows: int = 4_000, steps: int = 250) -> Network:
-    """Learn from at most ``most_rows`` documents with a language, taken by a hash of their id."""
+    """Learn from at most ``most_rows`` documents with a language, taken by a hash of their id.
+
+    Every language gives as many as far as it has them, so that rare ones are learned too.
+    """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    chosen = sample(known.select(id_col), id_col, most_rows)
+    chosen = sample_evenly(known.select(id_col, lang_col), id_col, lang_col, most_rows)
     rows = (known.join(chosen, id_col, "left_semi").select(lang_col, text_col)
             .mapInArrow(_some_segments, "lang string, segments binary").collect())
     network = Network(sorted({r["lang"] for r in rows}))

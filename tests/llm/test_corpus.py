@@ -219,6 +219,11 @@ def test_rare_and_inflected_insults_are_learned(spark):
     assert scores[6000] >= 0.7 and scores[6001] >= 0.7 and scores[6002] < 0.1
 
 
+def test_rare_languages_are_learned(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "'some text' AS text", "if(id IN (7, 4000), 'rare', if(id % 3 = 0, 'aa', 'bb')) AS lang")
+    assert language.train(docs, most_rows=60, steps=1).languages == ["aa", "bb", "rare"]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id string, text string")

@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from starloom.llm.fmindex import FMIndex
 from starloom.llm.tokens import Chunk, Words, chunks, without
 
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_col: str = "text",

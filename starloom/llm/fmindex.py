@@ -23,10 +23,10 @@ class FMIndex:
         self.bits = max(1, int(symbols.max()).bit_length())
         for bit in range(self.bits - 1, -1, -1):
             ones = (last >> bit) & 1
-            before = np.concatenate([[0], np.cumsum(ones)])
+            before = np.concatenate([[0], np.cumsum(ones)]).astype(np.int32)
             self.levels.append((bit, before, n - before[-1]))
             last = np.concatenate([last[ones == 0], last[ones == 1]])
-        self.sampled = np.where(self.order % SAMPLE == 0, self.order, -1)
+        self.sampled = np.where(self.order % SAMPLE == 0, self.order, -1).astype(np.int32)
         self.order = None
 
     def rank(self, symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:

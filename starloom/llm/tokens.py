@@ -43,12 +43,16 @@ _BYTE_VALUES = np.random.Generator(np.random.PCG64(20)).integers(1, 1 << 63, 256
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    have = _POWERS.get(base)
-    if have is None or len(have) < n:
-        have = np.full(max(n, CHUNK_BYTES + 1), base, dtype=np.uint64)
-        have[0] = 1
-        _POWERS[base] = have = np.multiply.accumulate(have)
-    return have[:n]
+    """The powers 0 to ``n - 1``; a worker keeps no table longer than usual chunks need."""
+    size = CHUNK_BYTES + 1
+    if base not in _POWERS:
+        table = np.full(size, base, dtype=np.uint64)
+        table[0] = 1
+        _POWERS[base] = np.multiply.accumulate(table)
+    if n <= size:
+        return _POWERS[base][:n]
+    scale = np.array([pow(base, size * k, 1 << 64) for k in range(-(-n // size))], np.uint64)
+    return (scale[:, None] * _POWERS[base]).ravel()[:n]
 
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:

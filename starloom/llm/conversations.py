@@ -225,16 +225,21 @@ def _between(table: pa.Table) -> pa.Table:
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
-    for i in range(len(batch)):  # a row can hold thousands of texts
-        yield batch.slice(i, 1).to_pylist()[0]
+    for i in range(0, len(batch), 16):  # few at a time, since a row can hold thousands of texts
+        yield from batch.slice(i, 16).to_pylist()
 
 
 def _apply(schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            done, size = [], 0
             for row in _rows(batch):
-                found = {"conv": row["conv"], "piece": row["piece"], **_repaired(row)}
-                yield pa.RecordBatch.from_pylist([found], schema=schema)
+                done.append({"conv": row["conv"], "piece": row["piece"], **_repaired(row)})
+                size += len(row["texts"])
+                if size >= 1000:
+                    yield pa.RecordBatch.from_pylist(done, schema=schema)
+                    done, size = [], 0
+            yield pa.RecordBatch.from_pylist(done, schema=schema)
     return run
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import contamination, fingerprint, language, licences, mixing, near, quality, repeats, toxicity, urls
+from starloom.llm import (contamination, fingerprint, language, licences, mixing, near, phrases, quality, repeats, toxicity,
+                          urls)
 from starloom.llm.labelled import fold
 from starloom.llm.neighbours import with_next
 from starloom.session import new_run_folder
@@ -91,3 +92,8 @@ def edit_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
     return both.selectExpr("doc_id", "n_chars", "sha2(edited, 256) AS edited_sha256", "fingerprint", "edited_fingerprint",
                            f"{fingerprint.likeness('fingerprint', 'edited_fingerprint')} AS near_edited",
                            f"{fingerprint.likeness('fingerprint', 'next_fingerprint')} AS near_next")
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per language: the 2,000 phrases of two or three words that belong together most."""
+    return phrases.collocations(read_plain(spark, source_dir, "documents"), least=10, cover_percent=50, top=2000)

@@ -30,6 +30,9 @@ def _word_bytes(kind: str) -> np.ndarray:
     if kind == "space":  # everything between blanks
         table[:] = True
         table[[0x20, *range(0x09, 0x0E)]] = False
+    elif kind == "clauses":  # everything between blanks and the marks that end a clause
+        table[:] = True
+        table[[0x20, *range(0x09, 0x0E), *b".,;:!?"]] = False
     else:  # "letters": digits, letters and everything beyond ASCII
         table[0x80:] = True
         table[0x30:0x3A] = True
@@ -38,7 +41,7 @@ def _word_bytes(kind: str) -> np.ndarray:
     return table
 
 
-_IS_WORD = {kind: _word_bytes(kind) for kind in ("space", "letters")}
+_IS_WORD = {kind: _word_bytes(kind) for kind in ("space", "letters", "clauses")}
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20)).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -103,7 +106,8 @@ class Chunk:
     bounds: np.ndarray
 
     def words(self, kind: str, lower: bool = False, beginnings: tuple[int, ...] = ()) -> Words:
-        """Words of a kind (``space``: between blanks; ``letters``: digits, letters, non-ASCII).
+        """Words of a kind (``space``: between blanks; ``clauses``: between blanks
+        and ``.,;:!?``; ``letters``: digits, letters, non-ASCII).
 
         ``beginnings`` asks for the first so many characters of every word that has them.
         """

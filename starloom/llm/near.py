@@ -28,15 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import components
-from starloom.llm.tokens import Words, chunks, mix
+from starloom.llm.tokens import chunks, mix, shingle_sets, shingles
 from starloom.session import new_run_folder
 from starloom.sources.staging import stage
 
 BANDS, ROWS = 32, 5
 SIZE = BANDS * ROWS
 YARDSTICKS = 64  # members of a group that tell which of its shingles are common
-_DOC_BITS = np.uint64(10)  # a chunk has at most 1,024 texts
-_HASH_BITS = np.uint64(54)
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -108,33 +106,11 @@ _PAIR = "a long, b long"
 _START = "node long, centre long, label long, outside boolean, n long, place long, shingle long"
 
 
-def _shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct shingles of all texts in order of text: hashes, texts, and first index of each text."""
-    hashes, first = words.runs(n)
-    doc = np.searchsorted(words.bounds, first, side="right") - 1
-    short = np.flatnonzero((words.counts > 0) & (words.counts < n))
-    if len(short):
-        hashes, doc = np.concatenate([hashes, _whole(words, short)]), np.concatenate([doc, short])
-    packed = np.sort((doc.astype(np.uint64) << _HASH_BITS) | (hashes >> _DOC_BITS))
-    if len(packed):
-        packed = packed[np.append(True, packed[1:] != packed[:-1])]
-    doc = (packed >> _HASH_BITS).astype(np.int64)
-    return packed & ((np.uint64(1) << _HASH_BITS) - np.uint64(1)), doc, np.searchsorted(doc, np.arange(len(words.bounds)))
-
-
-def _whole(words: Words, texts: np.ndarray) -> np.ndarray:
-    """One hash for all words of each text, in their order."""
-    place = np.arange(len(words.hashes)) - np.repeat(words.bounds[:-1], words.counts)
-    values = words.hashes * (mix(place.astype(np.uint64), 8) | np.uint64(1))
-    total = np.concatenate([[np.uint64(0)], np.cumsum(values)])
-    return mix(total[words.bounds[texts + 1]] - total[words.bounds[texts]])
-
-
 def _sketch(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch.column(1)):
-                hashes, doc, bounds = _shingles(part.words("space", lower=True), shingle)
+                hashes, doc, bounds = shingles(part.words("space", lower=True), shingle)
                 n = part.high - part.low
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes, seed))]) for seed in (1, 2)]
                 sets = [(s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums]
@@ -180,20 +156,11 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, shingle: int, percent: int) -
     return both.mapInArrow(_compare(shingle, percent), _PAIR)
 
 
-def _sets(column: pa.Array, shingle: int) -> list[np.ndarray]:
-    """The distinct shingles of each text, in ascending order."""
-    own = []
-    for part in chunks(column):
-        hashes, _, bounds = _shingles(part.words("space", lower=True), shingle)
-        own += np.split(hashes, bounds[1:-1])
-    return own
-
-
 def _spread(shingle: int):
     """One row for each distinct shingle of a text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, own in zip(batch.column(0), _sets(batch.column(1), shingle)):
+            for key, own in zip(batch.column(0), shingle_sets(batch.column(1), shingle)):
                 yield pa.RecordBatch.from_arrays([pa.repeat(key, len(own)), pa.array(own.view(np.int64))],
                                                  names=["centre", "shingle"])
     return run
@@ -204,7 +171,7 @@ def _starts(shingle: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first, sizes = [], []
-            for own, common in zip(_sets(batch.column(4), shingle), batch.column(5)):
+            for own, common in zip(shingle_sets(batch.column(4), shingle), batch.column(5)):
                 often = np.isin(own, common.values.to_numpy().view(np.uint64) if common.is_valid else own[:0])
                 first.append(np.concatenate([own[~often], own[often]])[:len(own) * (100 - percent) // 100 + 1])
                 sizes.append(len(own))
@@ -223,7 +190,7 @@ def _compare(shingle: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alike = []
-            for x, y in zip(_sets(batch.column(2), shingle), _sets(batch.column(3), shingle)):
+            for x, y in zip(shingle_sets(batch.column(2), shingle), shingle_sets(batch.column(3), shingle)):
                 shared = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
                 alike.append(shared > 0 and 100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], names=["a", "b"]).filter(pa.array(alike, pa.bool_()))

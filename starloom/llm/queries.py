@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import (contamination, fingerprint, language, licences, mixing, near, phrases, quality, repeats, toxicity,
-                          urls)
+from starloom.llm import (contamination, fingerprint, language, licences, mixing, near, phrases, quality, repeats, similar,
+                          toxicity, urls)
 from starloom.llm.labelled import fold
 from starloom.llm.neighbours import with_next
 from starloom.session import new_run_folder
@@ -97,3 +97,8 @@ def edit_likeness(spark: SparkSession, source_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per language: the 2,000 phrases of two or three words that belong together most."""
     return phrases.collocations(read_plain(spark, source_dir, "documents"), least=10, cover_percent=50, top=2000)
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: distinct runs of five words, and the smallest document it is linked with by 80 % shared runs."""
+    return similar.similar_sets(read_plain(spark, source_dir, "documents"), shingle=5, percent=80)

@@ -20,6 +20,8 @@ CHUNK_ROWS = 1024
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _POWERS: dict[int, np.ndarray] = {}
+_DOC_BITS = np.uint64(10)  # a chunk has at most 1,024 texts
+_HASH_BITS = np.uint64(54)
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -155,6 +157,37 @@ def chunks(texts: pa.Array | pa.ChunkedArray, max_bytes: int = CHUNK_BYTES,
         low = high
 
 
+def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of all texts in order of text: hashes, texts, and first index of each text."""
+    hashes, first = words.runs(n)
+    doc = np.searchsorted(words.bounds, first, side="right") - 1
+    short = np.flatnonzero((words.counts > 0) & (words.counts < n))
+    if len(short):
+        hashes, doc = np.concatenate([hashes, _whole(words, short)]), np.concatenate([doc, short])
+    packed = np.sort((doc.astype(np.uint64) << _HASH_BITS) | (hashes >> _DOC_BITS))
+    if len(packed):
+        packed = packed[np.append(True, packed[1:] != packed[:-1])]
+    doc = (packed >> _HASH_BITS).astype(np.int64)
+    return packed & ((np.uint64(1) << _HASH_BITS) - np.uint64(1)), doc, np.searchsorted(doc, np.arange(len(words.bounds)))
+
+
+def _whole(words: Words, texts: np.ndarray) -> np.ndarray:
+    """One hash for all words of each text, in their order."""
+    place = np.arange(len(words.hashes)) - np.repeat(words.bounds[:-1], words.counts)
+    values = words.hashes * (mix(place.astype(np.uint64), 8) | np.uint64(1))
+    total = np.concatenate([[np.uint64(0)], np.cumsum(values)])
+    return mix(total[words.bounds[texts + 1]] - total[words.bounds[texts]])
+
+
+def shingle_sets(column: pa.Array, shingle: int) -> list[np.ndarray]:
+    """The distinct shingles of each text, in ascending order."""
+    own = []
+    for part in chunks(column):
+        hashes, _, bounds = shingles(part.words("space", lower=True), shingle)
+        own += np.split(hashes, bounds[1:-1])
+    return own
+
+
 def without(text: bytes, gone: np.ndarray, starts: np.ndarray) -> bytes:
     """The text without some words; each takes the blanks up to the next word along."""
     edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from starloom.llm.fmindex import FMIndex
-from starloom.llm.tokens import Chunk, Words, chunks, without
+from starloom.llm.tokens import Chunk, Words, chunks, lean, without
 
 SHARD_BYTES = 1 << 20
 
@@ -101,7 +101,7 @@ class _Phrases:
 
 def _search(phrases: _Phrases, text_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in lean(batches):
             hit, items = [], []
             for part in chunks(batch.column(text_col), SHARD_BYTES, 1 << 16) if len(batch) else ():
                 places, owners = _occurrences(phrases, part)
@@ -163,7 +163,7 @@ def _words(part: Chunk) -> Words:
 
 def _cut(text_col: str, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in lean(batches):
             text, hits = batch.column(text_col), batch.column("_hit")
             n_words, n_hit, clean = [], [], []
             for part in chunks(text):

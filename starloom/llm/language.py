@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from starloom.llm.labelled import sample_evenly
-from starloom.llm.tokens import chunks
+from starloom.llm.tokens import chunks, lean
 
 SEGMENT = 32
 UNITS = 8
@@ -131,7 +131,7 @@ def train(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", id_co
 
 def _some_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Up to 16 segments, evenly spread over the text, to learn from."""
-    for batch in batches:
+    for batch in lean(batches):
         out = []
         for part in chunks(batch.column(1)):
             data, _, doc = _segments(part)
@@ -150,7 +150,7 @@ def identify(docs: DataFrame, network: Network, text_col: str = "text") -> DataF
     docs = docs.drop("lang_pred", "lang_score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in lean(batches):
             names, scores = [], []
             for part in chunks(batch.column(text_col)):
                 n = part.high - part.low

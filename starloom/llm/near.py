@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import components
-from starloom.llm.tokens import chunks, mix, shingle_sets, shingles
+from starloom.llm.tokens import chunks, lean, mix, shingle_sets, shingles
 from starloom.session import new_run_folder
 from starloom.sources.staging import stage
 
@@ -108,7 +108,7 @@ _START = "node long, centre long, label long, outside boolean, n long, place lon
 
 def _sketch(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in lean(batches):
             for part in chunks(batch.column(1)):
                 hashes, doc, bounds = shingles(part.words("space", lower=True), shingle)
                 n = part.high - part.low
@@ -159,7 +159,7 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, shingle: int, percent: int) -
 def _spread(shingle: int):
     """One row for each distinct shingle of a text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in lean(batches):
             for key, own in zip(batch.column(0), shingle_sets(batch.column(1), shingle)):
                 yield pa.RecordBatch.from_arrays([pa.repeat(key, len(own)), pa.array(own.view(np.int64))],
                                                  names=["centre", "shingle"])
@@ -169,7 +169,7 @@ def _spread(shingle: int):
 def _starts(shingle: int, percent: int):
     """The first shingles of each set: as many as a set alike enough could lack, and one more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in lean(batches):
             first, sizes = [], []
             for own, common in zip(shingle_sets(batch.column(4), shingle), batch.column(5)):
                 often = np.isin(own, common.values.to_numpy().view(np.uint64) if common.is_valid else own[:0])
@@ -188,7 +188,7 @@ def _starts(shingle: int, percent: int):
 
 def _compare(shingle: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in lean(batches):
             alike = []
             for x, y in zip(shingle_sets(batch.column(2), shingle), shingle_sets(batch.column(3), shingle)):
                 shared = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))

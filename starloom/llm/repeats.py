@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starloom.llm.keyed import PACKED, FirstSeen, pack, unpack
-from starloom.llm.tokens import CHUNK_BYTES, chunks, without
+from starloom.llm.tokens import CHUNK_BYTES, chunks, lean, without
 
 PACK_BYTES = 8 << 20
 PENDING = 1 << 19
@@ -101,7 +101,7 @@ def _pack(hashes, keys, places, buckets: int, width: type, kinds=0) -> Iterator[
 def _gathered(batches: Iterator[pa.RecordBatch]):
     """Chunks of texts with their keys, in groups of about ``PACK_BYTES``."""
     keys, parts, size = [], [], 0
-    for batch in batches:
+    for batch in lean(batches):
         key = np.asarray(batch.column(0))
         for part in chunks(batch.column(1)):
             keys.append(key[part.low:part.high]), parts.append(part)
@@ -164,7 +164,7 @@ class _Pending:
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
+    for batch in lean(batches):
         for i in range(len(batch)):
             yield {name: batch.column(k)[i].as_py() for k, name in enumerate(batch.schema.names)}
 
@@ -219,7 +219,7 @@ def _marks(words, places: pa.Array, low: int, high: int, before: int, after: int
 
 def _windows(window: int, block: int, buckets: int, text_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in lean(batches):
             keys, places = np.asarray(batch.column("_row_key")), batch.column("_places")
             found = []
             for part in chunks(batch.column(text_col)):
@@ -239,7 +239,7 @@ def _windows(window: int, block: int, buckets: int, text_col: str):
 
 def _cut(window: int, text_col: str, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in lean(batches):
             places, text = batch.column("_places"), batch.column(text_col)
             n_words, n_removed, kept, digests = [], [], [], []
             for part in chunks(text):

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import components
-from starloom.llm.tokens import chunks, mix, shingle_sets, shingles
+from starloom.llm.tokens import chunks, lean, mix, shingle_sets, shingles
 from starloom.session import new_run_folder
 from starloom.sources.staging import stage
 
@@ -117,7 +117,7 @@ def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _sum_up(shingle: int):
     """Size of each set and two sums over it that tell it from all others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in lean(batches):
             for part in chunks(batch.column(1)) if len(batch) else ():
                 hashes, _, bounds = shingles(part.words("space", lower=True), shingle)
                 sums = [np.append(np.uint64(0), np.cumsum(mix(hashes, seed))) for seed in (1, 2)]
@@ -163,7 +163,7 @@ def _common(texts: DataFrame, shingle: int) -> np.ndarray:
 def _first_shingles(shingle: int, percent: int, common: np.ndarray):
     """Of each set, rare ones first, as many shingles as a set alike enough could lack, and one more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in lean(batches):
             ids = batch.column(0).to_numpy()
             for part in chunks(batch.column(1)) if len(batch) else ():
                 hashes, doc, bounds = shingles(part.words("space", lower=True), shingle)
@@ -201,7 +201,7 @@ def _alike(shared: int, n: int, other_n: int, percent: int) -> bool:
 def _relate(shingle: int, percent: int):
     """Of pairs of texts those alike enough, with the shingles that only one of them has."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in lean(batches):
             found, plus, minus = [], [], []
             for i, (x, y) in enumerate(zip(shingle_sets(batch.column(2), shingle), shingle_sets(batch.column(3), shingle))):
                 own = x[~_inside(x, y)]
@@ -223,7 +223,7 @@ def _derive(shingle: int, percent: int):
     """Count what ``b`` and ``z`` share once; for each ``a`` like ``b`` it follows from where those two differ."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, answers = None, []
-        for batch in batches:
+        for batch in lean(batches):
             sets = zip(shingle_sets(batch.column(5), shingle), shingle_sets(batch.column(6), shingle))
             found = []
             for b, z, a, plus, minus, (x, y) in zip(*(batch.column(i).to_pylist() for i in range(5)), sets):

@@ -8,6 +8,7 @@ any two tasks agree on them.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -188,6 +189,22 @@ def shingle_sets(column: pa.Array, shingle: int) -> list[np.ndarray]:
     return own
 
 
+def lean(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of few rows, so that what is made of long texts stays small.
+
+    At the end freed memory goes back to the system: Python workers wait for further tasks,
+    and what each of them holds counts against the memory of its executor.
+    """
+    for batch in batches:
+        for low in range(0, len(batch), rows):
+            yield batch.slice(low, rows)
+    batch = None
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def without(text: bytes, gone: np.ndarray, starts: np.ndarray) -> bytes:
     """The text without some words; each takes the blanks up to the next word along."""
     edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))

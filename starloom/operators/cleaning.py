@@ -79,8 +79,8 @@ def keep_first(df: DataFrame, keys, order_col: str = ROW_ORDER) -> DataFrame:
             .where("_first = 1").drop("_first"))
 
 
-def clean_columns(df: DataFrame, spec: TableSpec, parsers: dict) -> DataFrame:
-    """Trim every text column of the spec and apply the per-column parsers.
+def clean_columns(df: DataFrame, spec: TableSpec, parsers: dict, trim: bool = True) -> DataFrame:
+    """Trim every text column of the spec (unless told not to) and apply the per-column parsers.
 
     One projection for the whole table; columns the spec does not know pass
     through unchanged.
@@ -91,7 +91,7 @@ def clean_columns(df: DataFrame, spec: TableSpec, parsers: dict) -> DataFrame:
         q = ident(name)
         if name in parsers:
             exprs.append(f"{parsers[name](q)} AS {q}")
-        elif types.get(name) == "string":
+        elif trim and types.get(name) == "string":
             exprs.append(f"{strip_ws_sql(q)} AS {q}")
         else:
             exprs.append(q)
@@ -134,6 +134,11 @@ def clean_line(line: DataFrame, deduplicated: bool = False) -> DataFrame:
     return clean_columns(rows, ORDER_LINE, LINE_PARSERS)
 
 
+def typed(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Headers or lines with parsed dates and amounts, and text as it is stored."""
+    return clean_columns(rows, spec, HEADER_PARSERS if spec is ORDER_HEADER else LINE_PARSERS, trim=False)
+
+
 def sales_lines(header: DataFrame, line: DataFrame, run_time=None,
                 deduplicated: bool = False) -> DataFrame:
     """Order lines joined to their headers, one row per kept line.

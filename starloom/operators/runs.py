@@ -43,6 +43,25 @@ def rule_results(results: DataFrame, history: DataFrame, run_id: str | None = No
     return results.where(F.col("run_id") == F.lit(run_id)).dropDuplicates()
 
 
+def rule_history(results: DataFrame) -> DataFrame:
+    """How each rule fared over all runs: failures and the current run of them.
+
+    Results are ordered by check time, newest first, unreadable times last, ties by run id;
+    identical repeated rows count once.  The current run of failures is what is newer than the
+    newest passed result, so it is counted by two mergeable aggregates and no rule's history is sorted.
+    """
+    age = F.struct(F.expr("coalesce(-unix_micros(try_to_timestamp(checked_at)), (1L << 62))").alias("age"), "run_id")
+    rows = results.dropDuplicates().select("rule_id", "run_id", "passed", age.alias("age"))
+    newest = rows.groupBy("rule_id").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if(~F.col("passed")).alias("failures"), F.min_by("passed", "age").alias("last_passed"),
+        F.min(F.when(F.col("passed"), F.col("age"))).alias("pass_age"),
+        F.min(F.when(~F.col("passed"), F.col("age")))["run_id"].alias("last_failed_run"))
+    since = (rows.join(newest.select("rule_id", "pass_age"), "rule_id").groupBy("rule_id")
+             .agg(F.count_if(F.expr("NOT passed AND (pass_age IS NULL OR age < pass_age)")).alias("failing_streak")))
+    return newest.join(since, "rule_id").selectExpr("rule_id", "runs", "failures", "CAST(failures AS DOUBLE) / runs AS failure_ratio",
+                                                    "last_passed", "failing_streak", "last_failed_run")
+
+
 def run_stats(history: DataFrame) -> DataFrame:
     """Totals of successful and failed runs and the duration spread of successes."""
     ok = F.col("status") == "SUCCESS"

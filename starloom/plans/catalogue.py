@@ -82,6 +82,11 @@ def cdc_apply(spark, source_dir):
     return changes.cdc_apply(scan_tsv(spark, source_dir), _product(spark, source_dir))
 
 
+def cdc_snapshot(spark, source_dir):
+    """The catalogue that the feed leads to, as whole stored rows."""
+    return changes.cdc_snapshot(scan_tsv(spark, source_dir), _product(spark, source_dir)).drop("cdc_status")
+
+
 # -- change sets -------------------------------------------------------------------
 
 def _edits(spark, source_dir) -> DataFrame:
@@ -149,6 +154,11 @@ def dq_results_log(spark, source_dir, run_id: str | None = None):
                              read_plain(spark, source_dir, "run_history"), run_id)
 
 
+def dq_rule_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each data-quality rule has fared over all past runs."""
+    return runs.rule_history(read_plain(spark, source_dir, "dq_result"))
+
+
 def run_stats(spark, source_dir):
     return runs.run_stats(read_plain(spark, source_dir, "run_history"))
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import (changes, cleaning, conform, constraints, edits, marts, quality, star,
                                 validation)
-from starloom.functions.parse import parse_integer, parse_timestamp
+from starloom.functions.parse import parse_timestamp
 from starloom.operators.validation import kept_rows
 from starloom.plans.warehouse import Warehouse
 from starloom.session import work_root
@@ -359,7 +359,7 @@ def _audit_run(run: RefreshRun) -> None:
         "change_id bigint, timestamp timestamp, action string, entity string, record_id string, "
         "old_value map<string,string>, new_value map<string,string>, pipeline_run_id string, "
         "status string")
-    staging.append(entry, os.path.join(run.root, "audit"))
+    staging.append_audit(entry, run.root, run.run_id)
 
 
 def reconcile_counts_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -467,6 +467,7 @@ def commit_or_rollback(spark: SparkSession, source_dir: str, root: str | None =
                        strict: bool = True, rules=None) -> DataFrame:
     """Apply the change set, refresh through the gate, publish only on success."""
     root = warehouse_root(spark, root, source_dir)
+    started = staging.catalogue_version(spark, root)
     run_time = utc_now()
     raw = read_sources(spark, source_dir, run_time)
     catalogue = kept_rows(validation.tag_rows(raw["product"], PRODUCT.keys))
@@ -485,7 +486,9 @@ def commit_or_rollback(spark: SparkSession, source_dir: str, root: str | None =
     ok = run.status == "SUCCESS"
     _audit_run(run)
     audit = edits.audit_entries(replayed, run_time, run.run_id)
-    staging.append(audit, os.path.join(root, "audit"))
+    staging.append_audit(audit, root, run_id)
+    if ok:
+        staging.publish(spark, root, run_id, ["catalogue/product"], started)
     outcome = (F.when(~F.col("accepted"), F.lit("REJECTED"))
                .otherwise(F.lit("APPLIED" if ok else "ROLLED_BACK")))
     reason = (F.when(~F.col("accepted"), edits.reasons_text())
@@ -496,15 +499,6 @@ def commit_or_rollback(spark: SparkSession, source_dir: str, root: str | None =
 
 # -- catalogue feed ---------------------------------------------------------------------------
 
-def feed_products(feed_rows: DataFrame) -> DataFrame:
-    """Parsed feed rows typed like the stored extract, ordered by file and line."""
-    typed = feed_rows.select(
-        *[(parse_integer(c, t) if t in ("bigint", "int") else F.col(c)).alias(c)
-          for c, t in PRODUCT.columns],
-        F.struct("_source_file", "_line_no").alias(ROW_ORDER))
-    return typed
-
-
 def catalogue_sync(spark: SparkSession, source_dir: str, root: str | None = None,
                    write: bool = True) -> DataFrame:
     """Classify the feed against the current catalogue and build the upserted catalogue."""
@@ -513,25 +507,17 @@ def catalogue_sync(spark: SparkSession, source_dir: str, root: str | None = None
     feed_lines = read_plain(spark, source_dir, "product_feed")
     rows, rejects = tsv.scan_tsv(feed_lines, with_rejects=True)
     product = read_sources(spark, source_dir, specs=(PRODUCT,))["product"]
-    classified = changes.cdc_classify(rows, product)
-    feed_clean = cleaning.clean_product(feed_products(rows))
-    current = cleaning.clean_product(product)
-    cols = ["ProductID", "Name", "ListPrice", "StandardCost", "Color"]
-    take_feed = classified.where(F.col("cdc_status").isin("NEW", "UPDATED")) \
-        .join(feed_clean.select(*cols), "ProductID")
-    keep_current = classified.where(F.col("cdc_status") == "UNCHANGED") \
-        .join(current.select(*cols), "ProductID")
-    snapshot = take_feed.unionByName(keep_current).select(*cols, "cdc_status")
+    whole = changes.cdc_snapshot(rows, product, replace_rows=True)
     if write:
         root = warehouse_root(spark, root, source_dir)
-        run_id = new_run_id()
+        started, run_id = staging.catalogue_version(spark, root), new_run_id()
         staging.write_parquet(rejects, staging.layer_path(root, run_id, "catalogue", "rejected_lines"))
-        staging.write_parquet(changes.cdc_summary(classified),
+        whole = staging.stage(spark, whole, staging.layer_path(root, run_id, "catalogue", "classified"))
+        staging.write_parquet(changes.cdc_summary(changes.cdc_classify(rows, product)),
                               staging.layer_path(root, run_id, "catalogue", "change_counts"))
-        snapshot = staging.stage(spark, snapshot, staging.layer_path(root, run_id, "catalogue", "product"))
-        staging.commit(spark, root, run_id, ["catalogue/product"], namespace="catalogue_commits")
-    return snapshot
-
+        staging.write_parquet(whole.drop("cdc_status"), staging.layer_path(root, run_id, "catalogue", "product"))
+        staging.publish(spark, root, run_id, ["catalogue/product"], started)
+    return cleaning.clean_product(whole, deduplicated=True).select("ProductID", "Name", "ListPrice", "StandardCost", "Color", "cdc_status")
 
 
 # -- zones ----------------------------------------------------------------------------------

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.parse import money
-from starloom.operators import constraints, marts, olap, validation
+from starloom.operators import behaviour, cleaning, constraints, marts, olap, reconcile, validation
 from starloom.plans.analytics_sql import run_statement
 from starloom.plans.warehouse import Warehouse
 from starloom.specs import ORDER_LINE, PRODUCT, ROW_ORDER, SOURCES
@@ -294,3 +294,22 @@ def sql_kpis(spark, source_dir):
     headers, _ = constraints.fk_filter(wh)
     loaded = headers.select(money("TotalDue").alias("total_due"))
     return run_statement(spark, "kpis", {**wh.star_by_id, "loaded_header": loaded})
+
+
+# -- customers and orders --------------------------------------------------------
+
+def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each product, the five products most often bought in the same order, for cross-selling."""
+    return behaviour.bought_together(_wh(spark, source_dir).lines)
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again later, and what they spend."""
+    return behaviour.customer_cohorts(_wh(spark, source_dir).lines)
+
+
+def reconcile_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's header amounts against its lines, with what is wrong, before sales are published."""
+    wh = _wh(spark, source_dir)
+    return reconcile.reconcile_amounts(cleaning.clean_header(wh.kept("order_header"), deduplicated=True),
+                                       cleaning.clean_line(wh.kept("order_line"), deduplicated=True))

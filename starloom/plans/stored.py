@@ -9,25 +9,30 @@ Changed catalogues are published as a whole, by a record written last.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators import conform, edits, quality, star
+from starloom.functions.text import strip_ws_sql
+from starloom.operators import changes, cleaning, conform, constraints, edits, history, quality, star
 from starloom.operators.cleaning import SALES_LINE_COLUMNS
 from starloom.plans import catalogue, reports
 from starloom.plans.quality import dq_suite as evaluate_rules
 from starloom.plans.refresh import candidate_catalogue, new_run_id, utc_now, warehouse_root
 from starloom.plans.warehouse import Warehouse, normalised_tables
 from starloom.sources import staging
+from starloom.sources.tables import read_plain
+from starloom.specs import ORDER_HEADER, ORDER_LINE, SOURCE_BY_NAME
 
 
 class _Run:
     """A run folder for one job."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None):
         self.spark, self.source_dir = spark, source_dir
-        self.root, self.run_id, self.time = warehouse_root(spark, None, source_dir), new_run_id(), utc_now()
+        self.root, self.run_id, self.time = warehouse_root(spark, root, source_dir), new_run_id(), utc_now()
 
     def write(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         return staging.stage(self.spark, df, staging.layer_path(self.root, self.run_id, layer, table))
@@ -35,8 +40,13 @@ class _Run:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.source_dir, run_time=self.time)
 
-    def publish_catalogue(self) -> None:
-        staging.commit(self.spark, self.root, self.run_id, ["catalogue/product"], namespace="catalogue_commits")
+    def edit(self, changed: Callable[[], dict[str, DataFrame]]) -> None:
+        """Write changed tables of the catalogue and publish them together, unless others changed them meanwhile."""
+        started = staging.catalogue_version(self.spark, self.root)
+        tables = changed()
+        for name, df in tables.items():
+            self.write(df, "catalogue", name)
+        staging.publish(self.spark, self.root, self.run_id, [f"catalogue/{name}" for name in tables], started)
 
 
 # -- cleaned tables, with their transformation time ------------------------------------
@@ -84,6 +94,24 @@ def fk_filter(spark: SparkSession, source_dir: str) -> DataFrame:
                             "product_id AS ProductID", "customer_id AS CustomerID")
 
 
+def load_oltp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the normalised model with typed columns and text as stored; return the order headers.
+
+    Only headers of known customers and lines of known orders and products are loaded.  The rows
+    of each table are counted in ``loads/row_counts`` of the run.
+    """
+    run = _Run(spark, source_dir)
+    wh = run.warehouse()
+    headers, lines = constraints.fk_filter(wh, include_all_columns=True)
+    tables = {"product": wh.products, "customer": wh.customers, "header": cleaning.typed(headers, ORDER_HEADER),
+              "detail": cleaning.typed(lines, ORDER_LINE)}
+    loaded = staging.stage_all(spark, {name: (conform.conform(df, name), staging.layer_path(run.root, run.run_id, "normalised", name))
+                                       for name, df in tables.items()})
+    counts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, df in loaded.items()]
+    run.write(reduce(DataFrame.union, counts), "loads", "row_counts")
+    return loaded["header"]
+
+
 # -- dashboard datasets --------------------------------------------------------------------
 
 def _dataset(spark: SparkSession, source_dir: str, name: str, df: DataFrame, *order) -> DataFrame:
@@ -156,10 +184,14 @@ def dq_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 def _applied(spark: SparkSession, source_dir: str, action: str) -> DataFrame:
     """Replay the edits of one kind, publish the catalogue they lead to, and return the replay."""
     run = _Run(spark, source_dir)
-    replayed = run.write(catalogue.replayed(spark, source_dir, action, with_refs=action == edits.DELETE),
-                         "edits", "replayed")
-    run.write(candidate_catalogue(run.warehouse().kept("product"), replayed), "catalogue", "product")
-    run.publish_catalogue()
+    replayed = None
+
+    def changed():
+        nonlocal replayed
+        replayed = run.write(catalogue.replayed(spark, source_dir, action, with_refs=action == edits.DELETE), "edits", "replayed")
+        return {"product": candidate_catalogue(run.warehouse().kept("product"), replayed)}
+
+    run.edit(changed)
     return replayed
 
 
@@ -176,15 +208,78 @@ def apply_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cdc_apply(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the catalogue that the feed leads to, and return its compared columns."""
     run = _Run(spark, source_dir)
-    snapshot = run.write(catalogue.cdc_apply(spark, source_dir), "catalogue", "product")
-    run.publish_catalogue()
-    return snapshot
+    run.edit(lambda: {"product": catalogue.cdc_snapshot(spark, source_dir)})
+    return changes.compared(staging.read_current(spark, run.root, "catalogue/product"))
+
+
+def edit_products(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Apply all requests on products to the published catalogue (to the extract if there is none); returns the replay."""
+    return _edited(_Run(spark, source_dir, root), "product", "product_edit", "order_line", edits.PRODUCT_EDITS)
+
+
+def edit_customers(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Apply all requests on customers to the published customer table (to the extract if there is none); returns the replay."""
+    return _edited(_Run(spark, source_dir, root), "customer_account", "customer_edit", "order_header", edits.CUSTOMER_EDITS)
+
+
+def _edited(run: _Run, table: str, requests: str, referring: str, entity: edits.EditEntity, current: bool = True) -> DataFrame:
+    """Replay a change set, keep its audit entries and publish the table it leads to."""
+    replayed = None
+
+    def changed():
+        nonlocal replayed
+        base = staging.read_current(run.spark, run.root, f"catalogue/{table}") if current else None
+        base = run.warehouse().kept(table) if base is None else base
+        asked = read_plain(run.spark, run.source_dir, requests).where(edits.normalised_action().isin(edits.INSERT, edits.UPDATE, edits.DELETE))
+        referred = read_plain(run.spark, run.source_dir, referring).select(entity.key)
+        replayed = run.write(edits.replay(base, asked, referred, run.time, entity), "edits", f"replayed_{table}")
+        final = edits.final_catalogue(base, replayed, entity)
+        return {table: final.select(*(F.col(c).try_cast(t).alias(c) for c, t in SOURCE_BY_NAME[table].columns))}
+
+    run.edit(changed)
+    staging.append_audit(edits.audit_entries(replayed, run.time, run.run_id, entity), run.root, run.run_id)
+    return replayed
+
+
+def customer_edits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply a change set to the customers of the extract; each request's outcome and its customer afterwards."""
+    replayed = _edited(_Run(spark, source_dir), "customer_account", "customer_edit", "order_header", edits.CUSTOMER_EDITS, current=False)
+    after = F.when(~(F.col("accepted") & (F.col("action") == edits.DELETE)), F.coalesce("after", "before"))
+    ids = ("PersonID", "StoreID", "TerritoryID")
+    return replayed.select("change_id", "action", "CustomerID", "accepted", edits.reasons_text().alias("reason"),
+                           *(after[c].try_cast("bigint").alias(c) for c in ids), after["AccountNumber"].alias("AccountNumber"))
+
+
+def published_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every product and customer as published last, with a name to know it by."""
+    def records(table, entity, key, label):
+        rows = staging.read_current(spark, root, f"catalogue/{table}")
+        return rows.selectExpr(f"'{entity}' AS entity", f"{key} AS record_id", f"nullif({label}, '') AS label")
+
+    return records("product", "Product", "ProductID", strip_ws_sql("Name")).union(
+        records("customer_account", "Customer", "CustomerID", f"upper({strip_ws_sql('AccountNumber')})"))
 
 
 def audit_trail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append an entry for each edit to the audit table and return the new entries."""
     run = _Run(spark, source_dir)
     entries = run.write(catalogue.audit_trail(spark, source_dir, written_at=run.time), "edits", "audit_entries")
-    staging.append(entries, os.path.join(run.root, "audit"))
+    staging.append_audit(entries, run.root, run.run_id)
     return entries
+
+
+# -- the catalogue over time -------------------------------------------------------------------------
+
+def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each product's name, colour, cost and price, with its period of validity."""
+    run = _Run(spark, source_dir)
+    replayed = run.write(catalogue.replayed(spark, source_dir, None, run_time=run.time, with_refs=True), "edits", "replayed")
+    versions = history.product_history(run.warehouse().kept("product"), replayed, read_plain(spark, source_dir, "product_edit"))
+    return run.write(versions, "history", "product_versions")
+
+
+def sales_by_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each product sold and earned under every version of its cost and price."""
+    return history.sales_by_version(_Run(spark, source_dir).warehouse().lines, product_history(spark, source_dir))

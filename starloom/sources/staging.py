@@ -4,7 +4,9 @@ Layout under a warehouse root (a folder the cluster shares):
 
 * ``runs/run_id=<id>/<layer>/<table>`` every output of one run;
 * ``commits/run_id=<id>``              one commit record per published run;
-* ``run_history``, ``audit``           append-only tables;
+* ``versions/<number>.json``           one record per version of the edited catalogue and customers;
+* ``run_history``                      append-only table;
+* ``audit/run=<id>``                   audit entries of one run;
 * ``dq_results/run_id=<id>``           rule results of one run.
 
 A run writes all of its outputs first and publishes them with a single
@@ -18,8 +20,11 @@ outputs stay current and untouched.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import threading
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -147,6 +152,75 @@ def read_published(spark: SparkSession, root: str, layer: str, table: str) -> Da
     return spark.read.parquet(layer_path(root, run_id, layer, table)) if run_id else None
 
 
+class PublishConflict(RuntimeError):
+    """Another run has published a table since this run read it."""
+
+
+_PUBLISHING = threading.Lock()  # for runs of one process on a local disk, where a rename may overwrite
+
+
+def catalogue_version(spark: SparkSession, root: str) -> int:
+    """The number of the newest published version of the edited tables; 0 if there is none."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(root, "versions"))
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json") and n[0].isdigit()), default=0)
+
+
+def _holders(spark: SparkSession, root: str, version: int) -> dict:
+    """Each edited table of a version, with the run that holds it and the version that brought it."""
+    if not version:
+        return {}
+    record = spark.read.text(os.path.join(root, "versions", f"{version:012}.json"), wholetext=True).first()
+    return json.loads(record[0])
+
+
+def read_current(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """A table as the last edits left it, or ``None`` when none was published."""
+    held = _holders(spark, root, catalogue_version(spark, root)).get(table)
+    return spark.read.parquet(os.path.join(run_folder(root, held["run_id"]), table)) if held else None
+
+
+def publish(spark: SparkSession, root: str, run_id: str, tables: list[str], started_from: int) -> int:
+    """Publish edited tables of a run beside those of other runs, all at once.
+
+    Each version is one small file that names the run of every table, and a version can be
+    created only once.  A run that comes second reads what the first one published and adds its own
+    tables to that; if the first one published one of the same tables since ``started_from``, the
+    version that this run has read, this run must start again: :class:`PublishConflict`.
+    """
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    while True:
+        last = catalogue_version(spark, root)
+        held = _holders(spark, root, last)
+        newer = [t for t in tables if t in held and held[t]["version"] > started_from]
+        if newer:
+            raise PublishConflict(f"{', '.join(newer)} changed since version {started_from}; start again from version {last}")
+        version = last + 1
+        record = held | {t: {"run_id": run_id, "version": version} for t in tables}
+        target = hadoop.Path(os.path.join(root, "versions", f"{version:012}.json"))
+        draft = hadoop.Path(os.path.join(root, "versions", f"_{run_id}-{version}"))
+        files = target.getFileSystem(conf)
+        out = files.create(draft, True)
+        out.write(bytearray(json.dumps(record).encode()))
+        out.close()
+        with _PUBLISHING:
+            if not files.exists(target):
+                none = spark._sc._gateway.new_array(spark._jvm.org.apache.hadoop.fs.Options.Rename, 0)
+                try:
+                    hadoop.FileContext.getFileContext(target.toUri(), conf).rename(draft, target, none)
+                    return version
+                except Py4JJavaError as error:
+                    if "FileAlreadyExistsException" not in error.java_exception.getClass().getName():
+                        raise
+        files.delete(draft, False)
+
+
+def append_audit(entries: DataFrame, root: str, run_id: str) -> None:
+    """Keep a run's audit entries; runs write side by side, each into a folder of its own."""
+    entries.write.mode("append").parquet(os.path.join(root, "audit", f"run={run_id}"))
+
+
 def append(df: DataFrame, path: str) -> None:
     """Append rows to an append-only table."""
     df.write.mode("append").parquet(path)

@@ -168,7 +168,7 @@ def test_customer_change_set(spark):
     assert [got[i]["accepted"] for i in range(1, 7)] == [False, False, False, True, True, True]
     assert got[1]["reasons"] == ["CustomerID already exists"]
     assert got[2]["reasons"] == ["CustomerID not found"]
-    assert got[3]["reasons"] == ["CustomerID is referenced by order headers"]
+    assert got[3]["reasons"] == ["CustomerID is referenced by orders"]
     assert got[5]["after"]["AccountNumber"] == "ac9" and got[5]["after"]["PersonID"] == "11"
     assert got[6]["after"]["StoreID"] is None and got[6]["after"]["TerritoryID"] == "8"
     final = {r["CustomerID"]: r for r in edits.final_catalogue(

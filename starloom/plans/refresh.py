@@ -16,6 +16,7 @@ A run record is appended to the history in every outcome.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 import uuid
 from dataclasses import dataclass, field
@@ -258,18 +259,18 @@ def refresh(spark: SparkSession, source_dir: str | None = None, root: str | None
             "star/dim_customer": loaded.dim_customer,
             "star/fact_sales": loaded.fact,
         }
-        if gated:
-            frames["reports/alerts"] = quality.threshold_alerts(report, lines)
         jobs = []
         for key, df in frames.items():
             layer, table = key.split("/", 1)
             path = run.path(layer, table)
             run.layers[key] = path
-            jobs.append(lambda df=df, path=path: staging.write_parquet(df, path))
+            jobs.append(_in_stage(STAGE_OF_LAYER[layer], lambda df=df, path=path: staging.write_parquet(df, path)))
+        if gated:
+            jobs.append(lambda: _record_alerts(run, report, lines))
         for name, df in dashboard_datasets(products, customers, lines, report).items():
             path = run.path("dashboard", name)
             run.layers[f"dashboard/{name}"] = os.path.join(path, "parquet")
-            jobs.append(lambda df=df, path=path: staging.export_dataset(df, path))
+            jobs.append(_in_stage("analytics", lambda df=df, path=path: staging.export_dataset(df, path)))
         staging.write_all(jobs)
         if gated:
             run.stages.append("alerts")
@@ -291,6 +292,8 @@ def refresh(spark: SparkSession, source_dir: str | None = None, root: str | None
         run.published = True
         run.status = "SUCCESS"
     except Exception as exc:  # a failed run is reported, never raised
+        if isinstance(exc, StageFailed):
+            current, exc = exc.stage, exc.__cause__
         run.status = "FAILED"
         run.error_message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
         run.failed_stage = current
@@ -303,6 +306,37 @@ def refresh(spark: SparkSession, source_dir: str | None = None, root: str | None
     return run
 
 
+STAGE_OF_LAYER = {"transformed": "transformation", "normalised": "oltp_load", "star": "olap_build"}
+
+
+class StageFailed(Exception):
+    """A write of a group failed; the cause is its own error."""
+
+    def __init__(self, stage: str):
+        super().__init__(stage)
+        self.stage = stage
+
+
+def _in_stage(stage: str, job):
+    """The job, naming its stage if it fails among writes of several stages."""
+    def run_job():
+        try:
+            job()
+        except Exception as exc:
+            raise StageFailed(stage) from exc
+    return run_job
+
+
+def _record_alerts(run: RefreshRun, report: DataFrame, lines: DataFrame) -> None:
+    """Write the alerts of a run; if that fails, the run goes on without them."""
+    path = run.path("reports", "alerts")
+    try:
+        staging.write_parquet(quality.threshold_alerts(report, lines), path)
+        run.layers["reports/alerts"] = path
+    except Exception as exc:
+        logging.getLogger(__name__).warning("alerts of run %s were not recorded: %s", run.run_id, exc)
+
+
 def dashboard_datasets(products, customers, lines, report) -> dict[str, DataFrame]:
     """The dashboard's datasets, each computed from the run's own layers."""
     return {
@@ -365,6 +399,8 @@ def _audit_run(run: RefreshRun) -> None:
 def reconcile_counts_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Run a refresh and return its count reconciliation."""
     run = refresh(spark, source_dir, root)
+    if run.status != "SUCCESS":
+        raise RuntimeError(f"nothing to reconcile, the refresh failed in {run.failed_stage}: {run.error_message}")
     return run.read("reports", "reconcile_counts")
 
 
@@ -657,6 +693,8 @@ def incremental_refresh(spark: SparkSession, source_dir: str, root: str | None =
         staging.commit(spark, root, run.run_id, sorted(run.layers), carried=published)
         run.status = "SUCCESS"
     except Exception as exc:  # reported in the run record, then raised
+        if isinstance(exc, StageFailed):
+            current, exc = exc.stage, exc.__cause__
         run.status = "FAILED"
         run.error_message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
         _record_history(run, run.run_time)

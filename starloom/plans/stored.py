@@ -49,6 +49,15 @@ class _Run:
         staging.publish(self.spark, self.root, self.run_id, [f"catalogue/{name}" for name in tables], started)
 
 
+# -- raw catalogue lines -----------------------------------------------------------------
+
+def scan_tsv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse the catalogue feed, keep the rows with the time they were read, and return them."""
+    run = _Run(spark, source_dir)
+    rows = catalogue.scan_tsv(spark, source_dir)
+    return run.write(rows.withColumn("_ingested_at", F.lit(run.time).cast("timestamp")), "raw", "product_feed").select(*rows.columns)
+
+
 # -- cleaned tables, with their transformation time ------------------------------------
 
 def clean_product(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,7 +150,13 @@ def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _dataset(spark, source_dir, "sales_by_month", reports.sales_by_month(spark, source_dir), "YearMonth")
+    """Stored in two shapes: sales by year and month for staging, sales and quantity for the dashboard."""
+    run = _Run(spark, source_dir)
+    months = run.write(reports.sales_by_month(spark, source_dir), "reports", "sales_by_month")
+    run.write(months.select("Year", "Month", "YearMonth", "TotalSales"), "transformed", "agg_sales_by_month")
+    staging.export_dataset(months.select("YearMonth", "TotalSales", "TotalQty"),
+                           staging.layer_path(run.root, run.run_id, "dashboard", "sales_by_month"))
+    return months.orderBy("YearMonth")
 
 
 def sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -172,3 +172,9 @@ def test_read_lines_numbers_every_file(spark, tmp_path):
     assert ids == [0, 1, 2, 3]
     parsed = tsv.scan_tsv(lines, ["ProductID", "Name"]).collect()
     assert sorted(r["Name"] for r in parsed) == ["Bolt", "Nut", "Washer"]
+
+
+def test_text_behind_a_closing_quote_stays(spark):
+    lines = spark.createDataFrame([('1\t"Rack 5"" wide" steel\t"a\tb"\t"open\t""', "f", 1)], "line string, file_name string, line_no int")
+    row = tsv.scan_tsv_ragged(lines).first()
+    assert tuple(row)[:5] == ("1", 'Rack 5" wide steel', "a\tb", '"open', "")

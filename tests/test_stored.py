@@ -132,3 +132,25 @@ def test_customer_edits(spark, request, size):
     assert {r.change_id: tuple(r)[1:] for r in stored.customer_edits(spark, folder).collect()} == want
     left = staging.read_current(spark, warehouse_root(spark, None, folder), "catalogue/customer_account")
     assert {r.CustomerID: (r.PersonID, r.AccountNumber) for r in left.collect()} == {k: (r["PersonID"], r["AccountNumber"]) for k, r in rows.items()}
+
+
+def test_monthly_sales_are_stored_in_both_shapes(spark, odd):
+    root = warehouse_root(spark, None, odd)
+    before = _files(root)
+    stored.sales_by_month(spark, odd)
+    columns = {f.split("/sales_by_month")[0].split("/")[-1]: spark.read.parquet(f).columns
+               for f in _files(root) - before if f.endswith(".parquet") and "crc" not in f}
+    assert columns["dashboard"] == ["YearMonth", "TotalSales", "TotalQty"]
+    assert ["Year", "Month", "YearMonth", "TotalSales"] in columns.values()
+
+
+def test_a_failed_write_names_its_stage_and_alerts_never_stop(spark, odd, tmp_path, monkeypatch):
+    def broken(*_):
+        return spark.range(1).select(F.raise_error(F.lit("made to fail")).cast("string").alias("x"))
+
+    monkeypatch.setattr(refresh.quality, "threshold_alerts", broken)
+    run = refresh.refresh(spark, odd, str(tmp_path / "a"), gated=True, strict=False)
+    assert (run.status, run.failed_stage) == ("SUCCESS", None) and "reports/alerts" not in run.layers
+    monkeypatch.setattr(refresh, "dashboard_datasets", lambda *_: {"kpi_summary": broken()})
+    run = refresh.refresh(spark, odd, str(tmp_path / "b"), gated=True, strict=False)
+    assert (run.status, run.failed_stage) == ("FAILED", "analytics") and "made to fail" in run.error_message

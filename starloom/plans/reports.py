@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.parse import money
-from starloom.operators import behaviour, cleaning, constraints, marts, olap, reconcile, validation
+from starloom.operators import behaviour, cleaning, constraints, marts, olap, periods, reconcile, validation
 from starloom.plans.analytics_sql import run_statement
 from starloom.plans.warehouse import Warehouse
 from starloom.specs import ORDER_LINE, PRODUCT, ROW_ORDER, SOURCES
@@ -313,3 +313,8 @@ def reconcile_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return reconcile.reconcile_amounts(cleaning.clean_header(wh.kept("order_header"), deduplicated=True),
                                        cleaning.clean_line(wh.kept("order_line"), deduplicated=True))
+
+
+def order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders placed, shipped, open and overdue at the end of every day."""
+    return periods.order_backlog(cleaning.clean_header(_wh(spark, source_dir).kept("order_header"), deduplicated=True))

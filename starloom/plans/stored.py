@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import strip_ws_sql
-from starloom.operators import changes, cleaning, conform, constraints, edits, history, quality, star
+from starloom.operators import changes, cleaning, conform, constraints, edits, history, periods, quality, star
 from starloom.operators.cleaning import SALES_LINE_COLUMNS
 from starloom.plans import catalogue, reports
 from starloom.plans.quality import dq_suite as evaluate_rules
@@ -298,3 +298,12 @@ def product_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_by_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each product sold and earned under every version of its cost and price."""
     return history.sales_by_version(_Run(spark, source_dir).warehouse().lines, product_history(spark, source_dir))
+
+
+# -- figures by month ------------------------------------------------------------------------------------
+
+def monthly_fences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's prices and line totals against fences drawn from the stored summaries of earlier months."""
+    run = _Run(spark, source_dir)
+    values = run.write(periods.screened_values(run.warehouse().lines), "transformed", "screened_values")
+    return periods.monthly_fences(values, run.write(periods.month_summaries(values), "summaries", "screened_values"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.specs import ROW_ORDER
 
 DEFAULT_CALENDAR = ("2019-01-01", "2026-12-31")
-BLOCK_ROWS = 1 << 22
+BLOCK_ROWS = 1 << 18
 
 
 def dense_number(df: DataFrame, out_col: str, order_col: str = ROW_ORDER,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import strip_ws_sql
-from starloom.operators import changes, cleaning, conform, constraints, edits, history, periods, quality, star
+from starloom.operators import changes, cleaning, conform, constraints, edits, history, periods, quality, rollups, star
 from starloom.operators.cleaning import SALES_LINE_COLUMNS
 from starloom.plans import catalogue, reports
 from starloom.plans.quality import dq_suite as evaluate_rules
@@ -307,3 +307,35 @@ def monthly_fences(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _Run(spark, source_dir)
     values = run.write(periods.screened_values(run.warehouse().lines), "transformed", "screened_values")
     return periods.monthly_fences(values, run.write(periods.month_summaries(values), "summaries", "screened_values"))
+
+
+def backfill_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Let later rows of an order correct earlier ones, and bring stored sales figures up to date where they change.
+
+    Returns the days, months and years that changed, with their figures before and after.
+    """
+    run = _Run(spark, source_dir)
+    wh = run.warehouse()
+    path = staging.layer_path(run.root, run.run_id, "rollups", "day_and_customer")
+    first = rollups.by_day_and_customer(wh.lines)
+    first.write.partitionBy("month").parquet(path)
+    return _correct_sales(spark, path, wh.sources["order_header"], wh.sources["order_line"], run)
+
+
+def _correct_sales(spark: SparkSession, path: str, header: DataFrame, line: DataFrame, run: _Run) -> DataFrame:
+    """Add corrections to the stored rows of ``path``, once; months without any are not written again."""
+    changes = run.write(rollups.corrections(header, line), "rollups", "corrections")
+    schema = "day date, CustomerID bigint, lines bigint, sales decimal(34,6), qty bigint, orders bigint, month string"
+    stored = spark.read.schema(schema).parquet(path)
+    months = sorted({r[0] for r in changes.select(F.date_format("day", "yyyy-MM")).distinct().collect()})
+    # distinct customers of a year need all of its months
+    years = stored.where(F.substring("month", 1, 4).isin(sorted({m[:4] for m in months})))
+    result = run.write(rollups.differences(rollups.figures(years), rollups.figures(rollups.corrected(years, changes))), "reports", "backfill")
+    new = run.write(rollups.corrected(stored.where(F.col("month").isin(months)), changes), "rollups", "changed_months")
+    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+    entry = spark.range(1).selectExpr(
+        "CAST(NULL AS BIGINT) AS change_id", f"TIMESTAMP '{run.time}' AS timestamp", "'REPLAY_BACKFILL' AS action", "'Sales' AS entity",
+        f"'{run.run_id}' AS record_id", "CAST(NULL AS MAP<STRING, STRING>) AS old_value", "CAST(NULL AS MAP<STRING, STRING>) AS new_value",
+        f"'{run.run_id}' AS pipeline_run_id", "'SUCCESS' AS status")
+    staging.append_audit(entry, run.root, run.run_id)
+    return result

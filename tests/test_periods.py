@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from decimal import Decimal
 
 import pytest
 
-from starloom.plans import reports, stored
+from starloom.operators import rollups
+from starloom.plans import refresh, reports, stored
 
 import brute
 
@@ -53,3 +55,30 @@ def test_backlog_of_every_day(spark, folder):
         open_ = [o for o in orders if o[0] <= day and (o[1] is None or o[1] > day)]
         assert got[day] == (sum(o[0] == day for o in orders), sum(o[1] == day for o in orders), len(open_),
                             sum(o[2] is not None and o[2] < day for o in open_), sum((o[3] for o in open_), Decimal(0)))
+
+
+def plain_figures(headers, lines):
+    found = defaultdict(lambda: [Decimal(0), 0, set(), set()])
+    for r in brute.sales_lines(headers, lines):
+        if r["OrderDate"]:
+            for grain, form in (("daily", "%Y-%m-%d"), ("monthly", "%Y-%m"), ("yearly", "%Y")):
+                own = found[grain, r["OrderDate"].strftime(form)]
+                own[0] += r["LineTotal"] or 0
+                own[1] += r["OrderQty"] or 0
+                own[2].add(r["SalesOrderID"]), own[3].add(r["CustomerID"])
+    return {k: (sales, qty, len(orders), len(customers)) for k, (sales, qty, orders, customers) in found.items()}
+
+
+def test_corrections_bring_stored_figures_up_to_date(spark, folder):
+    headers, lines = brute.load(folder, "order_header"), brute.load(folder, "order_line")
+    before, after = plain_figures(headers, lines), plain_figures(headers[::-1], lines[::-1])
+    none = (0, 0, 0, 0)
+    want = {k: tuple(v for pair in zip(before.get(k, none), after.get(k, none)) for v in pair)
+            for k in {*before, *after} if before.get(k) != after.get(k)}
+    root = refresh.warehouse_root(spark, None, folder)
+    runs = lambda: set(glob.glob(f"{root.removeprefix('file:')}/runs/*/rollups/day_and_customer"))
+    known = runs()
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in stored.backfill_sales(spark, folder).collect()} == want and want
+    (path,) = runs() - known
+    kept = rollups.figures(spark.read.parquet(path)).collect()
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in kept} == after

@@ -26,6 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from starloom.llm.keyed import PACKED, FirstSeen, pack, unpack
 from starloom.llm.tokens import CHUNK_BYTES, chunks, lean, without
 
+BUCKET_BYTES = 32 << 20  # of texts, for each bucket of hashes
 PACK_BYTES = 8 << 20
 PENDING = 1 << 19
 HITS = "row_key long, places binary"
@@ -46,7 +47,9 @@ def remove_repeats(docs: DataFrame, window: int = 35, text_col: str = "text",
     added = ("n_words", "n_removed", "kept_text", "kept_sha256")
     docs = docs.drop(*added)
     keyed = docs.withColumn("_row_key", F.xxhash64(*key_cols, text_col))
-    buckets = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # a task holds the distinct hashes of a bucket, so their number follows the size of the texts
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    buckets = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
     block = (window + 1) // 2
 
     anchors = (keyed.select("_row_key", text_col)

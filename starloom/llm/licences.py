@@ -1,34 +1,94 @@
-"""Licence notices in documents, found from their rarest words.
+"""Licence notices in documents, found through a positional index of their rarest words.
 
-Method: every notice is a short template with a key phrase.  Document frequencies over the
-corpus tell each phrase's rarest word; only those words are looked up in a document.  Where
-one stands, its place in the phrase gives the place where the phrase and the template would
-begin, the other words are compared at their relative positions, and the key phrase must be
-there whole.
+Every template is a notice with a key phrase that must be there whole.  Document frequencies
+over the corpus tell the two rarest words of each key phrase; the index maps those words to
+their templates and their positions in the key phrase.  The licence words of a text are looked
+up in it, each gives the places where a key phrase would begin, and places that both words
+name are kept.  There the whole key phrase is compared, then the notice around it.
+
+The index and the templates are constants of the plan, so their number adds no expressions.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Wording that marks a licence by itself: phrase, label.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Usual notices: label, key phrase, and the notice around it.
-NOTICES = [
-    ("apache", "apache license", "licensed under the apache license version 2 0"),
+# Licences with versions: label, name, versions.
+VERSIONED = [
+    ("afl", "academic free license", "1.1 1.2 2.0 2.1 3.0"),
+    ("agpl", "gnu affero general public license", "3.0"),
+    ("apache", "apache license", "1.0 1.1 2.0"),
+    ("artistic", "artistic license", "1.0 2.0"),
+    ("bsl", "boost software license", "1.0"),
+    ("cddl", "common development and distribution license", "1.0 1.1"),
+    ("ecl", "educational community license", "1.0 2.0"),
+    ("epl", "eclipse public license", "1.0 2.0"),
+    ("eupl", "european union public licence", "1.0 1.1 1.2"),
+    ("gfdl", "gnu free documentation license", "1.1 1.2 1.3"),
+    ("gpl", "gnu general public license", "1.0 2.0 3.0"),
+    ("lgpl", "gnu lesser general public license", "2.1 3.0"),
+    ("mpl", "mozilla public license", "1.0 1.1 2.0"),
+    ("odbl", "open database license", "1.0"),
+    ("ofl", "sil open font license", "1.0 1.1"),
+    ("osl", "open software license", "1.0 1.1 2.0 2.1 3.0"),
+]
+# Conditions of Creative Commons licences: short form, name.
+CONDITIONS = {"by": "attribution", "by nc": "attribution noncommercial", "by nd": "attribution noderivatives",
+              "by sa": "attribution sharealike", "by nc nd": "attribution noncommercial noderivatives",
+              "by nc sa": "attribution noncommercial sharealike"}
+CC_VERSIONS = "1.0 2.0 2.5 3.0 4.0"
+
+# Licences known by a sentence of their text: label, key phrase, and the notice around it.
+SENTENCES = [
     ("bsd", "redistribution and use in source and binary forms",
      "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
-    ("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
-    ("mit", "mit license", "released under the mit license"),
-    ("mit", "hereby granted free of charge",
-     "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mpl", "mozilla public license", "subject to the terms of the mozilla public license"),
+    ("cc0", "waived all copyright and related", "has waived all copyright and related or neighboring rights"),
+    ("isc", "use copy modify and or distribute this software for any purpose",
+     "permission to use copy modify and or distribute this software for any purpose with or without fee"),
+    ("mit", "mit license", "under the mit license"),
+    ("mit", "hereby granted free of charge", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("unlicense", "released into the public domain", "free and unencumbered software released into the public domain"),
+    ("zlib", "provided as is without any express or implied warranty",
+     "this software is provided as is without any express or implied warranty"),
 ]
-WORDS = r"transform(regexp_extract_all({text}, '([^\\x00-/:-@\\[-`{{-\\x7F]+)', 1), x -> {lower})"
-_LOWER = "translate(x, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+def usual_notices() -> list[tuple[str, str, str]]:
+    """Templates of common notices: label, key phrase, notice.
+
+    Each licence with versions gives one by its name alone and, for each version, by name and
+    by short form: "Apache License, Version 2.0", "MPL 2.0", "CC BY-SA 4.0", "GPLv3".
+    """
+    licences = [(label, label, name, versions) for label, name, versions in VERSIONED]
+    licences += [(f"cc-{short.replace(' ', '-')}", f"cc {short}", f"creative commons {name}", CC_VERSIONS)
+                 for short, name in CONDITIONS.items()]
+    found = list(SENTENCES)
+    for label, short, name, versions in licences:
+        found.append((label, name, f"under the {name}"))
+        if short.startswith("cc "):
+            found.append((label, short, f"under {short}"))
+        for version in versions.split():
+            numbers = [version.replace(".", " "), *([version[:-2]] if version.endswith(".0") else [])]
+            forms = [f"{name} version", name, f"{name} v", short, f"{short} v"]
+            for form, number in product(forms, numbers):
+                key = form + number if form.endswith(" v") else f"{form} {number}"
+                found.append((f"{label}-{version}", key, key))
+            if " " not in short:
+                found += [(f"{label}-{version}", f"{short}v{number}", f"{short}v{number}") for number in numbers]
+    return found
+
+
+_SEPARATORS = r"[\\x00-/:-@\\[-`{-\\x7F]+"
+_SPAN = 1 << 10  # more than the words of any key phrase
+_PLACES = 1 << 32  # more than the words of any text
 
 
 def scan(docs: DataFrame, phrases: dict[str, str] | None = None, notices: list[tuple[str, str, str]] | None = None,
@@ -37,49 +97,84 @@ def scan(docs: DataFrame, phrases: dict[str, str] | None = None, notices: list[t
 
     ``n_words``; ``n_base``, ``first_word`` and ``last_word``: number and first and last start of
     all places with one of ``phrases``; ``base_labels``; ``labels``, with those of notices whose
-    key phrase is there and at least ``least_share`` of the other words around it; ``score``:
-    the largest such share, or 1 for a phrase alone.  A null or empty text has no words.
+    key phrase is there with at least ``least_share`` of the notice's words in place, the longest
+    key phrase where several begin at one word; ``score``: the largest such share, or 1 for a
+    phrase.  Words are runs of digits, letters and non-ASCII characters, compared without case.
+    A null or empty text has no words, no labels and score 0; repeated rows give repeated results.
     """
-    phrases, notices = phrases or PHRASES, NOTICES if notices is None else notices
-    added = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
-    words = WORDS.format(text=f"coalesce(`{text_col}`, '')", lower=_LOWER)
-    docs = docs.drop(*added)
-    keys = [*phrases, *(key for _, key, _ in notices)]
-    vocabulary = sorted({w for key in keys for w in key.split()})
-    frequency = dict(docs.select(F.explode(F.expr(f"array_intersect({words}, {_list(vocabulary)})")).alias("word"))
+    phrases, notices = PHRASES if phrases is None else phrases, usual_notices() if notices is None else notices
+    templates = [(label, _words(key), _words(key), 0) for key, label in phrases.items()]
+    for label, key, notice in notices:
+        key, notice = _words(key), _words(notice)
+        before = next(i for i in range(len(notice)) if notice[i:i + len(key)] == key)
+        templates.append((label, key, notice, before))
+    docs = docs.drop("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+    # lower() turns two non-ASCII letters into ASCII ones; they are replaced by others first
+    lowered = f"lower(replace(replace(coalesce(`{text_col}`, ''), 'K', 'ĸ'), 'İ', 'ı'))"
+    split = f"split({lowered}, '{_SEPARATORS}')"
+    first, second = _index([key for _, key, _, _ in templates], docs, split)
+
+    n = len(phrases)
+    keys, around = (_array([_array(map(repr, t[i]), "string") for t in templates], "array<string>") for i in (1, 2))
+    before = _array([str(t[3]) for t in templates], "int")
+    labels = _array([repr(t[0]) for t in templates], "string")
+    in_place = f"transform(get({around}, m.t), (x, j) -> x <=> get(_words, m.place - get({before}, m.t) + j))"
+    share = f"size(filter({in_place}, same -> same)) / size(get({around}, m.t))"
+    return (docs.withColumn("_words", F.expr(split))
+            .withColumn("_first", F.expr(_starts(first)))
+            .withColumn("_both", F.expr(f"if(size(_first) = 0, _first, array_intersect(_first, {_starts(second)}))"))
+            .withColumn("_found", F.expr(f"""filter(
+                transform(_both, p -> struct(CAST(p % {_PLACES} AS INT) AS place, CAST(p DIV {_PLACES} AS INT) AS t)),
+                m -> slice(_words, m.place + 1, size(get({keys}, m.t))) = get({keys}, m.t))"""))
+            .withColumn("_base", F.expr(f"filter(_found, m -> m.t < {n})"))
+            .withColumn("_notices", F.expr(f"""array_sort(filter(transform(filter(_found, m -> m.t >= {n}),
+                m -> struct(m.place AS place, -size(get({keys}, m.t)) AS length, m.t AS t, {share} AS share)),
+                m -> m.share >= {least_share}D))"""))
+            .withColumn("_notices", F.expr("filter(_notices, (m, i) -> i = 0 OR get(_notices, i - 1).place <> m.place)"))
+            .withColumn("_lead", F.expr("if(_words[0] = '', 1, 0)"))
+            .withColumn("base_labels", F.expr(f"array_sort(array_distinct(transform(_base, m -> get({labels}, m.t))))"))
+            .withColumns({
+                "n_words": F.expr("CAST(size(_words) - _lead - if(size(_words) > 1 AND element_at(_words, -1) = '', 1, 0) AS BIGINT)"),
+                "n_base": F.expr("CAST(size(_base) AS BIGINT)"),
+                "first_word": F.expr("CAST(array_min(_base.place) - _lead AS BIGINT)"),
+                "last_word": F.expr("CAST(array_max(_base.place) - _lead AS BIGINT)"),
+                "labels": F.expr(f"array_join(array_sort(array_union(base_labels, transform(_notices, m -> get({labels}, m.t)))), ',')"),
+                "score": F.expr("if(size(_base) > 0, 1D, coalesce(array_max(_notices.share), 0D))"),
+                "base_labels": F.expr("array_join(base_labels, ',')"),
+            })
+            .select(*docs.columns, "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"))
+
+
+def _words(phrase: str) -> list[str]:
+    return re.findall(r"[^\x00-/:-@\[-`{-\x7f]+", phrase.lower())
+
+
+def _index(keys: list[list[str]], docs: DataFrame, split: str) -> tuple[dict, dict]:
+    """Two indexes, by the rarest and by the second rarest word of each key phrase.
+
+    A word maps to numbers that hold a template and the word's position in its key phrase.
+    """
+    vocabulary = _array(map(repr, sorted({w for key in keys for w in key})), "string")
+    frequency = dict(docs.select(F.explode(F.expr(f"array_intersect({split}, {vocabulary})")).alias("word"))
                      .groupBy("word").count().collect())
+    first, second = {}, {}
+    for t, key in enumerate(keys):
+        ranked = sorted(range(len(key)), key=lambda i: (frequency.get(key[i], 0), i))
+        for index, i in ((first, ranked[0]), (second, ranked[min(1, len(key) - 1)])):
+            index.setdefault(key[i], []).append(t * _SPAN + i)
+    return first, second
 
-    def rarest(key: str) -> int:
-        return min(range(len(key.split())), key=lambda i: (frequency.get(key.split()[i], 0), i))
 
-    anchors = sorted({key.split()[rarest(key)] for key in keys})
-    starts = []
-    for key in keys:
-        own, a = key.split(), rarest(key)
-        same = " AND ".join(f"get(_words, m.i + {j - a}) = '{w}'" for j, w in enumerate(own) if j != a) or "true"
-        starts.append(f"transform(filter(_marks, m -> m.x = '{own[a]}' AND {same}), m -> m.i - {a})")
-    n = len(phrases)
-    found = [f"transform({s}, p -> struct(p AS place, '{label}' AS label))" for s, label in zip(starts, phrases.values())]
-    shares = []
-    for (label, key, notice), start in zip(notices, starts[n:]):
-        own = notice.split()
-        before = f" {notice} ".split(f" {key} ")[0].split()
-        equal = " + ".join(f"if(get(_words, p + {j - len(before)}) <=> '{w}', 1, 0)" for j, w in enumerate(own))
-        shares.append(f"transform({start}, p -> struct(({equal}) / {len(own)}D AS share, '{label}' AS label))")
-    marked = (docs.withColumn("_words", F.expr(words))
-              .withColumn("_marks", F.expr(f"filter(transform(_words, (x, i) -> struct(x, i)), m -> m.x IN {_list(anchors)[5:]})"))
-              .withColumn("_base", F.expr(f"concat({', '.join(found)})"))
-              .withColumn("_notices", F.expr(f"filter(concat({', '.join(shares)}), s -> s.share >= {least_share}D)"
-                                             if shares else "array(struct(0D AS share, '' AS label))")))
-    return marked.withColumns({
-        "n_words": F.expr("CAST(size(_words) AS BIGINT)"), "n_base": F.expr("CAST(size(_base) AS BIGINT)"),
-        "first_word": F.expr("CAST(array_min(_base.place) AS BIGINT)"),
-        "last_word": F.expr("CAST(array_max(_base.place) AS BIGINT)"),
-        "base_labels": F.expr("array_join(array_sort(array_distinct(_base.label)), ',')"),
-        "labels": F.expr("array_join(array_sort(array_union(_base.label, _notices.label)), ',')"),
-        "score": F.expr("coalesce(array_max(_notices.share), if(size(_base) > 0, 1D, 0D))"),
-    }).drop("_words", "_marks", "_base", "_notices")
-
-
-def _list(words: list[str]) -> str:
-    return "array(" + ", ".join(f"'{w}'" for w in words) + ")"
+def _starts(index: dict[str, list[int]]) -> str:
+    """SQL: where key phrases would begin by the indexed words of ``_words``; template and place in one number."""
+    if not index:
+        return "CAST(array() AS ARRAY<BIGINT>)"
+    listed = ", ".join(f"'{w}'" for w in index)
+    postings = "map(" + ", ".join(f"'{w}', array({', '.join(f'{c}L' for c in codes)})" for w, codes in index.items()) + ")"
+    marks = f"array_compact(transform(_words, (x, i) -> if(x IN ({listed}), i, NULL)))"
+    return (f"flatten(transform({marks}, i -> transform(filter({postings}[get(_words, i)], c -> c % {_SPAN} <= i), "
+            f"c -> (c DIV {_SPAN}) * {_PLACES} + i - c % {_SPAN})))")
+
+
+def _array(values: Iterable[str], of: str) -> str:
+    return f"CAST(array({', '.join(values)}) AS ARRAY<{of}>)"

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 
 K = 2
 LENGTH = 2
-PARTS = 16
+PART_BITS = 6
+PARTS = 1 << PART_BITS
 PLACE_BITS = 24
 _PLACE = (1 << PLACE_BITS) - 1
-_CHOSEN = 12 * PARTS * LENGTH
 
 
 def let(name: str, value: str, body: str) -> str:
@@ -37,11 +37,17 @@ def signature(text: str) -> str:
               f"aggregate(array({steps}), 0, (n, d) -> if(i - n - d >= 0 AND "
               f"(s[greatest(i - n - d, 0)] & {~_PLACE}L) = (x & {~_PLACE}L), n + d, n)))")
     numbered = f"transform(s, (x, i) -> (xxhash64(x & {~_PLACE}L, {before}) & {~_PLACE}L) | (x & {_PLACE}L))"
-    part = (f"slice(filter(m, x -> pmod(shiftrightunsigned(x, {PLACE_BITS}), {PARTS}) = p), 1, {LENGTH})")
-    in_order = f"array_sort(transform({part}, x -> struct(x & {_PLACE}L AS place, x & {~_PLACE}L AS hash)))"
+    # a part is the runs whose hashes begin alike: neighbours in sorted order, the smallest first
+    part = f"shiftrightunsigned({{}}, {64 - PART_BITS})"
+    smallest = (f"filter(m, (x, i) -> i < {LENGTH} OR {part.format('x')} <> {part.format(f'm[greatest(i - {LENGTH}, 0)]')})")
+    begins = f"filter(sequence(0, size(c) - 1), i -> i = 0 OR {part.format('c[i]')} <> {part.format('c[greatest(i - 1, 0)]')})"
+    own = f"filter(slice(c, i + 1, {LENGTH}), x -> {part.format('x')} = {part.format('c[i]')})"
+    in_order = f"array_sort(transform({own}, x -> struct(x & {_PLACE}L AS place, x & {~_PLACE}L AS hash)))"
+    hashed = f"transform({begins}, i -> struct({part.format('c[i]')} AS part, xxhash64({in_order}.hash) AS hash))"
     tuples = (f"transform(sequence(0, {PARTS - 1}), p -> "
-              + let("c", in_order, "if(size(c) = 0, 0L, xxhash64(c.hash))") + ")")
-    return let("w", words, let("s", f"sort_array({runs})", let("m", f"slice(sort_array({numbered}), 1, {_CHOSEN})", tuples)))
+              f"coalesce(get(if(size(t) = {PARTS}, slice(t, pmod(p + {PARTS // 2}, {PARTS}) + 1, 1), filter(t, x -> x.part = p)), 0).hash, 0L))")
+    chosen = let("c", smallest, let("t", hashed, tuples))
+    return let("w", words, let("s", f"sort_array({runs})", let("m", f"sort_array({numbered})", chosen)))
 
 
 def as_text(signature_: str) -> str:

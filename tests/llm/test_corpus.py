@@ -150,7 +150,7 @@ def test_licence_wording(spark):
     texts = [(1, "Licensed under CC BY-NC 4.0. All rights reserved."), (2, "by cc"), (3, None), (4, "Released under the MIT License")]
     got = {r.doc_id: r for r in licences.scan(spark.createDataFrame(texts, "doc_id int, text string")).collect()}
     assert (got[1].n_words, got[1].n_base, got[1].first_word, got[1].last_word) == (10, 2, 2, 7)
-    assert (got[1].base_labels, got[1].labels) == ("cc-by,reserved", "cc-by,cc-by-nc,reserved")
+    assert (got[1].base_labels, got[1].labels) == ("cc-by,reserved", "cc-by,cc-by-nc-4.0,reserved")
     assert (got[2].n_base, got[3].n_words, got[4].labels, got[4].n_base) == (0, 0, "mit", 0)
 
 
@@ -166,6 +166,21 @@ def test_fingerprints_follow_edits_and_order(spark):
     assert prints[6] == prints[7] != prints[5]
 
 
+def test_fingerprints_of_texts_with_a_third_replaced(spark):
+    """Texts with a third replaced stay alike, and parts are filled as the number of runs allows."""
+    rng = np.random.default_rng(6)
+    rows = []
+    for i in range(150):
+        own, other = words(rng, 240, 5_000).split(), words(rng, 80, 5_000).split()
+        rows.append((i, " ".join(own), " ".join(own[:160] + other)))
+    both = fingerprint.with_fingerprint(fingerprint.with_fingerprint(spark.createDataFrame(rows, "i int, a string, b string"), "a", "x"), "b", "y")
+    got = [r.n for r in both.selectExpr(f"{fingerprint.likeness('x', 'y')} AS n").collect()]
+    assert min(got) > 0.05 and 0.2 < np.mean(got) < 0.3  # half of all runs are shared, and a part needs two
+    few = fingerprint.with_fingerprint(spark.createDataFrame([("a b c",)], "text string")).first().fingerprint
+    parts = [few[i:i + 8] for i in range(0, len(few), 8)]
+    assert len(parts) == fingerprint.PARTS and 1 <= sum(p != "0" * 8 for p in parts) <= 3
+
+
 def test_next_row_goes_round(spark):
     ids = [5, 1, 9, 7, 3, 12, 40]
     rows = spark.createDataFrame([(i, f"t{i}") for i in ids], "id long, text string")

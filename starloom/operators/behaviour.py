@@ -1,10 +1,12 @@
-"""What customers buy together, and whether they come back."""
+"""What customers buy together, whether they come back, and which accounts belong to one buyer."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.components import components
+
 PAIR_BLOCK = 200  # products of an order that one task pairs with each other
 
 
@@ -49,3 +51,23 @@ def customer_cohorts(lines: DataFrame) -> DataFrame:
             .selectExpr("date_format(first, 'yyyy-MM') AS cohort_month", "CAST(months_between(month, first) AS INT) AS months_since",
                         "customers", "cohort_size", "CAST(customers AS DOUBLE) / cohort_size AS retention",
                         "CAST(coalesce(sales, 0) AS DOUBLE) AS TotalSales"))
+
+
+def linked_customers(headers: DataFrame) -> DataFrame:
+    """Groups of customers who share a credit card or an address, directly or through others.
+
+    Every customer of a card or address is linked to the lowest one, so a card that a third of
+    all customers use gives one link for each of them and no pairs.  A customer who shares
+    nothing is a group of one.
+    """
+    used = (headers.where("CustomerID IS NOT NULL")
+            .select("CustomerID", F.explode(F.expr("""array(struct('card' AS kind, CreditCardID AS id),
+                struct('address' AS kind, BillToAddressID AS id), struct('address' AS kind, ShipToAddressID AS id))""")).alias("used"))
+            .select("CustomerID", "used.*").distinct())
+    shared = used.where("id IS NOT NULL")
+    lowest = shared.groupBy("kind", "id").agg(F.min("CustomerID").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    groups = components(shared.join(lowest, ["kind", "id"]).selectExpr("CustomerID AS a", "b"))
+    members = (used.select("CustomerID").distinct().join(groups, F.col("CustomerID") == F.col("node"), "left")
+               .selectExpr("CustomerID", "coalesce(label, CustomerID) AS group_id"))
+    sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return members.join(sizes, "group_id").select("CustomerID", "group_id", "group_size")

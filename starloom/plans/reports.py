@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.parse import money
-from starloom.operators import behaviour, cleaning, constraints, marts, olap, periods, reconcile, validation
+from starloom.operators import behaviour, cleaning, constraints, demand, marts, olap, periods, reconcile, validation
 from starloom.plans.analytics_sql import run_statement
 from starloom.plans.warehouse import Warehouse
 from starloom.specs import ORDER_LINE, PRODUCT, ROW_ORDER, SOURCES
@@ -318,3 +318,13 @@ def reconcile_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders placed, shipped, open and overdue at the end of every day."""
     return periods.order_backlog(cleaning.clean_header(_wh(spark, source_dir).kept("order_header"), deduplicated=True))
+
+
+def linked_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer accounts that share a card or an address, so that one buyer isn't counted several times."""
+    return behaviour.linked_customers(_wh(spark, source_dir).kept("order_header"))
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders of each product forecast for next month, beside how such forecasts did in the last twelve."""
+    return demand.forecast(_wh(spark, source_dir).lines)

@@ -84,3 +84,16 @@ def test_incremental_adds_facts_of_new_customers_and_keeps_other_tables(spark, s
     assert outliers[0].exceptAll(outliers[1]).isEmpty() and outliers[1].exceptAll(outliers[0]).isEmpty()
     for layer, table in (("star", "dim_date"), ("transformed", "customer"), ("normalised", "header")):
         assert not staging.read_published(spark, root, layer, table).isEmpty()
+
+
+def test_rows_of_two_runs_are_compared_as_multisets(spark):
+    def rows(values):
+        return spark.createDataFrame([("p", v, hash(v) % 7) for v in values], "_part string, _row string, _bucket int")
+
+    first, second = ["a", "a", "b", "c"], ["c", "a", "b", "b", "d"]
+    got = refresh.compare_rows(rows(first), rows(second)).first().asDict()
+    assert got == {"rows_first": 4, "rows_second": 5, "only_first": 1, "only_second": 2}
+    got = refresh.compare_rows(rows(first), rows(first[::-1])).first().asDict()
+    assert got == {"rows_first": 4, "rows_second": 4, "only_first": 0, "only_second": 0}
+    got = refresh.compare_rows(rows([]), rows(["a"])).first().asDict()
+    assert got == {"rows_first": 0, "rows_second": 1, "only_first": 0, "only_second": 1}

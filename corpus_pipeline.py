@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import contamination, language, mixing, near, repeats
-from starloom.session import new_run_folder
+from starloom.session import new_run_folder, settings
 from starloom.sources.staging import stage
 from starloom.sources.tables import read_plain
 
@@ -69,10 +69,15 @@ STAGES = [
 ]
 
 
+# Whole texts go to Python and back in most stages.  Batches of this size keep the buffers on both sides small.
+BATCH_BYTES = 8 << 20
+
+
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder; each result is written and read again."""
     folder = new_run_folder(spark, "corpus")
     docs = read_plain(spark, source_dir, "documents")
-    for number, (_, step) in enumerate(STAGES):
-        docs = stage(spark, step(spark, docs, source_dir), os.path.join(folder, str(number)))
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}):
+        for number, (_, step) in enumerate(STAGES):
+            docs = stage(spark, step(spark, docs, source_dir), os.path.join(folder, str(number)))
     return docs

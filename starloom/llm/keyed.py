@@ -28,6 +28,7 @@ def pack(buckets: np.ndarray, hashes: np.ndarray, keys: np.ndarray, places: np.n
     group = buckets.astype(np.int64) * 2 + kinds
     order = np.argsort(group.astype(np.uint16) if group.max() < 65536 else group, kind="stable")
     group, hashes, keys, places = group[order], hashes[order], keys[order], places[order]
+    del buckets, kinds, order  # as large as what follows
     cuts = np.flatnonzero(np.diff(group, prepend=-1))
     ends = np.append(cuts[1:], len(group))
     fresh = np.diff(keys, prepend=keys[:1] ^ 1) != 0

@@ -89,9 +89,10 @@ def _anchors(window: int, block: int, buckets: int):
                 long = words.counts[doc] >= window
                 h, first, doc = h[long], first[long], doc[long]
                 hashes.append(h), owners.append(key[doc]), places.append(first - words.bounds[doc])
-            places = np.concatenate(places)
-            yield from _pack(np.concatenate(hashes), np.concatenate(owners), places, buckets, np.uint32,
-                             (places % block != 0).astype(np.int64))
+            hashes, owners, places = (np.concatenate(x) for x in (hashes, owners, places))
+            packed = _pack(hashes, owners, places, buckets, np.uint32, places % block != 0)
+            del hashes, owners, places  # while a batch waits to be taken, only that batch is held
+            yield from packed
     return run
 
 

@@ -6,7 +6,9 @@ import contextlib
 import io
 
 from starloom.operators import cleaning, constraints, validation
+from starloom.plans import warehouse
 from starloom.plans.warehouse import Warehouse
+from starloom.session import settings
 from starloom.sources.tables import read_table
 from starloom.specs import ORDER_LINE, SOURCES
 
@@ -24,6 +26,17 @@ def test_checked_lines_are_not_shuffled(spark, odd):
     assert all(shuffles(wh.tagged[s.name]) == 0 for s in SOURCES)
 
 
+def test_rows_stay_where_keys_exceed_the_broadcast_threshold(spark, monkeypatch):
+    sources = {"order_header": spark.range(5).selectExpr("id AS SalesOrderID", "id + 1 AS _row_order"),
+               "order_line": spark.range(40).selectExpr("id % 30 AS SalesOrderID", "1L AS SalesOrderDetailID", "id + 1 AS _row_order")}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        kept = Warehouse(spark, sources=sources).kept("order_line")
+        assert shuffles(kept) == 0 and kept.count() == 30
+        monkeypatch.setattr(warehouse, "LOOKUP_ROWS", 0)
+        kept = Warehouse(spark, sources=sources).kept("order_line")
+        assert shuffles(kept) > 0 and kept.count() == 30
+
+
 def test_first_rows_are_those_of_a_window(spark, odd):
     wh = Warehouse(spark, odd)
     for name in ("order_header", "order_line"):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from starloom.operators import cleaning, constraints, validation
+from starloom.operators import cleaning, constraints, star, validation
 from starloom.plans import warehouse
 from starloom.plans.warehouse import Warehouse
 from starloom.session import settings
@@ -63,3 +63,11 @@ def test_table_order_of_several_files_needs_no_shuffle_of_rows(spark, tmp_path):
     rows = read_table(spark, path, ORDER_LINE)
     assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
     assert sorted(r[0] for r in rows.select("_row_order").collect()) == list(range(1, 41))
+
+
+def test_rows_are_numbered_where_they_are_read(spark):
+    rows = spark.range(1, 70_001, numPartitions=5).where("id % 7 <> 3").selectExpr("id AS _row_order", "repeat('x', 20) AS wide")
+    numbered = star.dense_number(rows, "n")
+    assert "Window [row_number" not in numbered._jdf.queryExecution().executedPlan().toString()
+    assert shuffles(numbered) == 1  # the positions taken in each block
+    assert [r["n"] for r in numbered.orderBy("_row_order").collect()] == list(range(1, 60_001))

@@ -4,14 +4,17 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY sales DESC, product_id) AS INT) AS rank,
        CAST(sales AS DOUBLE) AS total_sales, total_qty, order_count, avg_unit_price
 FROM (
   SELECT p.product_id, p.name AS product_name, p.color, p.product_line,
-         SUM(f.line_total) AS sales,
-         CAST(SUM(f.order_qty) AS BIGINT) AS total_qty,
-         COUNT(DISTINCT f.sales_order_id) AS order_count,
-         CAST(ROUND(AVG(f.unit_price), 2) AS DOUBLE) AS avg_unit_price
-  FROM {fact_sales} f
+         f.sales, f.total_qty, f.order_count, f.avg_unit_price
+  FROM (
+    SELECT product_key, SUM(line_total) AS sales,
+           CAST(SUM(order_qty) AS BIGINT) AS total_qty,
+           COUNT(DISTINCT sales_order_id) AS order_count,
+           CAST(ROUND(AVG(unit_price), 2) AS DOUBLE) AS avg_unit_price
+    FROM {fact_sales}
+    GROUP BY product_key
+  ) f
   JOIN {dim_product} p ON p.product_key = f.product_key
-  GROUP BY p.product_id, p.name, p.color, p.product_line
-  ORDER BY sales DESC, p.product_id
+  ORDER BY f.sales DESC, p.product_id
   LIMIT :top
 ) t
 ORDER BY rank

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.components import components
+from starloom.session import new_run_folder, settings
+from starloom.sources.staging import stage
 
 PAIR_BLOCK = 200  # products of an order that one task pairs with each other
+PAIR_INPUT = "4m"  # shuffled bytes for one task; products pack small and grow to many pairs in memory
 
 
 def bought_together(lines: DataFrame, most: int = 5, block: int = PAIR_BLOCK) -> DataFrame:
@@ -16,9 +21,11 @@ def bought_together(lines: DataFrame, most: int = 5, block: int = PAIR_BLOCK) ->
     Every product counts once in an order.  The products of a large order are dealt into
     blocks, and each two blocks are paired on their own, so that an order of any size spreads
     over many tasks; pairs are added up before they are shuffled, so popular products don't
-    gather either.
+    gather either.  What each order holds is read several times and is therefore written first:
+    otherwise one task would join the lines to their orders for each of these uses at once.
     """
-    items = lines.select("SalesOrderID", "ProductID").distinct()
+    spark, folder = lines.sparkSession, new_run_folder(lines.sparkSession, "baskets")
+    items = stage(spark, lines.select("SalesOrderID", "ProductID").distinct(), os.path.join(folder, "items"))
     sizes = items.groupBy("SalesOrderID").agg(F.expr(f"CAST(ceil(count(1) / {block}) AS INT)").alias("blocks"))
     dealt = (items.join(sizes, "SalesOrderID").withColumn("own", F.expr("CAST(pmod(hash(ProductID), blocks) AS INT)"))
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
@@ -30,7 +37,8 @@ def bought_together(lines: DataFrame, most: int = 5, block: int = PAIR_BLOCK) ->
     both = pairs.select(F.explode(F.expr("array(struct(a AS ProductID, b AS companion_id), struct(b AS ProductID, a AS companion_id))")).alias("p"),
                         "orders_together").select("p.*", "orders_together")
     best = Window.partitionBy("ProductID").orderBy(F.desc("orders_together"), "companion_id")
-    top = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": PAIR_INPUT}):
+        top = stage(spark, both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most), os.path.join(folder, "best"))
     orders = items.groupBy("ProductID").agg(F.count(F.lit(1)).alias("orders"))
     return top.join(orders, "ProductID").selectExpr("ProductID", "CAST(rank AS INT) AS rank", "companion_id", "orders_together",
                                                     "CAST(orders_together AS DOUBLE) / orders AS share")

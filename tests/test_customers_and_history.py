@@ -46,6 +46,11 @@ def test_products_bought_together(spark, folder):
     assert {tuple(r) for r in reports.bought_together(spark, folder).collect()} == want
 
 
+def test_baskets_are_joined_from_the_extracts_once(spark, folder):
+    files = reports.bought_together(spark, folder).inputFiles()
+    assert files and not [f for f in files if "order_line" in f or "order_header" in f]
+
+
 @pytest.mark.parametrize("block", [200, 7])
 def test_one_order_of_thousands_of_lines(spark, block):
     """Made-up orders: one with 3,000 lines, and one product on every order."""
